@@ -59,7 +59,7 @@ def append_unique(incoming: DataFrame, existing: DataFrame | None, keys: Sequenc
                                      F.struct(*cols).alias("row")).alias("_m"))
     admitted = keyed.groupBy(*key_cols).agg(F.min("_m").alias("_m"))
     if existing is not None:
-        taken = existing.select(*[F.col(k).alias(kc) for k, kc in zip(keys, key_cols)])
-        cond = [admitted[kc].eqNullSafe(taken[kc]) for kc in key_cols]
-        admitted = admitted.join(taken, on=cond, how="left_anti")
+        taken = existing.select(*[F.col(k).alias(kc) for k, kc in zip(keys, key_cols)]).distinct()
+        cond = [F.col(f"_new.{kc}").eqNullSafe(F.col(f"_old.{kc}")) for kc in key_cols]
+        admitted = admitted.alias("_new").join(taken.alias("_old"), on=cond, how="left_anti")
     return admitted.select("_m.row.*")

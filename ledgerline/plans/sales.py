@@ -288,13 +288,13 @@ long AS (
   UNION ALL SELECT 'precio_unitario', precio_unitario FROM v
   UNION ALL SELECT 'ingreso', ingreso FROM v)
 SELECT variable, count(x) AS n,
-  round(CAST(CAST(avg(x) AS VARCHAR) AS DECIMAL(38, 15)), 2)::DOUBLE AS media,
-  round(CAST(CAST(stddev_samp(x) AS VARCHAR) AS DECIMAL(38, 15)), 2)::DOUBLE AS desviacion,
-  round(CAST(CAST(min(x) AS VARCHAR) AS DECIMAL(38, 15)), 2)::DOUBLE AS minimo,
-  round(CAST(CAST(quantile_cont(x, 0.25) AS VARCHAR) AS DECIMAL(38, 15)), 2)::DOUBLE AS q1,
-  round(CAST(CAST(quantile_cont(x, 0.5) AS VARCHAR) AS DECIMAL(38, 15)), 2)::DOUBLE AS mediana,
-  round(CAST(CAST(quantile_cont(x, 0.75) AS VARCHAR) AS DECIMAL(38, 15)), 2)::DOUBLE AS q3,
-  round(CAST(CAST(max(x) AS VARCHAR) AS DECIMAL(38, 15)), 2)::DOUBLE AS maximo
+  round(avg(x), 2) AS media,
+  round(stddev_samp(x), 2) AS desviacion,
+  round(min(x), 2) AS minimo,
+  round(quantile_cont(x, 0.25), 2) AS q1,
+  round(quantile_cont(x, 0.5), 2) AS mediana,
+  round(quantile_cont(x, 0.75), 2) AS q3,
+  round(max(x), 2) AS maximo
 FROM long GROUP BY variable
 """
 
