@@ -27,7 +27,8 @@ def ordered_running(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
     """Add a 0-based ``position`` within each group and running sums ``<c>_acum``.
 
     ``order_cols`` must define a total order within a group (add a unique
-    tie-breaker). Running sums include the current row.
+    tie-breaker). Running sums include the current row. The sliced rows are
+    checkpointed once (the offsets and the rows must see the same slicing).
     """
     spark = df.sparkSession
     n_slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -40,6 +41,9 @@ def ordered_running(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
     frame = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for c in sum_cols:
         local = local.withColumn(f"_run_{c}", F.sum(c).over(frame))
+    # Range bounds come from sampling the input, whose row order after a
+    # shuffle is not fixed; materialise once so slices and offsets agree.
+    local = local.checkpoint()
     totals = local.groupBy("_slice", *group_cols).agg(
         F.count("*").alias("_cnt"), *[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
     earlier = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(
