@@ -321,23 +321,25 @@ def category_silhouette(spark: SparkSession, root: str) -> DataFrame:
 
 
 CATEGORY_SILHOUETTE_SQL = """
-WITH p AS (SELECT categoria AS c, cantidad AS x, precio_unitario AS y FROM ventas
+WITH p AS (SELECT row_number() OVER () AS pid, categoria AS c, cantidad AS x, precio_unitario AS y
+           FROM ventas
            WHERE categoria IS NOT NULL AND cantidad IS NOT NULL AND precio_unitario IS NOT NULL),
 s AS (SELECT c, count(*) AS n, sum(x) AS sx, sum(y) AS sy, sum(x * x + y * y) AS q FROM p GROUP BY c),
-d AS (SELECT p.c AS pc, p.x, p.y, s.c AS oc, s.n,
+d AS (SELECT p.pid, p.c AS pc, s.c AS oc, s.n,
              (s.n * (p.x * p.x + p.y * p.y) - 2 * (p.x * s.sx + p.y * s.sy) + s.q) AS tot
       FROM p, s),
-ab AS (SELECT pc, x, y,
-              max(CASE WHEN pc = oc THEN (CASE WHEN n > 1 THEN tot / (n - 1) END) END) AS a,
+ab AS (SELECT pid,
+              max(CASE WHEN pc = oc AND n > 1 THEN tot / (n - 1) END) AS a,
               max(CASE WHEN pc = oc THEN n END) AS own_n,
               min(CASE WHEN pc <> oc THEN tot / n END) AS b
-       FROM d GROUP BY pc, x, y, d.rowid),
+       FROM d GROUP BY pid),
 sv AS (SELECT CASE WHEN own_n = 1 THEN 0.0 WHEN a = 0 AND b = 0 THEN 0.0
-                   ELSE (b - a) / greatest(a, b) END AS s FROM ab)
-SELECT CASE WHEN (SELECT count(*) FROM s) >= 2 THEN avg(s) END AS silueta, count(*) AS filas,
-       CASE WHEN avg(s) > 0.5 AND (SELECT count(*) FROM s) >= 2 THEN 'buena'
-            WHEN avg(s) > 0.2 AND (SELECT count(*) FROM s) >= 2 THEN 'aceptable' ELSE 'débil' END AS calidad
-FROM sv
+                   ELSE (b - a) / greatest(a, b) END AS s FROM ab),
+k AS (SELECT count(*) AS k FROM s)
+SELECT CASE WHEN k >= 2 THEN avg(s) END AS silueta, count(*) AS filas,
+       CASE WHEN k >= 2 AND avg(s) > 0.5 THEN 'buena'
+            WHEN k >= 2 AND avg(s) > 0.2 THEN 'aceptable' ELSE 'débil' END AS calidad
+FROM sv, k GROUP BY k
 """
 
 
