@@ -202,7 +202,7 @@ def expand_routines(members: DataFrame, templates: DataFrame, default_key: str =
     """Give each member the routine template of their diet, or the default one.
 
     ``templates`` has one row per (dieta, dia_orden, dia_semana, grupo_muscular,
-    ejercicio_orden, ejercicio, series, repeticiones, peso). The template
+    ejercicio_orden, ejercicio, series, repeticiones, carga). The template
     table is small and keyed by diet, so it is broadcast (size-checked); each
     member expands to the days and exercises of one template, numbered from 1.
     """
@@ -216,7 +216,7 @@ def expand_routines(members: DataFrame, templates: DataFrame, default_key: str =
     return routine.select("id_miembro", "dieta", F.col("_plantilla").alias("plantilla"),
                           minutes.alias("duracion_minutos"), "dia_orden", "dia_semana",
                           "grupo_muscular", "ejercicio_orden", "ejercicio", "series",
-                          "repeticiones", "peso")
+                          "repeticiones", "carga")
 
 
 #: Days of the week and meal slots of a weekly plan, in order.
