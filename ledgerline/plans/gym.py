@@ -248,3 +248,25 @@ def weekly_meal_plan(members: DataFrame, recipes: DataFrame, seed: int = 42) ->
     chosen = wanted.withColumn("_n", pick).join(sized_broadcast(numbered), on=["dieta", "tipo_comida", "_n"])
     return chosen.select("id_miembro", "dieta", "dia_semana", "orden", "tipo_comida", "receta_id",
                          F.col("nombre").alias("receta"))
+
+
+def payment_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Expected monthly charges with no recorded payment for that member and month.
+
+    The month of a payment is read from its concept (``... - Mes <n>``); the
+    schedule is anti-joined with the payments on (member, month), a shuffle
+    join on both sides' keys.
+    """
+    paid = tables.load(spark, root, "pagos").where(F.col("id_miembro").isNotNull()).select(
+        "id_miembro", F.regexp_extract("concepto", r"Mes (\d+)$", 1).try_cast("int").alias("mes"))
+    return billing_schedule(spark, root).join(paid.where(F.col("mes").isNotNull()),
+                                              on=["id_miembro", "mes"], how="left_anti")
+
+
+PAYMENT_GAPS_SQL = f"""
+WITH s AS ({BILLING_SCHEDULE_SQL}),
+p AS (SELECT id_miembro, TRY_CAST(regexp_extract(concepto, 'Mes (\\d+)$', 1) AS INTEGER) AS mes
+      FROM pagos WHERE id_miembro IS NOT NULL)
+SELECT * FROM s
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.id_miembro = s.id_miembro AND p.mes = s.mes)
+"""

@@ -254,6 +254,11 @@ def shapley_summary(explanations: DataFrame) -> DataFrame:
     return explanations.groupBy("caracteristica").agg(F.avg(F.abs("valor")).alias("media_abs"))
 
 
+def shapley_feature_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Mean absolute Shapley value per feature of the boosted high-revenue model."""
+    return shapley_summary(shapley_explanations(spark, root))
+
+
 # --------------------------------------------------------------------------
 # Segmentation
 # --------------------------------------------------------------------------

@@ -426,6 +426,11 @@ def filtered_daily_revenue(spark: SparkSession, root: str,
             .agg(F.sum("ingreso").alias("ingreso"), F.count(F.lit(1)).alias("filas")).orderBy("dia"))
 
 
+FILTERED_DAILY_REVENUE_SQL = f"""
+WITH f AS ({_FILTER_SQL})
+SELECT CAST(fecha AS DATE) AS dia, sum(ingreso) AS ingreso, count(*) AS filas FROM f GROUP BY 1 ORDER BY 1
+"""
+
 FILTERED_PRODUCT_SUMMARY_SQL = f"""
 WITH f AS ({_FILTER_SQL})
 SELECT producto, count(*) AS filas, sum(cantidad) AS unidades, sum(ingreso) AS ingreso,

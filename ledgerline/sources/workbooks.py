@@ -1,0 +1,33 @@
+"""Spreadsheet workbooks: the first sheet of every workbook in a folder.
+
+Files are listed and read by Spark (``binaryFile``), one workbook per row, and
+parsed in parallel with pandas inside ``mapInPandas``; only the parsed rows
+leave the tasks. Parsing ``.xlsx`` needs the ``openpyxl`` package on the
+executors; without it the job fails with a clear message.
+"""
+
+from __future__ import annotations
+
+import importlib.util
+import io
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def read_workbooks(spark: SparkSession, path: str, schema: T.StructType,
+                   pattern: str = "*.xlsx") -> DataFrame:
+    """First sheet (with a header row) of each workbook under ``path``, typed by ``schema``."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
+    names = schema.fieldNames()
+
+    def parse(batches):
+        if importlib.util.find_spec("openpyxl") is None:
+            raise RuntimeError("reading workbooks needs the openpyxl package")
+        for batch in batches:
+            for content in batch["content"]:
+                sheet = pd.read_excel(io.BytesIO(content), sheet_name=0, engine="openpyxl")
+                yield sheet.reindex(columns=names)
+
+    return files.select("content").mapInPandas(parse, schema)

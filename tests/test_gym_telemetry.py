@@ -16,6 +16,7 @@ CASES = [
     (gym.plan_offer_recommendation, gym.PLAN_OFFER_RECOMMENDATION_SQL),
     (gym.visit_durations, gym.VISIT_DURATIONS_SQL),
     (gym.busiest_gym_days, gym.BUSIEST_GYM_DAYS_SQL),
+    (gym.payment_gaps, gym.PAYMENT_GAPS_SQL),
     (telemetry.sensor_statistics, telemetry.SENSOR_STATISTICS_SQL),
     (telemetry.temperature_alerts, telemetry.TEMPERATURE_ALERTS_SQL),
     (telemetry.sensor_consumption, telemetry.SENSOR_CONSUMPTION_SQL),

@@ -25,6 +25,7 @@ CASES = [
     (sales.pareto_products, sales.PARETO_PRODUCTS_SQL),
     (sales.filtered_sales_kpis, sales.FILTERED_SALES_KPIS_SQL),
     (sales.filtered_product_summary, sales.FILTERED_PRODUCT_SUMMARY_SQL),
+    (sales.filtered_daily_revenue, sales.FILTERED_DAILY_REVENUE_SQL),
 ]
 
 
