@@ -122,3 +122,44 @@ def decode_labels(col: str | Column, mapping: Mapping[int, str]) -> Column:
     for key, text in mapping.items():
         pairs += [F.lit(key), F.lit(text)]
     return F.try_element_at(F.create_map(*pairs), _c(col).cast("int"))
+
+
+def shift_days(col: str | Column, days: int | str | Column) -> Column:
+    """A date moved by a fixed or per-row number of days (negative moves back)."""
+    n = F.col(days) if isinstance(days, str) else days if isinstance(days, Column) else F.lit(days)
+    return F.date_add(_c(col), n)
+
+
+def visit_times(entry: str | Column, minutes: str | Column) -> dict[str, Column]:
+    """Entry and exit clock texts (HH:mm:ss) of a visit from its entry instant and length."""
+    start = _c(entry)
+    length = F.col(minutes) if isinstance(minutes, str) else minutes
+    end = F.timestamp_add("MINUTE", length, start)
+    return {"hora_entrada": F.date_format(start, "HH:mm:ss"), "hora_salida": F.date_format(end, "HH:mm:ss")}
+
+
+def first_word(col: str | Column) -> Column:
+    """The text before the first blank."""
+    return F.split_part(_c(col), F.lit(" "), F.lit(1))
+
+
+def email_from_name(first: str | Column, last: str | Column, number: str | Column, domain: str) -> Column:
+    """Lower-case ``first.last<number>@domain`` from name parts."""
+    return F.lower(F.concat(_c(first), F.lit("."), _c(last), _c(number).cast("string"), F.lit("@" + domain)))
+
+
+def padded_code(prefix: str, number: str | Column, width: int) -> Column:
+    """``prefix`` followed by the number zero-padded to ``width`` digits."""
+    return F.concat(F.lit(prefix), F.lpad(_c(number).cast("string"), width, "0"))
+
+
+def body_metrics(weight: str = "peso", height: str = "altura", fat: str = "grasa_corporal",
+                 muscle: str = "masa_muscular", waist: str = "cintura", thigh: str = "muslo") -> dict[str, Column]:
+    """Derived body measures, rounded half up to 2: BMI, water share (100 - fat - muscle),
+    hip (1.2 x waist) and calf (0.65 x thigh)."""
+    return {
+        "bmi": body_mass_index(weight, height),
+        "agua": F.round(F.lit(100.0) - F.col(fat) - F.col(muscle), 2),
+        "cadera": F.round(F.col(waist) * F.lit(1.2), 2),
+        "pantorrilla": F.round(F.col(thigh) * F.lit(0.65), 2),
+    }

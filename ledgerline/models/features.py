@@ -57,6 +57,12 @@ def category_index(df: DataFrame, col: str, out: str = "indice", invalid: str =
     return indexer.fit(df)
 
 
+def index_alphabetical(df: DataFrame, col: str, out: str = "codigo"):
+    """Fit a label index in sorted (code-point) order of the labels."""
+    return StringIndexer(inputCol=col, outputCol=out, stringOrderType="alphabetAsc",
+                         handleInvalid="keep").fit(df)
+
+
 def category_frequency_index(spark: SparkSession, root: str) -> DataFrame:
     """Frequency codes of sale categories, with an extra code for nulls."""
     v = tables.load(spark, root, "ventas")
