@@ -22,10 +22,13 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.models.features import for_iteration
 
-def _assembled(df: DataFrame, features: Sequence[str]) -> DataFrame:
+
+def _assembled(df: DataFrame, features: Sequence[str], spread: bool = False) -> DataFrame:
+    """Feature vector column; ``spread`` prepares the input for many passes."""
     return VectorAssembler(inputCols=list(features), outputCol="features",
-                           handleInvalid="skip").transform(df)
+                           handleInvalid="skip").transform(for_iteration(df) if spread else df)
 
 
 def least_squares(df: DataFrame, features: Sequence[str], label: str) -> LinearRegressionModel:
@@ -42,7 +45,7 @@ def ridge_fit(df: DataFrame, features: Sequence[str], label: str, penalty: float
     lr = LinearRegression(featuresCol="features", labelCol=label, regParam=penalty * sd,
                           elasticNetParam=0.0, standardization=False, maxIter=max_iter,
                           tol=1e-10, solver="l-bfgs")
-    return lr.fit(_assembled(df, features))
+    return lr.fit(_assembled(df, features, spread=True))
 
 
 def lasso_fit(df: DataFrame, features: Sequence[str], label: str, penalty: float,
@@ -50,7 +53,7 @@ def lasso_fit(df: DataFrame, features: Sequence[str], label: str, penalty: float
     """L1-penalised least squares with strength ``penalty`` on unscaled coefficients."""
     lr = LinearRegression(featuresCol="features", labelCol=label, regParam=penalty,
                           elasticNetParam=1.0, standardization=False, maxIter=max_iter, tol=1e-10)
-    return lr.fit(_assembled(df, features))
+    return lr.fit(_assembled(df, features, spread=True))
 
 
 def polynomial_pipeline(features: Sequence[str], label: str, degree: int = 2) -> Pipeline:
@@ -84,7 +87,7 @@ def tune_elastic_net(df: DataFrame, features: Sequence[str], label: str, folds:
     cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, numFolds=folds, seed=seed,
                         evaluator=RegressionEvaluator(labelCol=label, metricName="r2"),
                         parallelism=parallelism)
-    data = _assembled(df, features).persist()
+    data = _assembled(df, features, spread=True).persist()
     try:
         model = cv.fit(data)
     finally:

@@ -36,16 +36,23 @@ class _Target:
 
 
 def _finish_small(df: DataFrame, targets: list[_Target], limit: int) -> None:
-    """Resolve targets whose bracket is small by fetching value counts."""
+    """Resolve targets whose bracket is small: one job fetches the distinct
+    values and counts of every such bracket (at most ``limit`` per bracket)."""
+    brackets = sorted({(t.column, t.lo, t.hi) for t in targets})
+    keyed = [F.when((F.col(c) >= F.lit(lo)) & (F.col(c) <= F.lit(hi)),
+                    F.struct(F.lit(i).alias("k"), F.col(c).cast("double").alias("v")))
+             for i, (c, lo, hi) in enumerate(brackets)]
+    rows = (df.select(F.explode(F.array_compact(F.array(*keyed))).alias("x"))
+            .groupBy(F.col("x.k").alias("k"), F.col("x.v").alias("v")).count().collect())
+    values: dict[int, list] = {}
+    for row in rows:
+        values.setdefault(row["k"], []).append((row["v"], row["count"]))
     for t in targets:
-        rows = (df.select(F.col(t.column).alias("v"))
-                .where((F.col("v") >= t.lo) & (F.col("v") <= t.hi))
-                .groupBy("v").count().orderBy("v").limit(limit + 1).collect())
         seen = t.below
-        for row in rows:
-            seen += row["count"]
+        for v, count in sorted(values.get(brackets.index((t.column, t.lo, t.hi)), [])):
+            seen += count
             if seen > t.rank:
-                t.value = float(row["v"])
+                t.value = float(v)
                 break
 
 
@@ -56,8 +63,9 @@ def order_statistics(df: DataFrame, requests: Sequence[tuple[str, int]],
     """Exact k-th smallest non-null values, for several (column, k) at once.
 
     ``bounds`` holds each column's (min, max) over its non-null values. All
-    pending targets share every pass: one aggregate over an exploded
-    (target, bucket) key.
+    pending targets share every pass, and targets whose brackets coincide
+    (e.g. several quantiles of one column in the first pass) share one
+    histogram: one aggregate over an exploded (bracket, bucket) key.
     """
     targets = [_Target(c, k, *bounds[c], below=0) for c, k in requests]
     pending = [t for t in targets if t.value is None]
@@ -68,25 +76,27 @@ def order_statistics(df: DataFrame, requests: Sequence[tuple[str, int]],
         pending = [t for t in pending if t.value is None]
         if not pending:
             break
+        brackets = sorted({(t.column, t.lo, t.hi) for t in pending})
         keyed = []
-        for i, t in enumerate(pending):
-            v = F.col(t.column).cast("double")
-            width = (t.hi - t.lo) / buckets
-            bucket = F.least(F.floor((v - F.lit(t.lo)) / F.lit(width)), F.lit(buckets - 1))
-            keyed.append(F.when((v >= F.lit(t.lo)) & (v <= F.lit(t.hi)),
+        for i, (c, lo, hi) in enumerate(brackets):
+            v = F.col(c).cast("double")
+            width = (hi - lo) / buckets
+            bucket = F.least(F.floor((v - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1))
+            keyed.append(F.when((v >= F.lit(lo)) & (v <= F.lit(hi)),
                                 F.struct(F.lit(i).alias("t"), bucket.cast("int").alias("b"),
                                          v.alias("v"))))
         hist = (df.select(F.explode(F.array_compact(F.array(*keyed))).alias("k"))
                 .groupBy(F.col("k.t").alias("t"), F.col("k.b").alias("b"))
                 .agg(F.count("*").alias("n"), F.min("k.v").alias("lo"), F.max("k.v").alias("hi"))
                 .collect())
-        per_target: dict[int, list] = {}
+        per_bracket: dict[int, list] = {}
         for row in hist:
-            per_target.setdefault(row["t"], []).append(row)
+            per_bracket.setdefault(row["t"], []).append(row)
         to_fetch = []
-        for i, t in enumerate(pending):
+        for t in pending:
             seen = t.below
-            for row in sorted(per_target.get(i, []), key=lambda r: r["b"]):
+            for row in sorted(per_bracket.get(brackets.index((t.column, t.lo, t.hi)), []),
+                              key=lambda r: r["b"]):
                 if seen + row["n"] > t.rank:
                     t.lo, t.hi, t.below = float(row["lo"]), float(row["hi"]), seen
                     if t.lo != t.hi and row["n"] <= small:

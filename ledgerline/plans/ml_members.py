@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline import tables
 from ledgerline.functions import decode_labels, stock_value
 from ledgerline.models import regression as rg
-from ledgerline.models.features import assemble, category_index
+from ledgerline.models.features import assemble, category_index, for_iteration
 from ledgerline.operators.sampling import hash_split, stratified_split
 from ledgerline.operators.windows import ordered_running
 from ledgerline.plans.etl import cleaned_catalog
@@ -54,7 +54,7 @@ class MembershipNetwork:
         self.indexer = category_index(members, "tipo_membresia", "label", invalid="keep")
         self.labels = list(self.indexer.labels)
         indexed = self.indexer.transform(members)
-        split = stratified_split(indexed, "id_miembro", "tipo_membresia", 0.2, seed).checkpoint()
+        split = for_iteration(stratified_split(indexed, "id_miembro", "tipo_membresia", 0.2, seed)).checkpoint()
         self.train = split.where(F.col("conjunto") == "train")
         self.test = split.where(F.col("conjunto") == "test")
         self.eligible = split
@@ -124,8 +124,8 @@ TREE_FEATURES = ["peso", "precio_mensual"]
 
 def _attendance_tree(spark: SparkSession, root: str, depth: int = 5):
     m = tables.load(spark, root, "miembros").where(F.col("peso").isNotNull() & F.col("precio_mensual").isNotNull())
-    data = assemble(m.withColumn("label", F.col("asiste_regularmente").cast("double")),
-                    TREE_FEATURES, "features", invalid="error").persist()
+    data = for_iteration(assemble(m.withColumn("label", F.col("asiste_regularmente").cast("double")),
+                                  TREE_FEATURES, "features", invalid="error")).persist()
     tree = DecisionTreeClassifier(maxDepth=depth, impurity="gini", labelCol="label", seed=42).fit(data)
     return tree, data
 
@@ -249,8 +249,8 @@ def stock_value_predictions(spark: SparkSession, root: str, seed: int = 42) -> D
     rows = catalog.where(F.col("precio").isNotNull() & F.col("inventario").isNotNull()
                          & F.col("categoria").isNotNull()).withColumn("valor", stock_value())
     indexed = category_index(rows, "categoria", "cat_idx", invalid="keep").transform(rows)
-    data = assemble(hash_split(indexed, "producto_id", 0.25, seed), ["precio", "inventario", "cat_idx"],
-                    "features", invalid="error").checkpoint()
+    data = for_iteration(assemble(hash_split(indexed, "producto_id", 0.25, seed),
+                                  ["precio", "inventario", "cat_idx"], "features", invalid="error")).checkpoint()
     train, test = data.where(F.col("conjunto") == "train"), data.where(F.col("conjunto") == "test")
     models = {
         "lineal": LinearRegression(labelCol="valor", regParam=0.1, maxIter=50),

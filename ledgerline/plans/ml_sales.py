@@ -4,6 +4,7 @@ explanations, and sales segmentation."""
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
@@ -19,6 +20,7 @@ from ledgerline.models import regression as rg
 from ledgerline.models.explain import shapley_values
 from ledgerline.models.features import (
     assemble,
+    for_iteration,
     category_index,
     high_revenue_rows,
     sales_points,
@@ -99,7 +101,7 @@ def elastic_net_tuning(spark: SparkSession, root: str) -> DataFrame:
 
 def regressor_comparison(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Test R² of six revenue models on one reproducible 80/20 split; names the best."""
-    p = hash_split(sales_points(spark, root), "venta_id", 0.2, seed).checkpoint()
+    p = for_iteration(hash_split(sales_points(spark, root), "venta_id", 0.2, seed)).checkpoint()
     train, test = p.where(F.col("conjunto") == "train"), p.where(F.col("conjunto") == "test")
     simple = rg.least_squares(train, ["cantidad"], "ingreso")
     multiple = rg.least_squares(train, FEATURES, "ingreso")
@@ -129,7 +131,7 @@ def _labelled_split(spark: SparkSession, root: str, test_fraction: float, seed:
     """Labelled sales split by a hash of the sale id, materialised once."""
     rows = high_revenue_rows(spark, root)
     split = hash_split(rows, "venta_id", test_fraction, seed)
-    return assemble(split, FEATURES, "features", invalid="error").checkpoint()
+    return for_iteration(assemble(split, FEATURES, "features", invalid="error")).checkpoint()
 
 
 def _positive_probability(col: str = "probability") -> Column:
@@ -275,7 +277,8 @@ def sales_kmeans_segments(spark: SparkSession, root: str, k: int = 3, seed: int
     """
     schema = ("cluster int, filas bigint, media_cantidad double, media_precio double, "
               "media_ingreso double, etiqueta string")
-    points = assemble(sales_points(spark, root), POINT_COLS, "features", invalid="error").persist()
+    points = for_iteration(assemble(sales_points(spark, root), POINT_COLS, "features",
+                                    invalid="error")).persist()
     try:
         if points.limit(k).count() < k:
             return spark.createDataFrame([], schema)
@@ -299,11 +302,22 @@ def sales_kmeans_segments(spark: SparkSession, root: str, k: int = 3, seed: int
     return spark.createDataFrame(out, schema)
 
 
-def kmeans_elbow(spark: SparkSession, root: str, ks: range = range(2, 9), seed: int = 1) -> DataFrame:
-    """Within-cluster sum of squares of sales k-means for each k (input cached once)."""
-    points = assemble(sales_points(spark, root), POINT_COLS, "features", invalid="error").persist()
+def kmeans_elbow(spark: SparkSession, root: str, ks: range = range(2, 9), seed: int = 1,
+                 parallelism: int = 4) -> DataFrame:
+    """Within-cluster sum of squares of sales k-means for each k.
+
+    The input is cached once and the fits run as concurrent Spark jobs
+    (``parallelism`` at a time), each fit being deterministic for its seed.
+    """
+    points = for_iteration(assemble(sales_points(spark, root), POINT_COLS, "features",
+                                    invalid="error")).select("features").persist()
+
+    def cost(k: int) -> tuple[int, float]:
+        return k, float(KMeans(k=k, seed=seed).fit(points).summary.trainingCost)
+
     try:
-        costs = [(k, float(KMeans(k=k, seed=seed).fit(points).summary.trainingCost)) for k in ks]
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            costs = list(pool.map(cost, ks))
     finally:
         points.unpersist()
     return spark.createDataFrame(costs, "k int, costo double")
@@ -364,7 +378,7 @@ def _oriented_pca(scaled: DataFrame, k: int = 2):
 
 def _standardised(df: DataFrame, cols: list[str]) -> DataFrame:
     assembler, scaler = standardizer(cols, "z")
-    raw = assembler.transform(df)
+    raw = assembler.transform(for_iteration(df))
     return scaler.fit(raw).transform(raw)
 
 

@@ -152,6 +152,20 @@ def export_revenue_report(spark: SparkSession, root: str, out: str | None = None
         F.col("ingreso").desc_nulls_last(), F.col("producto").asc_nulls_last())
 
 
+def revenue_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per product (rows with quantity and price), highest first."""
+    v = _ventas(spark, root).where(F.col("cantidad").isNotNull() & F.col("precio_unitario").isNotNull())
+    return (v.groupBy("producto").agg(F.sum(revenue()).alias("ingreso"))
+            .orderBy(F.col("ingreso").desc(), F.col("producto").asc_nulls_last()))
+
+
+REVENUE_BY_PRODUCT_SQL = """
+SELECT producto, sum(cantidad * precio_unitario) AS ingreso FROM ventas
+WHERE cantidad IS NOT NULL AND precio_unitario IS NOT NULL
+GROUP BY producto ORDER BY ingreso DESC, producto ASC NULLS LAST
+"""
+
+
 def distinct_products(spark: SparkSession, root: str) -> DataFrame:
     """Distinct product names (null included) with their row counts: filter values."""
     return count_by(_ventas(spark, root), "producto")

@@ -193,17 +193,42 @@ def _last_n_update(n: int):
     return update
 
 
+_LAST_N_ROWS = "sensor string, lectura_id bigint, ts_us bigint, temperatura bigint, humedad bigint"
+
+
+def _partition_top_n(n: int):
+    """Keep, within one partition, only the ``n`` latest rows of each sensor.
+
+    Batches are folded into a running top-n, so memory stays at n rows per
+    sensor plus one Arrow batch.
+    """
+    def reduce(batches):
+        kept = None
+        for pdf in batches:
+            both = pdf if kept is None else pd.concat([kept, pdf], ignore_index=True)
+            both = both.sort_values(["sensor", "ts_us", "lectura_id"], ascending=[True, False, False],
+                                    kind="stable")
+            kept = both.groupby("sensor", sort=False).head(n)
+        if kept is not None and len(kept):
+            yield kept.astype({"temperatura": "Int64", "humedad": "Int64"})
+    return reduce
+
+
 def start_last_n(spark: SparkSession, source: str, out: str, checkpoint: str, n: int = LAST_N,
                  trigger: str | None = None, max_files_per_trigger: int | None = None
                  ) -> StreamingQuery:
     """The ``n`` most recent readings per sensor, held as an n-row buffer in state.
 
-    Each micro-batch merges the sensor's new rows with its buffer and keeps
-    the ``n`` latest by (ts, lectura_id); state never exceeds ``n`` rows.
+    Each partition of a micro-batch is first cut to its ``n`` latest rows per
+    sensor (no shuffle), so a sensor with a large share of the feed sends at
+    most n rows per partition to its stateful task. There the rows are merged
+    with the sensor's buffer and the ``n`` latest by (ts, lectura_id) are kept;
+    state never exceeds ``n`` rows.
     """
     feed = readings_stream(spark, source, max_files_per_trigger).select(
         "sensor", "lectura_id", _micros(F.col("ts")).alias("ts_us"), "temperatura", "humedad")
-    top = feed.groupBy("sensor").applyInPandasWithState(
+    reduced = feed.mapInPandas(_partition_top_n(n), _LAST_N_ROWS)
+    top = reduced.groupBy("sensor").applyInPandasWithState(
         _last_n_update(n), _LAST_N_OUT, _LAST_N_STATE, "update", GroupStateTimeout.NoTimeout)
     return _start_epoch_log(top, out, checkpoint, trigger)
 
@@ -215,7 +240,7 @@ def read_last_n(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_forecast_buckets(spark: SparkSession, source: str, out: str, checkpoint: str,
-                           bucket: str = "1 hour", lateness: str | None = None,
+                           bucket: str = "1 minute", lateness: str | None = None,
                            trigger: str | None = None, max_files_per_trigger: int | None = None
                            ) -> StreamingQuery:
     """Per sensor and time bucket, the readings needed to place late rows in order.

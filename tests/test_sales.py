@@ -26,6 +26,7 @@ CASES = [
     (sales.filtered_sales_kpis, sales.FILTERED_SALES_KPIS_SQL),
     (sales.filtered_product_summary, sales.FILTERED_PRODUCT_SUMMARY_SQL),
     (sales.filtered_daily_revenue, sales.FILTERED_DAILY_REVENUE_SQL),
+    (sales.revenue_by_product, sales.REVENUE_BY_PRODUCT_SQL),
 ]
 
 
