@@ -36,15 +36,20 @@ def bernoulli_sample(df: DataFrame, fraction: float = 0.1, seed: int = 42,
     whole hot group.
     """
     cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count("*").alias("_copies"))
-    chunks = (counted
-              .withColumn("_rowhash", F.xxhash64(*[F.col(c) for c in cols]))
-              .withColumn("_chunk", F.explode(F.sequence(
-                  F.lit(0), ((F.col("_copies") - 1) / F.lit(chunk)).cast("long")))))
-    spread = chunks.repartition(F.col("_rowhash"), F.col("_chunk"))
-    copies = spread.withColumn("_j", F.explode(F.sequence(
-        F.col("_chunk") * chunk + 1,
-        F.least(F.col("_copies"), (F.col("_chunk") + 1) * chunk))))
+    counted = (df.groupBy(*cols).agg(F.count("*").alias("_copies"))
+               .withColumn("_rowhash", F.xxhash64(*[F.col(c) for c in cols])))
+    # Most values have few copies: generate them in place, no second shuffle.
+    few = counted.where(F.col("_copies") <= chunk).withColumn(
+        "_j", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+    # Heavily copied values: spread chunks of occurrence numbers over tasks first.
+    many = (counted.where(F.col("_copies") > chunk)
+            .withColumn("_chunk", F.explode(F.sequence(
+                F.lit(0).cast("long"), ((F.col("_copies") - 1) / F.lit(chunk)).cast("long"))))
+            .repartition(F.col("_rowhash"), F.col("_chunk"))
+            .withColumn("_j", F.explode(F.sequence(
+                F.col("_chunk") * chunk + 1, F.least(F.col("_copies"), (F.col("_chunk") + 1) * chunk))))
+            .drop("_chunk"))
+    copies = few.unionByName(many)
     kept = copies.where(uniform_hash("_rowhash", "_j", seed=seed) < F.lit(fraction))
     return kept.select(*cols)
 

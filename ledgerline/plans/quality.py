@@ -116,3 +116,24 @@ def reload_gym_tables(spark: SparkSession, root: str, store: str | None = None,
     sources = {name: tables.load(spark, root, name) for name in tables.GYM_DATA_TABLES}
     catalog = {"productos": tables.load(spark, root, "productos")}
     return load_tables(spark, sources, path, mode=mode, catalogs=catalog)
+
+
+def double_charges(spark: SparkSession, root: str) -> DataFrame:
+    """Payments charged more than once for the same member, concept and day.
+
+    ``cargos`` is the number of charges, ``importe_total`` their sum and
+    ``importe_duplicado`` what was charged beyond the smallest single charge.
+    """
+    p = tables.load(spark, root, "pagos").where(F.col("id_miembro").isNotNull() & F.col("fecha_pago").isNotNull())
+    groups = p.groupBy("id_miembro", "concepto", F.to_date("fecha_pago").alias("dia")).agg(
+        F.count(F.lit(1)).alias("cargos"), F.sum("monto").alias("importe_total"),
+        (F.sum("monto") - F.min("monto")).alias("importe_duplicado"))
+    return groups.where(F.col("cargos") > 1)
+
+
+DOUBLE_CHARGES_SQL = """
+SELECT id_miembro, concepto, CAST(fecha_pago AS DATE) AS dia, count(*) AS cargos,
+       sum(monto) AS importe_total, sum(monto) - min(monto) AS importe_duplicado
+FROM pagos WHERE id_miembro IS NOT NULL AND fecha_pago IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""

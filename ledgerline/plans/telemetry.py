@@ -119,3 +119,33 @@ SELECT usuario, count(*) AS fallos,
 FROM accesos WHERE usuario IS NOT NULL AND upper(trim(estatus)) = 'FAIL'
 GROUP BY usuario
 """
+
+
+# ---------------------------------------------------------------------------
+# Feed lateness
+# ---------------------------------------------------------------------------
+
+#: Minutes after its instant beyond which a reading counts as late.
+LATE_MINUTES = 60
+
+
+def late_readings(spark: SparkSession, root: str, minutes: int = LATE_MINUTES) -> DataFrame:
+    """Per sensor and UTC day of the reading: how many readings arrived more than
+    ``minutes`` after their instant, and the longest delay in whole minutes.
+
+    Sizes the lateness a stream has to tolerate before dropping state.
+    """
+    lag = F.floor(F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("llegada")) / F.lit(60_000_000)) \
+        .cast("long")
+    late = tables.load(spark, root, "lecturas").withColumn("retraso", lag).where(F.col("retraso") > F.lit(minutes))
+    return late.groupBy("sensor", F.to_date("ts").alias("dia")).agg(
+        F.count(F.lit(1)).alias("tardias"), F.max("retraso").alias("retraso_max_min"))
+
+
+LATE_READINGS_SQL = """
+WITH l AS (SELECT sensor, CAST(ts AS DATE) AS dia,
+                  CAST(floor((epoch_us(llegada) - epoch_us(ts)) / 60000000) AS BIGINT) AS retraso
+           FROM lecturas)
+SELECT sensor, dia, count(*) AS tardias, max(retraso) AS retraso_max_min
+FROM l WHERE retraso > 60 GROUP BY sensor, dia
+"""

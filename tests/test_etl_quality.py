@@ -20,6 +20,7 @@ CASES = [
     (quality.customer_email_duplicates, quality.CUSTOMER_EMAIL_DUPLICATES_SQL),
     (quality.table_census, quality.TABLE_CENSUS_SQL),
     (quality.payments_unique_load, quality.PAYMENTS_UNIQUE_LOAD_SQL),
+    (quality.double_charges, quality.DOUBLE_CHARGES_SQL),
 ]
 
 

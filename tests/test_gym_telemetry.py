@@ -24,6 +24,7 @@ CASES = [
     (telemetry.failure_counts, telemetry.FAILURE_COUNTS_SQL),
     (telemetry.brute_force_ips, telemetry.BRUTE_FORCE_IPS_SQL),
     (telemetry.user_risk_levels, telemetry.USER_RISK_LEVELS_SQL),
+    (telemetry.late_readings, telemetry.LATE_READINGS_SQL),
 ]
 
 
