@@ -103,3 +103,10 @@ def r2_score(predictions: DataFrame, label: str, prediction: str = "prediction")
 def mae_score(predictions: DataFrame, label: str, prediction: str = "prediction") -> float:
     return RegressionEvaluator(labelCol=label, predictionCol=prediction, metricName="mae").evaluate(predictions)
 
+
+
+def residuals(predictions: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
+    """Actual, predicted (rounded to 2) and absolute error (rounded to 2) per row."""
+    p = F.round(prediction, 2)
+    return predictions.withColumns({"valor_real": F.round(label, 2), "prediccion": p,
+                                    "error_abs": F.round(F.abs(p - F.col(label)), 2)})

@@ -58,3 +58,28 @@ def line_fit(y: Column, x: Column) -> dict[str, Column]:
         "intercepto": F.when(vx > 0, F.avg(y) - slope * F.avg(x)),
         "r2": F.when((vx > 0) & (vy > 0), cxy * cxy / (vx * vy)),
     }
+
+
+def equal_width_histogram(df: DataFrame, col: str, bins: int = 20,
+                          by: str | Sequence[str] | None = None) -> DataFrame:
+    """Counts of ``col`` in ``bins`` equal-width bins between its global min and max.
+
+    The bounds are one global aggregate read back as two scalars; the counts
+    are a grouped aggregate on (by..., bin). The largest value lands in the
+    last bin; when all values are equal everything is in bin 0. Empty bins
+    are absent.
+    """
+    keys = [] if by is None else ([by] if isinstance(by, str) else list(by))
+    values = df.select(*keys, F.col(col).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    bounds = values.agg(F.min("_x").alias("lo"), F.max("_x").alias("hi")).first()
+    schema = ", ".join([f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys]
+                       + ["bin int", "desde double", "hasta double", "filas bigint"])
+    if bounds["lo"] is None:
+        return df.sparkSession.createDataFrame([], schema)
+    lo, hi = float(bounds["lo"]), float(bounds["hi"])
+    width = (hi - lo) / bins
+    bucket = F.lit(0) if width == 0 else F.least(F.floor((F.col("_x") - F.lit(lo)) / F.lit(width)),
+                                                  F.lit(bins - 1))
+    counted = values.groupBy(*keys, bucket.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("filas"))
+    return counted.select(*keys, "bin", (F.lit(lo) + F.col("bin") * F.lit(width)).alias("desde"),
+                          (F.lit(lo) + (F.col("bin") + 1) * F.lit(width)).alias("hasta"), "filas")

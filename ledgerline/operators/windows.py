@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import materialize
+
 
 def ordered_running(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str],
                     sum_cols: Sequence[str] = (), slices: int | None = None,
@@ -43,7 +45,7 @@ def ordered_running(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
         local = local.withColumn(f"_run_{c}", F.sum(c).over(frame))
     # Range bounds come from sampling the input, whose row order after a
     # shuffle is not fixed; materialise once so slices and offsets agree.
-    local = local.checkpoint()
+    local = materialize(local)
     totals = local.groupBy("_slice", *group_cols).agg(
         F.count("*").alias("_cnt"), *[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
     earlier = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(

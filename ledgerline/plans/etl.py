@@ -25,7 +25,7 @@ from ledgerline.operators.cleaning import (
 )
 from ledgerline.operators.quantiles import exact_medians
 from ledgerline.operators.sampling import hash_split
-from ledgerline.session import work_folder
+from ledgerline.session import materialize, work_folder
 from ledgerline.sources.files import export_json, export_text, write_parquet
 
 log = logging.getLogger("ledgerline.etl")
@@ -47,7 +47,7 @@ def cleaned_sales(spark: SparkSession, root: str, exact: bool = True) -> tuple[D
     total, turn the sale instant into its UTC day and drop the arrival stamp.
     """
     raw = spark.read.schema(tables.VENTAS).parquet(tables.table_path(root, "ventas"))
-    unique = deduplicate(raw).checkpoint()
+    unique = materialize(deduplicate(raw))
     n_raw, n_unique = raw.count(), unique.count()
     filled, medians = impute_median(unique, ["cantidad", "precio_unitario"], exact=exact)
     cleaned = (filled

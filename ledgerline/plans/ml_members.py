@@ -23,7 +23,7 @@ from ledgerline.operators.sampling import hash_split, stratified_split
 from ledgerline.operators.windows import ordered_running
 from ledgerline.plans.etl import cleaned_catalog
 from ledgerline.plans.ml_sales import _persona_table, segment
-from ledgerline.session import work_folder
+from ledgerline.session import materialize, work_folder
 
 log = logging.getLogger("ledgerline.ml")
 
@@ -54,7 +54,7 @@ class MembershipNetwork:
         self.indexer = category_index(members, "tipo_membresia", "label", invalid="keep")
         self.labels = list(self.indexer.labels)
         indexed = self.indexer.transform(members)
-        split = for_iteration(stratified_split(indexed, "id_miembro", "tipo_membresia", 0.2, seed)).checkpoint()
+        split = materialize(for_iteration(stratified_split(indexed, "id_miembro", "tipo_membresia", 0.2, seed)))
         self.train = split.where(F.col("conjunto") == "train")
         self.test = split.where(F.col("conjunto") == "test")
         self.eligible = split
@@ -173,7 +173,7 @@ def fee_kfold_scores(spark: SparkSession, root: str, folds: int = 5) -> DataFram
     edge = r * (q + 1)
     fold = F.when(F.col("pos") < edge, F.floor(F.col("pos") / (q + 1)) + 1) \
         .otherwise(F.lit(r) + F.floor((F.col("pos") - edge) / max(q, 1)) + 1).cast("int")
-    rows = placed.withColumn("fold", fold).select("fold", "x", "y").checkpoint()
+    rows = materialize(placed.withColumn("fold", fold).select("fold", "x", "y"))
     sums = {s["fold"]: s for s in rows.groupBy("fold").agg(
         F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy")).collect()}
@@ -249,8 +249,8 @@ def stock_value_predictions(spark: SparkSession, root: str, seed: int = 42) -> D
     rows = catalog.where(F.col("precio").isNotNull() & F.col("inventario").isNotNull()
                          & F.col("categoria").isNotNull()).withColumn("valor", stock_value())
     indexed = category_index(rows, "categoria", "cat_idx", invalid="keep").transform(rows)
-    data = for_iteration(assemble(hash_split(indexed, "producto_id", 0.25, seed),
-                                  ["precio", "inventario", "cat_idx"], "features", invalid="error")).checkpoint()
+    data = materialize(for_iteration(assemble(hash_split(indexed, "producto_id", 0.25, seed),
+                                  ["precio", "inventario", "cat_idx"], "features", invalid="error")))
     train, test = data.where(F.col("conjunto") == "train"), data.where(F.col("conjunto") == "test")
     models = {
         "lineal": LinearRegression(labelCol="valor", regParam=0.1, maxIter=50),
@@ -260,8 +260,6 @@ def stock_value_predictions(spark: SparkSession, root: str, seed: int = 42) -> D
     for name, est in models.items():
         pred = est.fit(train).transform(test)
         log.info("%s: MAE %.2f, R2 %.4f", name, rg.mae_score(pred, "valor"), rg.r2_score(pred, "valor"))
-        p = F.round("prediction", 2)
-        parts.append(pred.select(F.lit(name).alias("modelo"), "producto_id",
-                                 F.round("valor", 2).alias("valor_real"), p.alias("prediccion"),
-                                 F.round(F.abs(p - F.col("valor")), 2).alias("error_abs")))
+        parts.append(rg.residuals(pred, "valor").select(
+            F.lit(name).alias("modelo"), "producto_id", "valor_real", "prediccion", "error_abs"))
     return parts[0].unionByName(parts[1])

@@ -27,7 +27,7 @@ from ledgerline.models.features import (
     standardizer,
 )
 from ledgerline.operators.sampling import hash_split, uniform_hash
-from ledgerline.session import work_folder
+from ledgerline.session import materialize, work_folder
 
 log = logging.getLogger("ledgerline.ml")
 
@@ -101,7 +101,7 @@ def elastic_net_tuning(spark: SparkSession, root: str) -> DataFrame:
 
 def regressor_comparison(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Test R² of six revenue models on one reproducible 80/20 split; names the best."""
-    p = for_iteration(hash_split(sales_points(spark, root), "venta_id", 0.2, seed)).checkpoint()
+    p = materialize(for_iteration(hash_split(sales_points(spark, root), "venta_id", 0.2, seed)))
     train, test = p.where(F.col("conjunto") == "train"), p.where(F.col("conjunto") == "test")
     simple = rg.least_squares(train, ["cantidad"], "ingreso")
     multiple = rg.least_squares(train, FEATURES, "ingreso")
@@ -131,7 +131,7 @@ def _labelled_split(spark: SparkSession, root: str, test_fraction: float, seed:
     """Labelled sales split by a hash of the sale id, materialised once."""
     rows = high_revenue_rows(spark, root)
     split = hash_split(rows, "venta_id", test_fraction, seed)
-    return for_iteration(assemble(split, FEATURES, "features", invalid="error")).checkpoint()
+    return materialize(for_iteration(assemble(split, FEATURES, "features", invalid="error")))
 
 
 def _positive_probability(col: str = "probability") -> Column:
@@ -238,8 +238,8 @@ def shapley_explanations(spark: SparkSession, root: str, background_rows: int =
     background = [tuple(r) for r in data.where(F.col("conjunto") == "train")
                   .orderBy(uniform_hash("venta_id", *FEATURES, seed=seed)).select(*FEATURES)
                   .limit(background_rows).collect()]
-    test = (data.where(F.col("conjunto") == "test").select("venta_id", *FEATURES)
-            .withColumn("_rid", F.monotonically_increasing_id()).checkpoint())
+    test = materialize(data.where(F.col("conjunto") == "test").select("venta_id", *FEATURES)
+                       .withColumn("_rid", F.monotonically_increasing_id()))
 
     def score(df: DataFrame) -> DataFrame:
         return model.transform(assemble(df, FEATURES, "features", invalid="error")) \
@@ -404,7 +404,7 @@ def segment(df: DataFrame, cols: list[str], k: int = 3, seed: int = 42) -> DataF
         arr = vector_to_array("pca")
         projected = projected.withColumn("pc1", arr[0] * F.lit(signs[0])) \
             .withColumn("pc2", arr[1] * F.lit(signs[1]))
-        projected = assemble(projected, ["pc1", "pc2"], "pcv", invalid="error").checkpoint()
+        projected = materialize(assemble(projected, ["pc1", "pc2"], "pcv", invalid="error"))
     finally:
         scaled.unpersist()
     km = KMeans(k=k, seed=seed, featuresCol="pcv", predictionCol="_raw_cluster").fit(projected)

@@ -16,12 +16,18 @@ from pyspark.sql import functions as F
 
 from ledgerline import tables
 from ledgerline.functions import calendar_day, revenue
-from ledgerline.operators.aggregates import count_by, duplicated_keys, line_fit, product_measures
+from ledgerline.operators.aggregates import (
+    count_by,
+    duplicated_keys,
+    equal_width_histogram,
+    line_fit,
+    product_measures,
+)
 from ledgerline.operators.joins import semi_filter
 from ledgerline.operators.quantiles import exact_quantiles
 from ledgerline.operators.sampling import bernoulli_sample
 from ledgerline.operators.windows import ordered_running, scalars
-from ledgerline.session import work_folder
+from ledgerline.session import materialize, work_folder
 from ledgerline.sources.files import export_csv, read_csv
 
 log = logging.getLogger("ledgerline.sales")
@@ -62,7 +68,7 @@ def product_labels(spark: SparkSession, root: str) -> DataFrame:
     are fast movers. Ties share a label. The summary is materialised once and
     its maxima are read as two scalars, so the raw table is scanned once.
     """
-    summary = product_summary(spark, root).select("producto", "ingreso", "unidades").checkpoint()
+    summary = materialize(product_summary(spark, root).select("producto", "ingreso", "unidades"))
     top = scalars(summary, max_ingreso=F.max("ingreso"), max_unidades=F.max("unidades"))
     etiqueta = (F.when(F.col("ingreso") == F.lit(top["max_ingreso"]), F.lit("Estrella"))
                 .when(F.col("unidades") == F.lit(top["max_unidades"]), F.lit("Alta Rotación"))
@@ -246,21 +252,8 @@ def revenue_histogram(spark: SparkSession, root: str, bins: int = 20) -> DataFra
     The bounds are one aggregate (a single row read as scalars); the bins are a
     second, fully distributed aggregate. Empty bins are absent.
     """
-    ing = _ventas(spark, root).select(revenue().alias("x")).where(F.col("x").isNotNull())
-    b = scalars(ing, lo=F.min("x"), hi=F.max("x"))
-    schema = "bin int, desde double, hasta double, filas bigint"
-    if b["lo"] is None:
-        return spark.createDataFrame([], schema)
-    lo, hi = float(b["lo"]), float(b["hi"])
-    width = (hi - lo) / bins
-    if width == 0:
-        bucket = F.lit(0)
-    else:
-        bucket = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1))
-    counted = ing.groupBy(bucket.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("filas"))
-    return counted.select(
-        "bin", (F.lit(lo) + F.col("bin") * F.lit(width)).alias("desde"),
-        (F.lit(lo) + (F.col("bin") + 1) * F.lit(width)).alias("hasta"), "filas").orderBy("bin")
+    ing = _ventas(spark, root).select(revenue().alias("ingreso"))
+    return equal_width_histogram(ing, "ingreso", bins).orderBy("bin")
 
 
 REVENUE_HISTOGRAM_SQL = """
@@ -326,7 +319,7 @@ def pareto_products(spark: SparkSession, root: str, cutoff: float = 0.8) -> Data
     """
     v = _ventas(spark, root).where(F.col("producto").isNotNull() & F.col("cantidad").isNotNull()
                                    & F.col("precio_unitario").isNotNull())
-    per_product = v.groupBy("producto").agg(F.sum(revenue()).alias("ingreso")).checkpoint()
+    per_product = materialize(v.groupBy("producto").agg(F.sum(revenue()).alias("ingreso")))
     total = scalars(per_product, total=F.sum("ingreso"))["total"]
     ranked = ordered_running(per_product.withColumn("_g", F.lit(0)), ["_g"],
                              [F.col("ingreso").desc(), F.col("producto").asc()],

@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -75,3 +75,14 @@ def work_folder(spark: SparkSession, name: str) -> str:
     overwrites or removes output it did not create in this run.
     """
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several passes: the passes read
+    the stored copy instead of recomputing shuffles, and a lost executor does
+    not force the upstream stages to rerun.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from ledgerline.operators.joins import append_unique
+from ledgerline.session import materialize
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -37,7 +38,7 @@ def unique_append(spark: SparkSession, incoming: DataFrame, path: str, keys: Seq
     Returns (admitted, rejected) counts.
     """
     existing = read_stored(spark, path)
-    admitted = append_unique(incoming, existing, keys, order).checkpoint()
+    admitted = materialize(append_unique(incoming, existing, keys, order))
     n_admitted, n_incoming = admitted.count(), incoming.count()
     admitted.write.mode("append").parquet(path)
     return n_admitted, n_incoming - n_admitted

@@ -99,3 +99,24 @@ def test_date_text_and_body_helpers(spark):
                   *[e.alias(k) for k, e in fn.body_metrics().items()]).first()
     assert tuple(r[:5]) == ("23:30:00", "01:00:00", "Ana", "M0007", dt.date(2024, 12, 29))
     assert (r["bmi"], r["agua"], r["cadera"], r["pantorrilla"]) == (22.86, 45.0, 96.0, 32.5)
+
+
+def test_histogram_by_group_and_constant(spark):
+    from ledgerline.operators.aggregates import equal_width_histogram
+    df = spark.createDataFrame([("a", 0.0), ("a", 10.0), ("b", 5.0), ("b", None)], "g string, x double")
+    got = sorted(map(tuple, equal_width_histogram(df, "x", 2, by="g").collect()))
+    assert got == [("a", 0, 0.0, 5.0, 1), ("a", 1, 5.0, 10.0, 1), ("b", 1, 5.0, 10.0, 1)]
+    const = spark.createDataFrame([(3.0,), (3.0,)], "x double")
+    assert [tuple(r) for r in equal_width_histogram(const, "x", 4).collect()] == [(0, 3.0, 3.0, 2)]
+
+
+def test_centroids_table(spark):
+    from pyspark.ml.clustering import KMeans
+
+    from ledgerline.models.clustering import centroids
+    from ledgerline.models.features import assemble
+    df = assemble(spark.createDataFrame([(0.0, 0.0), (0.1, 0.0), (10.0, 10.0), (10.1, 10.0)], "a double, b double"),
+                  ["a", "b"])
+    model = KMeans(k=2, seed=1).fit(df)
+    rows = sorted(tuple(r)[1:] for r in centroids(spark, model, ["a", "b"]).collect())
+    assert rows == [(0.05, 0.0), (10.05, 10.0)]
