@@ -103,6 +103,19 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFram
     return log.join(latest, on=[*keys, "epoch"], how="inner").drop("epoch")
 
 
+def compact_epoch_log(spark: SparkSession, path: str, keys: Sequence[str], out: str) -> None:
+    """Write each key's latest rows of an epoch log to ``out`` as one epoch.
+
+    The log grows by one folder per micro-batch; a periodic compaction into a
+    new folder (keeping the highest epoch number seen) bounds what readers
+    scan. ``out`` must be a new folder; the log itself is left untouched.
+    """
+    log = spark.read.parquet(path)
+    top = log.agg(F.max("epoch")).first()[0]
+    latest = read_latest(spark, path, keys)
+    latest.write.mode("errorifexists").parquet(f"{out}/epoch={top}")
+
+
 def _start_epoch_log(df: DataFrame, out: str, checkpoint: str, trigger: str | None) -> StreamingQuery:
     writer = (df.writeStream.outputMode("update").foreachBatch(epoch_log_writer(out))
               .option("checkpointLocation", checkpoint))

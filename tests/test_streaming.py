@@ -80,3 +80,18 @@ def test_last_n_keeps_copies_consecutive(spark, tmp_path):
     sensors.run_to_end(sensors.start_last_n(spark, str(feed), out, chk, n=3))
     got = [(r["posicion"], r["lectura_id"]) for r in sensors.read_last_n(spark, out).orderBy("posicion").collect()]
     assert got == [(1, 2), (2, 2), (3, 3)]
+
+
+def test_compacted_log_reads_the_same(spark, feed, tmp_path):
+    src, files = feed
+    live = tmp_path / "live"
+    live.mkdir()
+    for f in files:
+        os.link(f, live / f.name)
+    out, chk = str(tmp_path / "out"), str(tmp_path / "chk")
+    sensors.run_to_end(sensors.start_latest(spark, str(live), out, chk, max_files_per_trigger=2))
+    compact = str(tmp_path / "compact")
+    sensors.compact_epoch_log(spark, out, ["sensor"], compact)
+    before = sorted(map(tuple, sensors.read_latest_readings(spark, out).collect()))
+    after = sorted(map(tuple, sensors.read_latest_readings(spark, compact).collect()))
+    assert before == after
