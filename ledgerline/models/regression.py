@@ -40,11 +40,14 @@ def least_squares(df: DataFrame, features: Sequence[str], label: str) -> LinearR
 
 def ridge_fit(df: DataFrame, features: Sequence[str], label: str, penalty: float,
               max_iter: int = 100) -> LinearRegressionModel:
-    """L2-penalised least squares with strength ``penalty`` on unscaled coefficients."""
+    """L2-penalised least squares with strength ``penalty`` on unscaled coefficients.
+
+    Solved exactly from the normal equations (one pass for the d x d statistics).
+    """
     sd = df.agg(F.stddev_samp(label)).first()[0] or 1.0
     lr = LinearRegression(featuresCol="features", labelCol=label, regParam=penalty * sd,
                           elasticNetParam=0.0, standardization=False, maxIter=max_iter,
-                          tol=1e-10, solver="l-bfgs")
+                          solver="normal")
     return lr.fit(_assembled(df, features, spread=True))
 
 
