@@ -88,3 +88,24 @@ def test_validate_rules_small(spark):
                                "id long, peso double, sexo string")
     out = validate(df, "id", [required("peso_requerido", "peso"), one_of("sexo_enum", "sexo", ["M", "F"])])
     assert sorted(map(tuple, out.collect()), key=str) == [(1, "peso_requerido", None), (1, "sexo_enum", "m")]
+
+
+def test_customer_exports_round_trip(spark, tables_dir, tmp_path):
+    from ledgerline import tables
+    out = str(tmp_path / "clientes")
+    stored = etl.customer_etl(spark, tables_dir, out=out)
+    schema = stored.schema
+    back = spark.read.schema(schema).json(f"{out}/json")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, stored.collect()), key=str)
+    text = "".join(p.read_text(encoding="utf-8") for p in sorted((tmp_path / "clientes" / "json").glob("part-*")))
+    assert text.count("\n") == stored.count()
+    assert tables.CLIENTES.fieldNames() == stored.columns
+
+
+def test_comment_text_round_trip(spark, tables_dir, tmp_path):
+    out = str(tmp_path / "comentarios")
+    lines = [r["value"] for r in etl.comment_lines_export(spark, tables_dir, out=out).collect()]
+    written = "".join(p.read_text(encoding="utf-8") for p in sorted((tmp_path / "comentarios").glob("part-*")))
+    assert written == "".join(v + "\n" for v in lines)
+    ids = [int(v[1:v.index("]")]) for v in lines]
+    assert ids == sorted(ids)
