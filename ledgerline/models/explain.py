@@ -5,11 +5,13 @@ the other features, of v(S + i) - v(S), where v(S) is the model's score with
 x's values on S and a background row's values elsewhere, averaged over the
 background (Lundberg and Lee, 2017, interventional form).
 
-Each scored row is expanded in place (``explode`` of a literal array) into one
-row per (coalition, background row); the model scores the hybrids in bulk and
-a grouped average gives v(S). Work is rows x (2^d - 2) x background, so the
-number of features and the background size are capped; both are bounded
-inputs, never derived from the data size.
+v(S) depends on the row only through its values on S, so it is computed once
+per distinct projection of the rows on S: the projections are de-duplicated
+(a grouped aggregate), expanded in place with the background rows (``explode``
+of a literal array), scored in bulk and averaged, then joined back to the rows
+(broadcast when small). A low-cardinality feature thus costs a few thousand
+model evaluations however many rows are explained. The number of features
+and the background size are capped; both are bounded inputs.
 """
 
 from __future__ import annotations
@@ -20,6 +22,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.joins import sized_broadcast
+from ledgerline.session import materialize
+
 MAX_FEATURES = 10
 MAX_BACKGROUND = 500
 
@@ -42,19 +47,26 @@ def shapley_values(rows: DataFrame, row_id: str, features: Sequence[str], backgr
     bg = spark.createDataFrame(background, ", ".join(f"{f} double" for f in features))
     base = score(bg).agg(F.avg(score_col)).first()[0]
 
-    combos = F.array(*[
-        F.struct(F.lit(s).alias("s"), *[F.lit(float(b[j])).alias(f"b{j}") for j in range(d)])
-        for s in inner for b in background])
-    expanded = rows.select(F.col(row_id), *[F.col(f).cast("double") for f in features],
-                           F.explode(combos).alias("_c"))
-    hybrid = expanded.select(
-        row_id, F.col("_c.s").alias("_s"),
-        *[F.when((F.col("_c.s").bitwiseAND(F.lit(1 << j))) != 0, F.col(f)).otherwise(F.col(f"_c.b{j}")).alias(f)
-          for j, f in enumerate(features)])
-    v = score(hybrid).groupBy(row_id).pivot("_s", inner).agg(F.avg(score_col))
-    fx = score(rows.select(row_id, *[F.col(f).cast("double") for f in features])) \
-        .select(row_id, F.col(score_col).alias(f"v{full}"))
-    values = v.select(row_id, *[F.col(str(s)).alias(f"v{s}") for s in inner]).join(fx, on=row_id)
+    points = rows.select(F.col(row_id), *[F.col(f).cast("double") for f in features])
+    spread = spark.sparkContext.defaultParallelism
+    values = points
+    background_rows = F.array(*[F.struct(*[F.lit(float(b[j])).alias(f"b{j}") for j in range(d)])
+                                for b in background])
+    for s in inner:
+        members = [j for j in range(d) if s & (1 << j)]
+        keys = [features[j] for j in members]
+        # The projections are few rows but each expands m-fold before scoring:
+        # spread them over the cores rather than the few partitions a small
+        # shuffle output is coalesced into.
+        projections = points.select(*keys).distinct().repartition(spread)
+        hybrid = projections.select(*keys, F.explode(background_rows).alias("_c")).select(
+            *[F.col(f) if j in members else F.col(f"_c.b{j}").alias(f) for j, f in enumerate(features)])
+        v_s = materialize(score(hybrid).groupBy(*keys).agg(F.avg(score_col).alias(f"v{s}"))
+                          .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], f"v{s}"))
+        cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+        values = values.join(sized_broadcast(v_s), on=cond, how="left").drop(
+            *[f"_k{i}" for i in range(len(keys))])
+    values = score(values).withColumnRenamed(score_col, f"v{full}")
 
     def val(s: int) -> Column:
         return F.lit(base) if s == 0 else F.col(f"v{s}")
