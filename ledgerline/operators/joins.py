@@ -6,19 +6,41 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Largest number of rows a lookup side may have to be broadcast explicitly.
 BROADCAST_ROW_LIMIT = 2_000_000
+#: Largest estimated size of a broadcast side, in bytes.
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
-def sized_broadcast(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``side`` for broadcast only when it has at most ``max_rows`` rows.
+def estimated_row_bytes(df: DataFrame) -> int:
+    """A rough per-row width from the schema (strings and nested values count 32 bytes)."""
+    width = 0
+    for field in df.schema.fields:
+        t = field.dataType
+        if isinstance(t, (T.ByteType, T.BooleanType)):
+            width += 1
+        elif isinstance(t, (T.ShortType, T.IntegerType, T.FloatType, T.DateType)):
+            width += 4
+        elif isinstance(t, (T.LongType, T.DoubleType, T.TimestampType, T.TimestampNTZType)):
+            width += 8
+        else:
+            width += 32
+    return max(width, 1) + 8
 
-    The check counts at most ``max_rows + 1`` rows. Above the limit the side
-    is returned unmarked and Spark plans a shuffle join (AQE may still turn
-    it into a broadcast from runtime statistics).
+
+def sized_broadcast(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                    max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``side`` for broadcast only when its size is within bounds.
+
+    The limit is the smaller of ``max_rows`` and ``max_bytes`` over the
+    estimated row width; the check counts at most limit + 1 rows. Above the
+    limit the side is returned unmarked and Spark plans a shuffle join (AQE
+    may still turn it into a broadcast from runtime statistics).
     """
-    if side.limit(max_rows + 1).count() <= max_rows:
+    limit = min(max_rows, max_bytes // estimated_row_bytes(side))
+    if side.limit(limit + 1).count() <= limit:
         return F.broadcast(side)
     return side
 
