@@ -45,14 +45,17 @@ def sized_broadcast(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
     return side
 
 
-def lookup(df: DataFrame, dim: DataFrame, on: str | Sequence[str] | Column,
-           how: str = "left", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def lookup(df: DataFrame, dim: DataFrame, on: str | Sequence[str] | Column, how: str = "left",
+           max_rows: int = BROADCAST_ROW_LIMIT, defaults: dict | None = None) -> DataFrame:
     """Attach dimension attributes to fact rows (catalog lookup with fallback).
 
-    Unmatched rows keep nulls (``how="left"``); wrap the attributes in
-    ``coalesce`` for a default.
+    The dimension is broadcast only within the size limit. Unmatched rows get
+    null attributes, or the value given for them in ``defaults``.
     """
-    return df.join(sized_broadcast(dim, max_rows), on=on, how=how)
+    out = df.join(sized_broadcast(dim, max_rows), on=on, how=how)
+    for col, value in (defaults or {}).items():
+        out = out.withColumn(col, F.coalesce(F.col(col), F.lit(value)))
+    return out
 
 
 def semi_filter(df: DataFrame, keys: DataFrame, left_on: str, right_on: str,

@@ -62,6 +62,23 @@ def hash_split(df: DataFrame, key: Sequence[str] | str, test_fraction: float = 0
     return df.withColumn(label, F.when(u < F.lit(test_fraction), F.lit("test")).otherwise(F.lit("train")))
 
 
+def weighted_split(df: DataFrame, key: Sequence[str] | str, weights: Sequence[float],
+                   names: Sequence[str], seed: int = 42, label: str = "conjunto") -> DataFrame:
+    """Assign each row to one of ``names`` with the given relative weights,
+    by a hash of its key and the seed (reproducible, layout-independent)."""
+    keys = [key] if isinstance(key, str) else list(key)
+    total = float(sum(weights))
+    u = uniform_hash(*keys, seed=seed)
+    edges, acc = [], 0.0
+    for w in weights[:-1]:
+        acc += w / total
+        edges.append(acc)
+    expr = F.lit(names[-1])
+    for edge, name in reversed(list(zip(edges, names))):
+        expr = F.when(u < F.lit(edge), F.lit(name)).otherwise(expr)
+    return df.withColumn(label, expr)
+
+
 def stratified_split(df: DataFrame, key: str, label_col: str, test_fraction: float = 0.2,
                      seed: int = 42, out: str = "conjunto") -> DataFrame:
     """Hold out exactly round(test_fraction x c) rows (halves up) of each class of c rows.

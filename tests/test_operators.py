@@ -136,3 +136,17 @@ def test_broadcast_only_within_bounds(spark):
     width = estimated_row_bytes(wide)
     assert sized_broadcast(wide, max_rows=10, max_bytes=width * 4) is wide
     assert sized_broadcast(wide, max_rows=10, max_bytes=width * 5) is not wide
+
+
+def test_lookup_default_and_weighted_split(spark):
+    from ledgerline.operators.sampling import weighted_split
+    facts = spark.createDataFrame([(1, "a"), (2, "zz")], "id long, nombre string")
+    dim = spark.createDataFrame([("a", 7)], "nombre string, producto_id long")
+    got = {r["id"]: r["producto_id"] for r in lookup(facts, dim, "nombre", defaults={"producto_id": -1}).collect()}
+    assert got == {1: 7, 2: -1}
+    df = spark.range(0, 20000).withColumnRenamed("id", "k")
+    parts = {r["conjunto"]: r["count"] for r in
+             weighted_split(df, "k", [0.7, 0.2, 0.1], ["train", "valid", "test"]).groupBy("conjunto").count().collect()}
+    assert set(parts) == {"train", "valid", "test"}
+    for name, share in (("train", 0.7), ("valid", 0.2), ("test", 0.1)):
+        assert abs(parts[name] / 20000 - share) < 0.02
