@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerline.models.features import for_iteration
 
 
-def _assembled(df: DataFrame, features: Sequence[str], spread: bool = False) -> DataFrame:
+def assembled(df: DataFrame, features: Sequence[str], spread: bool = False) -> DataFrame:
     """Feature vector column; ``spread`` prepares the input for many passes."""
     return VectorAssembler(inputCols=list(features), outputCol="features",
                            handleInvalid="skip").transform(for_iteration(df) if spread else df)
@@ -35,7 +35,7 @@ def least_squares(df: DataFrame, features: Sequence[str], label: str) -> LinearR
     """Ordinary least squares with an intercept (normal equations, exact)."""
     lr = LinearRegression(featuresCol="features", labelCol=label, solver="normal",
                           regParam=0.0, standardization=False)
-    return lr.fit(_assembled(df, features))
+    return lr.fit(assembled(df, features))
 
 
 def ridge_fit(df: DataFrame, features: Sequence[str], label: str, penalty: float,
@@ -48,7 +48,7 @@ def ridge_fit(df: DataFrame, features: Sequence[str], label: str, penalty: float
     lr = LinearRegression(featuresCol="features", labelCol=label, regParam=penalty * sd,
                           elasticNetParam=0.0, standardization=False, maxIter=max_iter,
                           solver="normal")
-    return lr.fit(_assembled(df, features, spread=True))
+    return lr.fit(assembled(df, features, spread=True))
 
 
 def lasso_fit(df: DataFrame, features: Sequence[str], label: str, penalty: float,
@@ -56,7 +56,7 @@ def lasso_fit(df: DataFrame, features: Sequence[str], label: str, penalty: float
     """L1-penalised least squares with strength ``penalty`` on unscaled coefficients."""
     lr = LinearRegression(featuresCol="features", labelCol=label, regParam=penalty,
                           elasticNetParam=1.0, standardization=False, maxIter=max_iter, tol=1e-10)
-    return lr.fit(_assembled(df, features, spread=True))
+    return lr.fit(assembled(df, features, spread=True))
 
 
 def polynomial_pipeline(features: Sequence[str], label: str, degree: int = 2) -> Pipeline:
@@ -90,7 +90,7 @@ def tune_elastic_net(df: DataFrame, features: Sequence[str], label: str, folds:
     cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, numFolds=folds, seed=seed,
                         evaluator=RegressionEvaluator(labelCol=label, metricName="r2"),
                         parallelism=parallelism)
-    data = _assembled(df, features, spread=True).persist()
+    data = assembled(df, features, spread=True).persist()
     try:
         model = cv.fit(data)
     finally:

@@ -22,7 +22,7 @@ from ledgerline.models.features import assemble, category_index, for_iteration
 from ledgerline.operators.sampling import hash_split, stratified_split
 from ledgerline.operators.windows import ordered_running
 from ledgerline.plans.etl import cleaned_catalog
-from ledgerline.plans.ml_sales import _persona_table, segment
+from ledgerline.plans.ml_sales import persona_table, segment
 from ledgerline.session import materialize, work_folder
 
 log = logging.getLogger("ledgerline.ml")
@@ -233,7 +233,7 @@ def member_personas(spark: SparkSession, root: str) -> DataFrame:
             return "Cliente Nuevo"
         return "Cliente Estándar"
 
-    return _persona_table(spark, [r.asDict() for r in profile], names, perfil,
+    return persona_table(spark, [r.asDict() for r in profile], names, perfil,
                           "cluster int, filas bigint, media_peso double, media_cuota double, "
                           "media_meses double, peso_alto boolean, cuota_alta boolean, antiguo boolean, "
                           "perfil string")

@@ -110,12 +110,12 @@ def regressor_comparison(spark: SparkSession, root: str, seed: int = 42) -> Data
     poly = rg.polynomial_pipeline(FEATURES, "ingreso").fit(train)
     cv_model, _ = rg.tune_elastic_net(train, FEATURES, "ingreso")
     scored = [
-        ("lineal_simple", simple.transform(rg._assembled(test, ["cantidad"]))),
-        ("lineal_multiple", multiple.transform(rg._assembled(test, FEATURES))),
-        ("ridge", ridge.transform(rg._assembled(test, FEATURES))),
-        ("lasso", lasso.transform(rg._assembled(test, FEATURES))),
+        ("lineal_simple", simple.transform(rg.assembled(test, ["cantidad"]))),
+        ("lineal_multiple", multiple.transform(rg.assembled(test, FEATURES))),
+        ("ridge", ridge.transform(rg.assembled(test, FEATURES))),
+        ("lasso", lasso.transform(rg.assembled(test, FEATURES))),
         ("polinomial", poly.transform(test)),
-        ("validacion_cruzada", cv_model.bestModel.transform(rg._assembled(test, FEATURES))),
+        ("validacion_cruzada", cv_model.bestModel.transform(rg.assembled(test, FEATURES))),
     ]
     r2 = [(name, float(rg.r2_score(pred, "ingreso"))) for name, pred in scored]
     best = max(range(len(r2)), key=lambda i: (r2[i][1], -i))
@@ -421,7 +421,7 @@ def buyer_segments(spark: SparkSession, root: str) -> DataFrame:
     return segment(pts, ["cantidad", "precio_unitario", "ingreso"])
 
 
-def _persona_table(spark: SparkSession, profile: list, names: list[str], rule, schema: str) -> DataFrame:
+def persona_table(spark: SparkSession, profile: list, names: list[str], rule, schema: str) -> DataFrame:
     baseline = {n: sum(r[n] for r in profile) / len(profile) for n in names}
     rows = []
     for r in sorted(profile, key=lambda r: r["cluster"]):
@@ -446,7 +446,7 @@ def buyer_personas(spark: SparkSession, root: str) -> DataFrame:
             return "Cazador de Ofertas"
         return "Estándar"
 
-    table = _persona_table(spark, [r.asDict() for r in profile], names, persona,
+    table = persona_table(spark, [r.asDict() for r in profile], names, persona,
                            "cluster int, filas bigint, media_ingreso double, media_precio double, "
                            "media_cantidad double, ingreso_alto boolean, precio_alto boolean, "
                            "cantidad_alta boolean, persona string")
