@@ -23,7 +23,7 @@ from ledgerline.operators.aggregates import (
     line_fit,
     product_measures,
 )
-from ledgerline.operators.joins import semi_filter
+from ledgerline.operators.joins import semi_filter, sized_broadcast
 from ledgerline.operators.quantiles import exact_quantiles
 from ledgerline.operators.sampling import bernoulli_sample
 from ledgerline.operators.windows import ordered_running, scalars
@@ -466,3 +466,61 @@ def table_profile(spark: SparkSession, root: str, table: str = "ventas") -> Data
     rows = [(f.name, i + 1, f.dataType.simpleString().lower(), counts[f.name], counts["__filas"])
             for i, f in enumerate(df.schema.fields)]
     return spark.createDataFrame(rows, "columna string, posicion int, tipo string, nulos bigint, filas bigint")
+
+
+# --------------------------------------------------------------------------
+# Matching sales to the catalog
+# --------------------------------------------------------------------------
+
+def _name_key(col: str):
+    return F.lower(F.trim(F.col(col)))
+
+
+def product_name_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Each product name as typed in the sales, its rows, and the catalog name it
+    matches after trimming blanks and ignoring case (null when none).
+
+    ``exacto`` tells whether the typed name already equals that catalog name.
+    Names are counted first (an aggregate), so only distinct names meet the
+    catalog; the catalog side is reduced to one name per normalised key.
+    """
+    names = _ventas(spark, root).where(F.col("producto").isNotNull()).groupBy("producto") \
+        .agg(F.count(F.lit(1)).alias("filas")).withColumn("_key", _name_key("producto"))
+    catalog = tables.load(spark, root, "productos").groupBy(_name_key("nombre").alias("_key")) \
+        .agg(F.min("nombre").alias("nombre_catalogo"))
+    matched = names.join(sized_broadcast(catalog), on="_key", how="left")
+    return matched.select("producto", "filas", "nombre_catalogo",
+                          F.coalesce(F.col("producto") == F.col("nombre_catalogo"), F.lit(False)).alias("exacto"))
+
+
+PRODUCT_NAME_MATCHES_SQL = """
+WITH n AS (SELECT producto, count(*) AS filas, lower(trim(producto)) AS k FROM ventas
+           WHERE producto IS NOT NULL GROUP BY producto),
+c AS (SELECT lower(trim(nombre)) AS k, min(nombre) AS nombre_catalogo FROM productos GROUP BY 1)
+SELECT n.producto, n.filas, c.nombre_catalogo, coalesce(n.producto = c.nombre_catalogo, false) AS exacto
+FROM n LEFT JOIN c ON n.k = c.k
+"""
+
+
+def category_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalog product sold under its exact name: rows sold, rows whose stated
+    category differs from the catalog's, and the catalog category.
+
+    The catalog is a size-checked broadcast; a product holding a large share
+    of the sales is then counted map-side like any other key.
+    """
+    catalog = tables.load(spark, root, "productos").select(
+        F.col("nombre").alias("producto"), F.col("categoria").alias("categoria_catalogo"))
+    sold = _ventas(spark, root).where(F.col("producto").isNotNull()).select("producto", "categoria")
+    joined = sold.join(sized_broadcast(catalog), on="producto", how="inner")
+    differs = F.col("categoria").isNotNull() & (F.col("categoria") != F.col("categoria_catalogo"))
+    return joined.groupBy("producto", "categoria_catalogo").agg(
+        F.count(F.lit(1)).alias("filas"), F.count_if(differs).alias("discrepantes"))
+
+
+CATEGORY_MISMATCHES_SQL = """
+SELECT v.producto, p.categoria AS categoria_catalogo, count(*) AS filas,
+       count(*) FILTER (WHERE v.categoria IS NOT NULL AND v.categoria <> p.categoria) AS discrepantes
+FROM ventas v JOIN productos p ON v.producto = p.nombre
+GROUP BY v.producto, p.categoria
+"""

@@ -27,6 +27,8 @@ CASES = [
     (sales.filtered_product_summary, sales.FILTERED_PRODUCT_SUMMARY_SQL),
     (sales.filtered_daily_revenue, sales.FILTERED_DAILY_REVENUE_SQL),
     (sales.revenue_by_product, sales.REVENUE_BY_PRODUCT_SQL),
+    (sales.product_name_matches, sales.PRODUCT_NAME_MATCHES_SQL),
+    (sales.category_mismatches, sales.CATEGORY_MISMATCHES_SQL),
 ]
 
 
