@@ -270,3 +270,20 @@ p AS (SELECT id_miembro, TRY_CAST(regexp_extract(concepto, 'Mes (\\d+)$', 1) AS
 SELECT * FROM s
 WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.id_miembro = s.id_miembro AND p.mes = s.mes)
 """
+
+
+def member_visit_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per member with recorded visits: visits, distinct visit days, mean visit
+    length in minutes (visits with a valid exit) and the last visit day."""
+    v = visit_durations(spark, root).where(F.col("id_miembro").isNotNull())
+    return v.groupBy("id_miembro").agg(
+        F.count(F.lit(1)).alias("visitas"), F.countDistinct("dia").alias("dias"),
+        F.avg("duracion_min").alias("duracion_media"), F.max("dia").alias("ultima_visita"))
+
+
+MEMBER_VISIT_SUMMARY_SQL = f"""
+WITH v AS ({VISIT_DURATIONS_SQL})
+SELECT id_miembro, count(*) AS visitas, count(DISTINCT dia) AS dias, avg(duracion_min) AS duracion_media,
+       max(dia) AS ultima_visita
+FROM v WHERE id_miembro IS NOT NULL GROUP BY id_miembro
+"""

@@ -149,3 +149,18 @@ WITH l AS (SELECT sensor, CAST(ts AS DATE) AS dia,
 SELECT sensor, dia, count(*) AS tardias, max(retraso) AS retraso_max_min
 FROM l WHERE retraso > 60 GROUP BY sensor, dia
 """
+
+
+def sensor_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor and UTC day of the reading: readings, mean temperature and
+    humidity, and total energy use (nulls ignored; re-sent copies counted)."""
+    return tables.load(spark, root, "lecturas").groupBy("sensor", F.to_date("ts").alias("dia")).agg(
+        F.count(F.lit(1)).alias("lecturas"), F.avg("temperatura").alias("temperatura_media"),
+        F.avg("humedad").alias("humedad_media"), F.sum("consumo_kwh").alias("consumo_kwh"))
+
+
+SENSOR_DAILY_SUMMARY_SQL = """
+SELECT sensor, CAST(ts AS DATE) AS dia, count(*) AS lecturas, avg(temperatura) AS temperatura_media,
+       avg(humedad) AS humedad_media, sum(consumo_kwh) AS consumo_kwh
+FROM lecturas GROUP BY 1, 2
+"""

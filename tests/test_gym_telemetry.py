@@ -25,6 +25,8 @@ CASES = [
     (telemetry.brute_force_ips, telemetry.BRUTE_FORCE_IPS_SQL),
     (telemetry.user_risk_levels, telemetry.USER_RISK_LEVELS_SQL),
     (telemetry.late_readings, telemetry.LATE_READINGS_SQL),
+    (telemetry.sensor_daily_summary, telemetry.SENSOR_DAILY_SUMMARY_SQL),
+    (gym.member_visit_summary, gym.MEMBER_VISIT_SUMMARY_SQL),
 ]
 
 
