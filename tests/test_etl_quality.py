@@ -109,3 +109,15 @@ def test_comment_text_round_trip(spark, tables_dir, tmp_path):
     assert written == "".join(v + "\n" for v in lines)
     ids = [int(v[1:v.index("]")]) for v in lines]
     assert ids == sorted(ids)
+
+
+def test_approximate_medians_are_observed_and_close(spark, tables_dir):
+    _, report = etl.cleaned_sales(spark, tables_dir, exact=False)
+    for col in ("cantidad", "precio_unitario"):
+        m = report["medianas"][col]
+        below, equal, n = duckdb_rows(
+            tables_dir, f"SELECT count(*) FILTER (WHERE {col} < {m}), count(*) FILTER (WHERE {col} = {m}), "
+                        f"count({col}) FROM (SELECT DISTINCT * FROM ventas)")[0]
+        assert equal >= 1
+        middle = (n - 1) / 2
+        assert below - 0.01 * n <= middle <= below + equal - 1 + 0.01 * n
