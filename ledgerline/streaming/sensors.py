@@ -266,9 +266,13 @@ def start_forecast_buckets(spark: SparkSession, source: str, out: str, checkpoin
     for any delay.
     """
     feed = readings_stream(spark, source, max_files_per_trigger).where(F.col("temperatura").isNotNull())
+    event = "ts"
     if lateness:
-        feed = feed.withWatermark("ts", lateness)
-    grouped = feed.groupBy("sensor", F.window("ts", bucket).start.alias("cubeta")).agg(
+        # Watermarks need an instant with a zone; the bucket only orders a
+        # sensor's readings, so its type does not matter downstream.
+        feed = feed.withColumn("_evento", F.col("ts").cast("timestamp")).withWatermark("_evento", lateness)
+        event = "_evento"
+    grouped = feed.groupBy("sensor", F.window(event, bucket).start.alias("cubeta")).agg(
         F.collect_list(F.struct(_micros(F.col("ts")).alias("t"), F.col("lectura_id").alias("i"),
                                 F.col("temperatura").cast("double").alias("y"))).alias("filas"))
     return _start_epoch_log(grouped, out, checkpoint, trigger)

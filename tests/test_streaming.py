@@ -95,3 +95,16 @@ def test_compacted_log_reads_the_same(spark, feed, tmp_path):
     before = sorted(map(tuple, sensors.read_latest_readings(spark, out).collect()))
     after = sorted(map(tuple, sensors.read_latest_readings(spark, compact).collect()))
     assert before == after
+
+
+def test_forecast_with_lateness_bound(spark, feed, tmp_path):
+    src, files = feed
+    live = tmp_path / "live"
+    live.mkdir()
+    for f in files:
+        os.link(f, live / f.name)
+    out, chk = str(tmp_path / "out"), str(tmp_path / "chk")
+    sensors.run_to_end(sensors.start_forecast_buckets(spark, str(live), out, chk, lateness="40 days",
+                                                      max_files_per_trigger=2))
+    got = sensors.forecast_from_buckets(sensors.read_latest(spark, out, ["sensor", "cubeta"]))
+    assert_matches_sql(got, src, streams.STREAM_FORECAST_SQL, rel=1e-7)
