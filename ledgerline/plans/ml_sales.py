@@ -103,6 +103,11 @@ def regressor_comparison(spark: SparkSession, root: str, seed: int = 42) -> Data
     """Test R² of six revenue models on one reproducible 80/20 split; names the best."""
     p = materialize(for_iteration(hash_split(sales_points(spark, root), "venta_id", 0.2, seed)))
     train, test = p.where(F.col("conjunto") == "train"), p.where(F.col("conjunto") == "test")
+    names = ["lineal_simple", "lineal_multiple", "ridge", "lasso", "polinomial", "validacion_cruzada"]
+    schema = "modelo string, r2 double, mejor boolean"
+    if train.limit(2).count() < 2 or test.limit(2).count() < 2:
+        # Too few rows on a side to fit or to score: no model is compared.
+        return spark.createDataFrame([(n, None, False) for n in names], schema)
     simple = rg.least_squares(train, ["cantidad"], "ingreso")
     multiple = rg.least_squares(train, FEATURES, "ingreso")
     ridge = rg.ridge_fit(train, FEATURES, "ingreso", 0.5)
@@ -119,8 +124,7 @@ def regressor_comparison(spark: SparkSession, root: str, seed: int = 42) -> Data
     ]
     r2 = [(name, float(rg.r2_score(pred, "ingreso"))) for name, pred in scored]
     best = max(range(len(r2)), key=lambda i: (r2[i][1], -i))
-    return spark.createDataFrame([(n, v, i == best) for i, (n, v) in enumerate(r2)],
-                                 "modelo string, r2 double, mejor boolean")
+    return spark.createDataFrame([(n, v, i == best) for i, (n, v) in enumerate(r2)], schema)
 
 
 # --------------------------------------------------------------------------

@@ -232,3 +232,13 @@ def test_member_personas_laws(spark, sf):
         if r["perfil"] == "Cliente Premium":
             assert r["media_cuota"] > base_fee and r["media_meses"] > base_months
         assert r["cuota_alta"] == (r["media_cuota"] > base_fee)
+
+
+def test_comparison_on_too_few_rows(spark, tmp_path):
+    # made-up one-sale table: no split can give both sides two rows
+    from ledgerline import tables
+    import datetime as dt
+    row = [(1, None, dt.datetime(2025, 1, 1), None, "p", "c", 2.0, 10.0, 0.0)]
+    spark.createDataFrame(row, tables.VENTAS).write.parquet(str(tmp_path / "ventas.parquet"))
+    out = ml_sales.regressor_comparison(spark, str(tmp_path)).collect()
+    assert len(out) == 6 and all(r["r2"] is None and not r["mejor"] for r in out)
