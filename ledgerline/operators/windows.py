@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.joins import sized_broadcast
 from ledgerline.session import materialize
 
 
@@ -54,7 +55,9 @@ def ordered_running(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
         "_slice", *group_cols,
         F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_off"),
         *[F.sum(f"_tot_{c}").over(earlier).alias(f"_off_{c}") for c in sum_cols])
-    a, b = local.alias("_a"), offsets.alias("_b")
+    # The offsets table has one row per (slice, group): broadcast it when its
+    # size allows, so the rows are not shuffled again to meet it.
+    a, b = local.alias("_a"), sized_broadcast(offsets).alias("_b")
     cond = [F.col("_a._slice") == F.col("_b._slice")]
     cond += [F.col(f"_a.{g}").eqNullSafe(F.col(f"_b.{g}")) for g in group_cols]
     joined = a.join(b, on=cond, how="inner").select(
