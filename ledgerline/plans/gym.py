@@ -253,14 +253,14 @@ def weekly_meal_plan(members: DataFrame, recipes: DataFrame, seed: int = 42) ->
 def payment_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Expected monthly charges with no recorded payment for that member and month.
 
-    The month of a payment is read from its concept (``... - Mes <n>``); the
-    schedule is anti-joined with the payments on (member, month), a shuffle
-    join on both sides' keys.
+    The month of a payment is read from its concept (``... - Mes <n>``); paid
+    (member, month) keys are de-duplicated map-side, then the schedule is
+    anti-joined with them on both keys.
     """
     paid = tables.load(spark, root, "pagos").where(F.col("id_miembro").isNotNull()).select(
         "id_miembro", F.regexp_extract("concepto", r"Mes (\d+)$", 1).try_cast("int").alias("mes"))
-    return billing_schedule(spark, root).join(paid.where(F.col("mes").isNotNull()),
-                                              on=["id_miembro", "mes"], how="left_anti")
+    paid_keys = paid.where(F.col("mes").isNotNull()).distinct()
+    return billing_schedule(spark, root).join(paid_keys, on=["id_miembro", "mes"], how="left_anti")
 
 
 PAYMENT_GAPS_SQL = f"""
