@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import tables
 from ledgerline.functions import is_failure
+from ledgerline.operators.joins import sized_broadcast
 
 #: Alert limit for temperature in degrees (strictly above alerts).
 TEMPERATURE_LIMIT = 40
@@ -164,3 +165,36 @@ SELECT sensor, CAST(ts AS DATE) AS dia, count(*) AS lecturas, avg(temperatura) A
        avg(humedad) AS humedad_media, sum(consumo_kwh) AS consumo_kwh
 FROM lecturas GROUP BY 1, 2
 """
+
+
+#: Readings this many sample deviations or more from their sensor's mean are anomalies.
+ANOMALY_Z = 3.0
+
+
+def sensor_anomalies(spark: SparkSession, root: str, z: float = ANOMALY_Z) -> DataFrame:
+    """Readings whose temperature lies at least ``z`` sample deviations from their
+    own sensor's mean (each sensor has its own typical temperature).
+
+    Per-sensor mean and deviation are one aggregate (one row per sensor),
+    joined back to the readings as a size-checked broadcast. Sensors with
+    fewer than two readings or no spread have no anomalies.
+    """
+    readings = tables.load(spark, root, "lecturas")
+    stats = readings.groupBy("sensor").agg(F.avg("temperatura").alias("media"),
+                                           F.stddev_samp("temperatura").alias("desviacion"))
+    joined = readings.where(F.col("temperatura").isNotNull()).join(sized_broadcast(stats), on="sensor")
+    score = (F.col("temperatura") - F.col("media")) / F.col("desviacion")
+    return (joined.where(F.col("desviacion") > 0).withColumn("z", score)
+            .where(F.abs(F.col("z")) >= F.lit(z))
+            .select("lectura_id", "sensor", "ts", "temperatura", "media", "desviacion", "z"))
+
+
+SENSOR_ANOMALIES_SQL = """
+WITH s AS (SELECT sensor, avg(temperatura) AS media, stddev_samp(temperatura) AS desviacion
+           FROM lecturas GROUP BY sensor),
+j AS (SELECT l.lectura_id, l.sensor, l.ts, l.temperatura, s.media, s.desviacion,
+             (l.temperatura - s.media) / s.desviacion AS z
+      FROM lecturas l JOIN s ON l.sensor = s.sensor
+      WHERE l.temperatura IS NOT NULL AND s.desviacion > 0)
+SELECT * FROM j WHERE abs(z) >= 3.0
+"""

@@ -26,6 +26,7 @@ CASES = [
     (telemetry.user_risk_levels, telemetry.USER_RISK_LEVELS_SQL),
     (telemetry.late_readings, telemetry.LATE_READINGS_SQL),
     (telemetry.sensor_daily_summary, telemetry.SENSOR_DAILY_SUMMARY_SQL),
+    (telemetry.sensor_anomalies, telemetry.SENSOR_ANOMALIES_SQL),
     (gym.member_visit_summary, gym.MEMBER_VISIT_SUMMARY_SQL),
 ]
 
