@@ -198,3 +198,16 @@ j AS (SELECT l.lectura_id, l.sensor, l.ts, l.temperatura, s.media, s.desviacion,
       WHERE l.temperatura IS NOT NULL AND s.desviacion > 0)
 SELECT * FROM j WHERE abs(z) >= 3.0
 """
+
+
+def login_failure_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Failed logins per address and hour of day (0-23) of the attempt, to see
+    when attacks concentrate. Rows without an address are left out."""
+    a = tables.load(spark, root, "accesos").where(F.col("ip").isNotNull() & is_failure())
+    return a.groupBy("ip", F.hour("ts").alias("hora")).agg(F.count(F.lit(1)).alias("fallos"))
+
+
+LOGIN_FAILURE_HOURS_SQL = """
+SELECT ip, CAST(hour(ts) AS INTEGER) AS hora, count(*) AS fallos FROM accesos
+WHERE ip IS NOT NULL AND upper(trim(estatus)) = 'FAIL' GROUP BY 1, 2
+"""

@@ -27,6 +27,7 @@ CASES = [
     (telemetry.late_readings, telemetry.LATE_READINGS_SQL),
     (telemetry.sensor_daily_summary, telemetry.SENSOR_DAILY_SUMMARY_SQL),
     (telemetry.sensor_anomalies, telemetry.SENSOR_ANOMALIES_SQL),
+    (telemetry.login_failure_hours, telemetry.LOGIN_FAILURE_HOURS_SQL),
     (gym.member_visit_summary, gym.MEMBER_VISIT_SUMMARY_SQL),
 ]
 
