@@ -53,7 +53,7 @@ def _word_parts(word: Column) -> Column:
 
 
 def fit_toxic_words(documents: DataFrame, labels: DataFrame, label: str = "toxic",
-                    max_rows: int = 20_000, prior: float = 0.5, least_z: float = 4.0,
+                    max_rows: int = 20_000, prior: float = 1.0, least_z: float = 4.8,
                     least_score: float = 2.0, word_cost: float = 0.5) -> ToxicWords:
     """Learn toxic word parts from up to ``max_rows`` labelled documents.
 
