@@ -25,14 +25,15 @@ def _lines(documents: DataFrame) -> DataFrame:
     ``codes`` has seven bits of each token's hash, which is enough to see how many
     tokens of two lines agree.
     """
-    line = F.trim(F.translate("line", "0123456789", "0" * 10))
+    line = F.trim(F.when(F.rlike("line", F.lit("[0-9]")), F.translate("line", "0123456789", "0" * 10)).otherwise(
+        F.col("line")))
     tokens = F.split(line, " ")
     lead = F.regexp_replace(F.substring_index(line, " ", LEADING), "0+", "0")
     return documents.select("_row", F.posexplode(F.split("text", "\n", -1)).alias("number", "line")).select(
         "_row", "number", F.length("line").alias("chars"), F.xxhash64(line).alias("exact"),
-        F.xxhash64(F.size(tokens), lead).alias("leaf"), F.size(tokens).alias("n_tokens"),
+        F.xxhash64(F.size(tokens), lead).alias("leaf"),
         F.transform(tokens, lambda t: F.xxhash64(t).bitwiseAND(F.lit(127)).cast("tinyint")).alias("codes")
-    ).where(F.col("n_tokens") >= LEADING)
+    ).where(F.size("codes") >= LEADING)
 
 
 def _documents_of(rows: DataFrame, *keys: str) -> DataFrame:
@@ -46,12 +47,12 @@ def recurring_lines(documents: DataFrame, min_documents: int, similarity: float)
     leaves = by_line.groupBy("leaf").agg(
         F.sum("n").alias("n"), F.max(F.struct("n", "exact")).exact.alias("model")).where(
         F.col("n") >= min_documents).select("leaf", "model")
-    met = lines.join(leaves, "leaf")
+    met = stored(lines.join(leaves, "leaf"), "recurring-leaves")
     models = met.where("exact = model").groupBy("leaf").agg(F.min("codes").alias("model_codes"))
     same = F.size(F.filter(F.zip_with("codes", "model_codes", lambda a, b: a == b), lambda x: x))
     placed = met.join(models, "leaf").select(
         "_row", "number", "chars", "leaf",
-        F.when(same >= similarity * F.col("n_tokens"), F.col("model")).otherwise(F.col("exact")).alias("template"))
+        F.when(same >= similarity * F.size("codes"), F.col("model")).otherwise(F.col("exact")).alias("template"))
     recurring = _documents_of(placed, "leaf", "template").where(F.col("n") >= min_documents)
     return placed.join(recurring, ["leaf", "template"]).select("_row", "number", "chars")
 
