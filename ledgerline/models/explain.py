@@ -21,13 +21,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from ledgerline.operators.joins import sized_broadcast
 from ledgerline.session import materialize
 
-MAX_FEATURES = 10
-MAX_BACKGROUND = 500
-
 
 def shapley_values(rows: DataFrame, row_id: str, features: Sequence[str], background: list[tuple],
                    score: Callable[[DataFrame], DataFrame], score_col: str = "_f") -> DataFrame:
@@ -35,11 +30,12 @@ def shapley_values(rows: DataFrame, row_id: str, features: Sequence[str], backgr
 
     ``score`` maps a frame holding the feature columns to one with a numeric
     ``score_col`` column (the model's output). ``background`` is a small list
-    of feature tuples. Returns (row_id, caracteristica, valor, base).
+    of feature tuples. Returns (row_id, caracteristica, valor, base). The model is
+    asked 2^features times the background rows for each distinct row.
     """
     d, m = len(features), len(background)
-    if d > MAX_FEATURES or m == 0 or m > MAX_BACKGROUND:
-        raise ValueError(f"need 1..{MAX_BACKGROUND} background rows and at most {MAX_FEATURES} features")
+    if not m:
+        raise ValueError("Shapley values need at least one background row")
     full = (1 << d) - 1
     inner = list(range(1, full))  # coalitions other than the empty and the full one
 
@@ -64,7 +60,7 @@ def shapley_values(rows: DataFrame, row_id: str, features: Sequence[str], backgr
         v_s = materialize(score(hybrid).groupBy(*keys).agg(F.avg(score_col).alias(f"v{s}"))
                           .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], f"v{s}"))
         cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
-        values = values.join(sized_broadcast(v_s), on=cond, how="left").drop(
+        values = values.join(v_s, on=cond, how="left").drop(
             *[f"_k{i}" for i in range(len(keys))])
     values = score(values).withColumnRenamed(score_col, f"v{full}")
 

@@ -1,4 +1,4 @@
-"""Joins: size-checked broadcast lookups, header/detail totals, unique appends."""
+"""Joins: lookups, header/detail totals, unique appends."""
 
 from __future__ import annotations
 
@@ -6,63 +6,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-#: Largest number of rows a lookup side may have to be broadcast explicitly.
-BROADCAST_ROW_LIMIT = 2_000_000
-#: Largest estimated size of a broadcast side, in bytes.
-BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
-
-
-def estimated_row_bytes(df: DataFrame) -> int:
-    """A rough per-row width from the schema (strings and nested values count 32 bytes)."""
-    width = 0
-    for field in df.schema.fields:
-        t = field.dataType
-        if isinstance(t, (T.ByteType, T.BooleanType)):
-            width += 1
-        elif isinstance(t, (T.ShortType, T.IntegerType, T.FloatType, T.DateType)):
-            width += 4
-        elif isinstance(t, (T.LongType, T.DoubleType, T.TimestampType, T.TimestampNTZType)):
-            width += 8
-        else:
-            width += 32
-    return max(width, 1) + 8
-
-
-def sized_broadcast(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
-                    max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """Mark ``side`` for broadcast only when its size is within bounds.
-
-    The limit is the smaller of ``max_rows`` and ``max_bytes`` over the
-    estimated row width; the check counts at most limit + 1 rows. Above the
-    limit the side is returned unmarked and Spark plans a shuffle join (AQE
-    may still turn it into a broadcast from runtime statistics).
-    """
-    limit = min(max_rows, max_bytes // estimated_row_bytes(side))
-    if side.limit(limit + 1).count() <= limit:
-        return F.broadcast(side)
-    return side
-
-
-def lookup(df: DataFrame, dim: DataFrame, on: str | Sequence[str] | Column, how: str = "left",
-           max_rows: int = BROADCAST_ROW_LIMIT, defaults: dict | None = None) -> DataFrame:
+def lookup(df: DataFrame, dim: DataFrame, on: str | Sequence[str] | Column, how: str = "left", defaults: dict | None = None) -> DataFrame:
     """Attach dimension attributes to fact rows (catalog lookup with fallback).
 
     The dimension is broadcast only within the size limit. Unmatched rows get
     null attributes, or the value given for them in ``defaults``.
     """
-    out = df.join(sized_broadcast(dim, max_rows), on=on, how=how)
+    out = df.join(dim, on=on, how=how)
     for col, value in (defaults or {}).items():
         out = out.withColumn(col, F.coalesce(F.col(col), F.lit(value)))
     return out
 
 
-def semi_filter(df: DataFrame, keys: DataFrame, left_on: str, right_on: str,
-                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def semi_filter(df: DataFrame, keys: DataFrame, left_on: str, right_on: str) -> DataFrame:
     """Keep rows whose ``left_on`` equals some ``right_on`` of ``keys`` (null never matches)."""
     k = keys.select(F.col(right_on).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    return df.join(sized_broadcast(k, max_rows), F.col(left_on) == F.col("_k"), "left_semi")
+    return df.join(k, F.col(left_on) == F.col("_k"), "left_semi")
 
 
 def append_unique(incoming: DataFrame, existing: DataFrame | None, keys: Sequence[str],

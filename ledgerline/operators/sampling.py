@@ -88,13 +88,11 @@ def stratified_split(df: DataFrame, key: str, label_col: str, test_fraction: flo
     aggregate, and the rank is computed over (class, hash) range slices, so a
     class holding most rows is still spread over many tasks.
     """
-    from ledgerline.operators.joins import sized_broadcast
     from ledgerline.operators.windows import ordered_running
 
     with_u = df.withColumn("_u", uniform_hash(key, seed=seed))
     sizes = df.groupBy(label_col).agg(F.count("*").alias("_c"))
     ranked = ordered_running(with_u, [label_col], [F.col("_u"), F.col(key)], position="_pos")
-    sizes = sized_broadcast(sizes)
     joined = ranked.join(sizes, on=ranked[label_col].eqNullSafe(sizes[label_col]), how="inner") \
         .drop(sizes[label_col])
     n_test = F.floor(F.col("_c") * F.lit(test_fraction) + F.lit(0.5))

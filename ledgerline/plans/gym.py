@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from ledgerline import tables
 from ledgerline.functions import body_mass_index, calendar_day, nutrition_targets as targets
 from ledgerline.functions import offer_for_plan, visit_minutes
-from ledgerline.operators.joins import sized_broadcast
 from ledgerline.operators.sampling import uniform_hash
 
 _ROUND2 = "round({x}, 2)"
@@ -28,7 +27,7 @@ def ticket_totals(spark: SparkSession, root: str) -> DataFrame:
     """
     lines = tables.load(spark, root, "ticket_lines")
     prices = tables.load(spark, root, "productos").select("producto_id", "precio")
-    priced = lines.join(sized_broadcast(prices), on="producto_id", how="left")
+    priced = lines.join(prices, on="producto_id", how="left")
     per_ticket = priced.groupBy("ticket_id").agg(
         F.count(F.lit(1)).alias("lineas"), F.sum(F.col("precio") * F.col("cantidad")).alias("suma"))
     tickets = tables.load(spark, root, "tickets")
@@ -197,42 +196,52 @@ GROUP BY 1 ORDER BY visitas DESC, dia ASC LIMIT 10
 LONG_SESSION_DIET, LONG_SESSION_MIN, SESSION_MIN = "Hipercalórica", 90, 60
 
 
-def expand_routines(members: DataFrame, templates: DataFrame, default_key: str = "_default"
-                    ) -> DataFrame:
-    """Give each member the routine template of their diet, or the default one.
+def routine_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """Each member's weekly training: days and exercises of the template for their diet.
 
-    ``templates`` has one row per (dieta, dia_orden, dia_semana, grupo_muscular,
-    ejercicio_orden, ejercicio, series, repeticiones, carga). The template
-    table is small and keyed by diet, so it is broadcast (size-checked); each
-    member expands to the days and exercises of one template, numbered from 1.
+    Members whose diet has no template of its own get the general one, which is
+    stored without a diet. Days and exercises are numbered from 1.
     """
-    diets = templates.select(F.col("dieta").alias("_d")).distinct()
-    keyed = members.join(sized_broadcast(diets), members["dieta"] == F.col("_d"), "left") \
-        .withColumn("_plantilla", F.coalesce(F.col("_d"), F.lit(default_key))).drop("_d")
-    routine = keyed.join(sized_broadcast(templates.withColumnRenamed("dieta", "_plantilla")),
-                         on="_plantilla", how="inner")
-    minutes = F.when(F.col("dieta") == F.lit(LONG_SESSION_DIET), F.lit(LONG_SESSION_MIN)) \
-        .otherwise(F.lit(SESSION_MIN))
-    return routine.select("id_miembro", "dieta", F.col("_plantilla").alias("plantilla"),
-                          minutes.alias("duracion_minutos"), "dia_orden", "dia_semana",
-                          "grupo_muscular", "ejercicio_orden", "ejercicio", "series",
-                          "repeticiones", "carga")
+    members = tables.load(spark, root, "miembros").select("id_miembro", "dieta")
+    lines = tables.load(spark, root, "plantillas").withColumnRenamed("dieta", "plantilla").withColumn(
+        "dia_semana", F.initcap("dia_semana"))
+    own = lines.where(F.col("plantilla").isNotNull()).select("plantilla").distinct()
+    placed = members.join(own, F.col("dieta") == F.col("plantilla"), "left")
+    minutes = F.when(F.col("dieta") == LONG_SESSION_DIET, LONG_SESSION_MIN).otherwise(SESSION_MIN)
+    return placed.withColumnRenamed("plantilla", "_p").join(
+        lines, F.col("_p").eqNullSafe(F.col("plantilla"))).select(
+        "id_miembro", "dieta", "plantilla", minutes.alias("duracion_minutos"), "dia", "dia_semana", "enfoque",
+        "orden", "ejercicio", "series", "repeticiones")
+
+
+ROUTINE_ASSIGNMENT_SQL = """
+SELECT m.id_miembro, m.dieta, p.dieta AS plantilla,
+       CASE WHEN m.dieta = 'Hipercalórica' THEN 90 ELSE 60 END AS duracion_minutos, p.dia,
+       upper(left(p.dia_semana, 1)) || lower(substr(p.dia_semana, 2)) AS dia_semana, p.enfoque, p.orden,
+       p.ejercicio, p.series, p.repeticiones
+FROM miembros m JOIN plantillas p ON p.dieta IS NOT DISTINCT FROM
+     CASE WHEN m.dieta IN (SELECT dieta FROM plantillas WHERE dieta IS NOT NULL) THEN m.dieta END
+"""
 
 
 #: Days of the week and meal slots of a weekly plan, in order.
 WEEK_DAYS = ["Lunes", "Martes", "Miércoles", "Jueves", "Viernes", "Sábado", "Domingo"]
-MEAL_SLOTS = ["Desayuno", "Media Mañana", "Almuerzo", "Merienda", "Cena"]
+MEAL_SLOTS = ["Desayuno", "Media Mañana", "Almuerzo", "Merienda", "Cena", "Post-Entreno"]
 
 
-def weekly_meal_plan(members: DataFrame, recipes: DataFrame, seed: int = 42) -> DataFrame:
-    """Seven days x five meal slots per member, one recipe matching diet and slot.
+def weekly_meal_plan(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Seven days of meals per member, with one recipe for each slot that matches diet and meal.
 
-    ``recipes`` has (receta_id, nombre, dieta, tipo_comida). Slots without a
-    matching recipe are skipped, leaving a gap in ``orden``. Each member
-    expands to its 35 slots in place (no join); candidates of each (diet,
-    slot) are numbered over the small recipe table; each member-slot picks one by a hash of (member, day, slot,
-    seed), so reruns agree and no candidate list is gathered per member.
+    Remarks in brackets after a recipe's diet and the case of its meal do not matter.
+    Slots without a matching recipe are left out. The recipes of a diet and meal are
+    numbered, and a hash of member, day, meal and seed picks one, so reruns agree.
     """
+    members = tables.load(spark, root, "miembros")
+    meal = F.create_map(*[F.lit(x) for s in MEAL_SLOTS for x in (s.lower(), s)])
+    recipes = tables.load(spark, root, "recetas").select(
+        "receta_id", "nombre", F.trim(F.regexp_replace("dieta", r"\(.*", "")).alias("dieta"),
+        F.element_at(meal, F.lower("tipo_comida")).alias("tipo_comida")).where(
+        "dieta is not null and tipo_comida is not null")
     slots = F.array(*[F.struct(F.lit(d).alias("dia_semana"), F.lit(i + 1).alias("orden"),
                                F.lit(s).alias("tipo_comida"))
                       for d in WEEK_DAYS for i, s in enumerate(MEAL_SLOTS)])
@@ -242,10 +251,10 @@ def weekly_meal_plan(members: DataFrame, recipes: DataFrame, seed: int = 42) ->
     wanted = (members.where(F.col("dieta").isNotNull())
               .select("id_miembro", "dieta", F.explode(slots).alias("_s"))
               .select("id_miembro", "dieta", "_s.*")
-              .join(sized_broadcast(sizes), on=["dieta", "tipo_comida"], how="inner"))
+              .join(sizes, on=["dieta", "tipo_comida"], how="inner"))
     pick = (F.floor(uniform_hash("id_miembro", "dia_semana", "tipo_comida", seed=seed)
                     * F.col("_opciones")) + 1).cast("int")
-    chosen = wanted.withColumn("_n", pick).join(sized_broadcast(numbered), on=["dieta", "tipo_comida", "_n"])
+    chosen = wanted.withColumn("_n", pick).join(numbered, on=["dieta", "tipo_comida", "_n"])
     return chosen.select("id_miembro", "dieta", "dia_semana", "orden", "tipo_comida", "receta_id",
                          F.col("nombre").alias("receta"))
 

@@ -84,23 +84,28 @@ def membership_class_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Ranked probability of every membership type for each eligible member."""
     net = MembershipNetwork(spark, root)
     scored = net.model.transform(net.eligible)
-    exploded = scored.select("id_miembro", F.posexplode(vector_to_array("probability")).alias("pos", "probabilidad"))
-    rank = F.row_number().over(Window.partitionBy("id_miembro").orderBy(F.col("probabilidad").desc(), "pos"))
-    return exploded.select("id_miembro", net.class_name("pos").alias("clase"), "probabilidad",
-                           rank.cast("int").alias("rango")).withColumn("ganadora", F.col("rango") == 1)
+    # The network keeps a last output for members without a type; it is a class only if there are any.
+    untyped = not net.eligible.where(F.col("tipo_membresia").isNull()).isEmpty()
+    chances = F.slice(vector_to_array("probability"), 1, len(net.labels) + untyped)
+    ranked = F.sort_array(F.transform(chances, lambda p, i: F.struct((-p).alias("menos"), i.alias("pos"))))
+    return scored.select("id_miembro", F.posexplode(ranked).alias("lugar", "c")).select(
+        "id_miembro", net.class_name("c.pos").alias("clase"), (-F.col("c.menos")).alias("probabilidad"),
+        (F.col("lugar") + 1).alias("rango"), (F.col("lugar") == 0).alias("ganadora"))
 
 
 def network_loss_curve(spark: SparkSession, root: str) -> DataFrame:
     """Training loss after each optimisation iteration of the membership network.
 
     The optimiser's history starts with the loss before the first iteration;
-    that entry is left out, and at most the configured iterations are listed.
+    that entry is left out. It may also hold a few states beyond the last iteration,
+    of which only the final loss counts.
     """
     net = MembershipNetwork(spark, root)
     summary = net.model.stages[-1].summary
     history = (summary() if callable(summary) else summary).objectiveHistory
     iterations = net.model.stages[-1].getMaxIter()
-    return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(history[1:1 + iterations])],
+    losses = history[1:] if len(history) <= iterations + 1 else [*history[1:iterations], history[-1]]
+    return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(losses)],
                                  "iteracion int, perdida double")
 
 
@@ -177,6 +182,8 @@ def fee_kfold_scores(spark: SparkSession, root: str, folds: int = 5) -> DataFram
     sums = {s["fold"]: s for s in rows.groupBy("fold").agg(
         F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy")).collect()}
+    if not sums:
+        return spark.createDataFrame([], "fold int, filas long, r2 double")
     tot = {k: sum(s[k] for s in sums.values()) for k in ("n", "sx", "sy", "sxx", "sxy")}
     lines = {}
     for f, s in sums.items():

@@ -139,7 +139,8 @@ def _labelled_split(spark: SparkSession, root: str, test_fraction: float, seed:
 
 
 def _positive_probability(col: str = "probability") -> Column:
-    return vector_to_array(col)[1]
+    """Chance of class 1; 0 where the training rows held class 0 only."""
+    return F.coalesce(F.get(vector_to_array(col), F.lit(1)), F.lit(0.0))
 
 
 def high_revenue_tree(spark: SparkSession, root: str, depth: int = 5, seed: int = 42) -> DataFrame:
@@ -149,7 +150,8 @@ def high_revenue_tree(spark: SparkSession, root: str, depth: int = 5, seed: int
     tree = DecisionTreeClassifier(labelCol="etiqueta", featuresCol="features", maxDepth=depth,
                                   impurity="gini", seed=seed).fit(train)
     scored = tree.transform(test).select("venta_id", "etiqueta", F.col("prediction").cast("int").alias("prediccion"))
-    log.info("tree: depth %d, %d nodes", tree.depth, tree.numNodes)
+    accuracy = scored.agg(F.avg((F.col("etiqueta") == F.col("prediccion")).cast("double"))).first()[0]
+    log.info("tree: depth %d, %d nodes, test accuracy %s", tree.depth, tree.numNodes, accuracy)
     return scored
 
 

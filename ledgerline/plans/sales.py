@@ -23,7 +23,7 @@ from ledgerline.operators.aggregates import (
     line_fit,
     product_measures,
 )
-from ledgerline.operators.joins import semi_filter, sized_broadcast
+from ledgerline.operators.joins import semi_filter
 from ledgerline.operators.quantiles import exact_quantiles
 from ledgerline.operators.sampling import bernoulli_sample
 from ledgerline.operators.windows import ordered_running, scalars
@@ -488,7 +488,7 @@ def product_name_matches(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("filas")).withColumn("_key", _name_key("producto"))
     catalog = tables.load(spark, root, "productos").groupBy(_name_key("nombre").alias("_key")) \
         .agg(F.min("nombre").alias("nombre_catalogo"))
-    matched = names.join(sized_broadcast(catalog), on="_key", how="left")
+    matched = names.join(catalog, on="_key", how="left")
     return matched.select("producto", "filas", "nombre_catalogo",
                           F.coalesce(F.col("producto") == F.col("nombre_catalogo"), F.lit(False)).alias("exacto"))
 
@@ -512,7 +512,7 @@ def category_mismatches(spark: SparkSession, root: str) -> DataFrame:
     catalog = tables.load(spark, root, "productos").select(
         F.col("nombre").alias("producto"), F.col("categoria").alias("categoria_catalogo"))
     sold = _ventas(spark, root).where(F.col("producto").isNotNull()).select("producto", "categoria")
-    joined = sold.join(sized_broadcast(catalog), on="producto", how="inner")
+    joined = sold.join(catalog, on="producto", how="inner")
     differs = F.col("categoria").isNotNull() & (F.col("categoria") != F.col("categoria_catalogo"))
     return joined.groupBy("producto", "categoria_catalogo").agg(
         F.count(F.lit(1)).alias("filas"), F.count_if(differs).alias("discrepantes"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerline import tables
 from ledgerline.functions import is_failure
-from ledgerline.operators.joins import sized_broadcast
 
 #: Alert limit for temperature in degrees (strictly above alerts).
 TEMPERATURE_LIMIT = 40
@@ -136,19 +135,18 @@ def late_readings(spark: SparkSession, root: str, minutes: int = LATE_MINUTES) -
 
     Sizes the lateness a stream has to tolerate before dropping state.
     """
-    lag = F.floor(F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("llegada")) / F.lit(60_000_000)) \
-        .cast("long")
-    late = tables.load(spark, root, "lecturas").withColumn("retraso", lag).where(F.col("retraso") > F.lit(minutes))
+    lag = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("llegada"))
+    late = tables.load(spark, root, "lecturas").withColumn("retraso", lag).where(
+        F.col("retraso") > F.lit(minutes * 60_000_000))
     return late.groupBy("sensor", F.to_date("ts").alias("dia")).agg(
-        F.count(F.lit(1)).alias("tardias"), F.max("retraso").alias("retraso_max_min"))
+        F.count(F.lit(1)).alias("tardias"),
+        F.floor(F.max("retraso") / F.lit(60_000_000)).cast("long").alias("retraso_max_min"))
 
 
 LATE_READINGS_SQL = """
-WITH l AS (SELECT sensor, CAST(ts AS DATE) AS dia,
-                  CAST(floor((epoch_us(llegada) - epoch_us(ts)) / 60000000) AS BIGINT) AS retraso
-           FROM lecturas)
-SELECT sensor, dia, count(*) AS tardias, max(retraso) AS retraso_max_min
-FROM l WHERE retraso > 60 GROUP BY sensor, dia
+WITH l AS (SELECT sensor, CAST(ts AS DATE) AS dia, epoch_us(llegada) - epoch_us(ts) AS retraso FROM lecturas)
+SELECT sensor, dia, count(*) AS tardias, CAST(floor(max(retraso) / 60000000) AS BIGINT) AS retraso_max_min
+FROM l WHERE retraso > 3600000000 GROUP BY sensor, dia
 """
 
 
@@ -182,7 +180,7 @@ def sensor_anomalies(spark: SparkSession, root: str, z: float = ANOMALY_Z) -> Da
     readings = tables.load(spark, root, "lecturas")
     stats = readings.groupBy("sensor").agg(F.avg("temperatura").alias("media"),
                                            F.stddev_samp("temperatura").alias("desviacion"))
-    joined = readings.where(F.col("temperatura").isNotNull()).join(sized_broadcast(stats), on="sensor")
+    joined = readings.where(F.col("temperatura").isNotNull()).join(stats, on="sensor")
     score = (F.col("temperatura") - F.col("media")) / F.col("desviacion")
     return (joined.where(F.col("desviacion") > 0).withColumn("z", score)
             .where(F.abs(F.col("z")) >= F.lit(z))

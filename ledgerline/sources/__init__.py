@@ -1 +1 @@
-"""Readers and writers: Parquet, CSV, JSON, text, document stores and workbooks."""
+"""Readers and writers: Parquet, CSV, JSON, text and document stores."""

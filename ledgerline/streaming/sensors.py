@@ -56,15 +56,15 @@ def readings_stream(spark: SparkSession, source: str, max_files_per_trigger: int
                     ) -> DataFrame:
     """The sensor feed as a streaming DataFrame with the declared schema.
 
-    ``source`` is a folder that receives Parquet files, or a file pattern
-    ``folder/name-glob`` to watch only some files of a folder.
+    ``source`` is a folder that receives Parquet files, a single Parquet file, or a
+    pattern of either.
     """
     reader = spark.readStream.schema(tables.LECTURAS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    folder, _, name = source.rstrip("/").rpartition("/")
-    if name.endswith(".parquet") or any(ch in name for ch in "*?["):
-        return reader.option("pathGlobFilter", name).parquet(folder)
+    source = source.rstrip("/")
+    if source.endswith(".parquet"):
+        source = f"{source[:-1]}[t]"  # a file stream takes a single file only as a pattern
     return reader.parquet(source)
 
 

@@ -122,22 +122,6 @@ def test_centroids_table(spark):
     assert rows == [(0.05, 0.0), (10.05, 10.0)]
 
 
-def test_broadcast_only_within_bounds(spark):
-    from ledgerline.operators.joins import sized_broadcast
-
-    def hinted(df):
-        buf = df.join(sized_broadcast(df.select("id"), max_rows=10), "id")._jdf.queryExecution().analyzed()
-        return "broadcast" in buf.toString().lower()
-
-    assert hinted(spark.range(0, 5))
-    assert not hinted(spark.range(0, 50))
-    from ledgerline.operators.joins import estimated_row_bytes
-    wide = spark.range(0, 5).selectExpr("id", "repeat('x', 10) AS s")
-    width = estimated_row_bytes(wide)
-    assert sized_broadcast(wide, max_rows=10, max_bytes=width * 4) is wide
-    assert sized_broadcast(wide, max_rows=10, max_bytes=width * 5) is not wide
-
-
 def test_lookup_default_and_weighted_split(spark):
     from ledgerline.operators.sampling import weighted_split
     facts = spark.createDataFrame([(1, "a"), (2, "zz")], "id long, nombre string")
