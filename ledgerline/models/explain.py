@@ -10,8 +10,7 @@ per distinct projection of the rows on S: the projections are de-duplicated
 (a grouped aggregate), expanded in place with the background rows (``explode``
 of a literal array), scored in bulk and averaged, then joined back to the rows
 (broadcast when small). A low-cardinality feature thus costs a few thousand
-model evaluations however many rows are explained. The number of features
-and the background size are capped; both are bounded inputs.
+model evaluations however many rows are explained.
 """
 
 from __future__ import annotations
@@ -44,7 +43,7 @@ def shapley_values(rows: DataFrame, row_id: str, features: Sequence[str], backgr
     base = score(bg).agg(F.avg(score_col)).first()[0]
 
     points = rows.select(F.col(row_id), *[F.col(f).cast("double") for f in features])
-    spread = spark.sparkContext.defaultParallelism
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
     values = points
     background_rows = F.array(*[F.struct(*[F.lit(float(b[j])).alias(f"b{j}") for j in range(d)])
                                 for b in background])
@@ -52,7 +51,7 @@ def shapley_values(rows: DataFrame, row_id: str, features: Sequence[str], backgr
         members = [j for j in range(d) if s & (1 << j)]
         keys = [features[j] for j in members]
         # The projections are few rows but each expands m-fold before scoring:
-        # spread them over the cores rather than the few partitions a small
+        # spread them over all shuffle partitions rather than the few that a small
         # shuffle output is coalesced into.
         projections = points.select(*keys).distinct().repartition(spread)
         hybrid = projections.select(*keys, F.explode(background_rows).alias("_c")).select(

@@ -46,8 +46,9 @@ def vector_columns(col: str | Column, names: Sequence[str]) -> list[Column]:
     return [arr[i].alias(n) for i, n in enumerate(names)]
 
 
-def sales_points(spark: SparkSession, root: str, nulls: str = "drop") -> DataFrame:
-    """Sales as (venta_id, cantidad, precio_unitario, ingreso) model points.
+def sales_points(spark: SparkSession, root: str, nulls: str = "drop",
+                 keep: Sequence[str] = ()) -> DataFrame:
+    """Sales as (venta_id, cantidad, precio_unitario, ingreso) model points, and the columns in ``keep``.
 
     ``nulls="drop"`` keeps rows with both measures; ``"zero"`` reads a missing
     quantity or price as 0 and keeps every row.
@@ -57,7 +58,7 @@ def sales_points(spark: SparkSession, root: str, nulls: str = "drop") -> DataFra
         v = v.fillna({"cantidad": 0.0, "precio_unitario": 0.0})
     else:
         v = v.where(F.col("cantidad").isNotNull() & F.col("precio_unitario").isNotNull())
-    return v.select("venta_id", "cantidad", "precio_unitario", revenue().alias("ingreso"))
+    return v.select("venta_id", *keep, "cantidad", "precio_unitario", revenue().alias("ingreso"))
 
 
 def high_revenue_rows(spark: SparkSession, root: str, threshold: float = HIGH_REVENUE) -> DataFrame:

@@ -1,9 +1,9 @@
 """ETL jobs: clean sales, the product catalog and customers, export comments,
 and the reports that read the cleaned tables.
 
-The cleaning jobs read with declared schemas, materialise the de-duplicated
-rows once in the shared checkpoint folder (the median passes and the final
-write read that copy instead of repeating the shuffle), and store their output
+The cleaning jobs read with declared schemas, store the de-duplicated rows once
+as Parquet in the shared checkpoint folder (each later pass reads only its own
+columns of that copy instead of repeating the shuffle), and store their output
 as Parquet, replacing earlier output at the target path.
 """
 
@@ -25,7 +25,7 @@ from ledgerline.operators.cleaning import (
 )
 from ledgerline.operators.quantiles import exact_medians
 from ledgerline.operators.sampling import hash_split
-from ledgerline.session import materialize, work_folder
+from ledgerline.session import stored, work_folder
 from ledgerline.sources.files import export_json, export_text, write_parquet
 
 log = logging.getLogger("ledgerline.etl")
@@ -47,7 +47,7 @@ def cleaned_sales(spark: SparkSession, root: str, exact: bool = True) -> tuple[D
     total, turn the sale instant into its UTC day and drop the arrival stamp.
     """
     raw = spark.read.schema(tables.VENTAS).parquet(tables.table_path(root, "ventas"))
-    unique = materialize(deduplicate(raw))
+    unique = stored(deduplicate(raw), "ventas_sin_repetir")
     n_raw, n_unique = raw.count(), unique.count()
     filled, medians = impute_median(unique, ["cantidad", "precio_unitario"], exact=exact)
     cleaned = (filled
@@ -133,9 +133,12 @@ FROM t ORDER BY rango LIMIT 5
 
 def train_test_split(spark: SparkSession, root: str, test_fraction: float = 0.2,
                      seed: int = 42) -> DataFrame:
-    """80/20 split of the cleaned sales by a hash of the sale id and the seed."""
-    cleaned, _ = cleaned_sales(spark, root, exact=True)
-    return hash_split(cleaned, "venta_id", test_fraction, seed).select("venta_id", "conjunto")
+    """80/20 split of the cleaned sales by a hash of the sale id and the seed.
+
+    Cleaning drops repeated rows and changes no id, so the medians are not needed.
+    """
+    unique = deduplicate(tables.load(spark, root, "ventas"))
+    return hash_split(unique, "venta_id", test_fraction, seed).select("venta_id", "conjunto")
 
 
 # --------------------------------------------------------------------------

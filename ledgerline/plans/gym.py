@@ -296,3 +296,59 @@ SELECT id_miembro, count(*) AS visitas, count(DISTINCT dia) AS dias, avg(duracio
        max(dia) AS ultima_visita
 FROM v WHERE id_miembro IS NOT NULL GROUP BY id_miembro
 """
+
+
+def gym_member_overview(spark: SparkSession, root: str) -> DataFrame:
+    """One account row per member: payments, visits and shop spending.
+
+    Each activity is reduced to a row per member before the joins, so none multiplies another.
+    """
+    def of_members(df: DataFrame, *measures) -> DataFrame:
+        return df.where(F.col("id_miembro").isNotNull()).groupBy("id_miembro").agg(*measures)
+
+    paid = of_members(tables.load(spark, root, "pagos"), F.count("*").alias("pagos"), F.sum("monto").alias("pagado"))
+    visits = of_members(tables.load(spark, root, "asistencias"), F.count("*").alias("visitas"),
+                        F.max(calendar_day("fecha")).alias("ultima_visita"))
+    shop = of_members(ticket_totals(spark, root), F.count("*").alias("tickets"), F.sum("total").alias("gastado"))
+    members = tables.load(spark, root, "miembros").select("id_miembro", "tipo_membresia", "estado")
+    joined = members.join(paid, "id_miembro", "left").join(visits, "id_miembro", "left").join(shop, "id_miembro", "left")
+    return joined.fillna({"pagos": 0, "pagado": 0.0, "visitas": 0, "tickets": 0, "gastado": 0.0})
+
+
+GYM_MEMBER_OVERVIEW_SQL = f"""
+WITH p AS (SELECT id_miembro, count(*) AS pagos, sum(monto) AS pagado FROM pagos GROUP BY 1),
+v AS (SELECT id_miembro, count(*) AS visitas, max(CAST(fecha AS DATE)) AS ultima_visita FROM asistencias GROUP BY 1),
+t AS (SELECT id_miembro, count(*) AS tickets, sum(total) AS gastado FROM ({TICKET_TOTALS_SQL}) GROUP BY 1)
+SELECT m.id_miembro, tipo_membresia, estado, coalesce(pagos, 0), coalesce(pagado, 0.0), coalesce(visitas, 0),
+       ultima_visita, coalesce(tickets, 0), coalesce(gastado, 0.0)
+FROM miembros m LEFT JOIN p ON m.id_miembro = p.id_miembro LEFT JOIN v ON m.id_miembro = v.id_miembro
+LEFT JOIN t ON m.id_miembro = t.id_miembro
+"""
+
+
+def shop_product_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Products bought together, with support, confidence both ways and lift."""
+    baskets = tables.load(spark, root, "ticket_lines").where(F.col("producto_id").isNotNull()).select(
+        "ticket_id", "producto_id").distinct()
+    n = baskets.select("ticket_id").distinct().count()
+    sold = baskets.groupBy("producto_id").agg(F.count("*").alias("veces"))
+    first, second = (baskets.withColumnRenamed("producto_id", f"producto_{x}") for x in "ab")
+    pairs = first.join(second, "ticket_id").where("producto_a < producto_b").groupBy(
+        "producto_a", "producto_b").agg(F.count("*").alias("tickets"))
+    for x in "ab":
+        pairs = pairs.join(sold.select(F.col("producto_id").alias(f"producto_{x}"), F.col("veces").alias(x)),
+                           f"producto_{x}")
+    together = F.col("tickets")
+    return pairs.select(
+        "producto_a", "producto_b", "tickets", (together / n).alias("soporte"),
+        (together / F.col("a")).alias("confianza_ab"), (together / F.col("b")).alias("confianza_ba"),
+        (together * n / (F.col("a") * F.col("b"))).alias("lift"))
+
+
+SHOP_PRODUCT_PAIRS_SQL = """
+WITH b AS (SELECT DISTINCT ticket_id, producto_id AS p FROM ticket_lines WHERE producto_id IS NOT NULL),
+s AS (SELECT p, count(*) AS c FROM b GROUP BY p), n AS (SELECT count(DISTINCT ticket_id) AS n FROM b),
+j AS (SELECT x.p AS a, y.p AS b, count(*) AS t FROM b x JOIN b y ON x.ticket_id = y.ticket_id AND x.p < y.p GROUP BY 1, 2)
+SELECT a, b, t, t / n, t / sa.c, t / sb.c, t * n / (sa.c * sb.c)
+FROM j JOIN s sa ON a = sa.p JOIN s sb ON b = sb.p, n
+"""

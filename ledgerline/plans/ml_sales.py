@@ -12,11 +12,12 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvalu
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline import tables
 from ledgerline.models import regression as rg
+from ledgerline.models.clustering import centroids
 from ledgerline.models.explain import shapley_values
 from ledgerline.models.features import (
     assemble,
@@ -88,13 +89,14 @@ def revenue_polynomial_fit(spark: SparkSession, root: str) -> DataFrame:
     return rg.coefficient_table(spark, model, POLY_TERMS, r2=float(model.summary.r2))
 
 
-def elastic_net_tuning(spark: SparkSession, root: str) -> DataFrame:
-    """Three-fold cross-validated R² of the elastic-net grid; the best point is refitted."""
+def elastic_net_tuning(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Three-fold cross-validated R² of the elastic-net grid; the model refitted at the best point is stored."""
     cv_model, points = rg.tune_elastic_net(sales_points(spark, root), FEATURES, "ingreso")
     best = max(range(len(points)), key=lambda i: (points[i][2], -i))
-    best_lr = cv_model.bestModel
-    log.info("elastic net: best regParam=%s elasticNetParam=%s, coefficients %s",
-             points[best][0], points[best][1], best_lr.coefficients)
+    path = store or work_folder(spark, "modelo_red_elastica")
+    cv_model.bestModel.write().overwrite().save(path)
+    log.info("elastic net: best regParam=%s elasticNetParam=%s, coefficients %s; model stored at %s",
+             points[best][0], points[best][1], cv_model.bestModel.coefficients, path)
     return spark.createDataFrame([(float(r), float(a), m, i == best) for i, (r, a, m) in enumerate(points)],
                                  "penalizacion double, proporcion_l1 double, r2_medio double, mejor boolean")
 
@@ -237,24 +239,19 @@ def shapley_explanations(spark: SparkSession, root: str, background_rows: int =
     """Exact Shapley values of quantity and price for every test sale under the boosted model.
 
     The background is a reproducible sample of up to 100 training rows (a
-    hash-ordered top-k, so bounded). Test rows get a unique id and are
-    materialised before expansion.
+    hash-ordered top-k, so bounded).
     """
     model, data = fit_high_revenue_boosted(spark, root, seed)
     background = [tuple(r) for r in data.where(F.col("conjunto") == "train")
                   .orderBy(uniform_hash("venta_id", *FEATURES, seed=seed)).select(*FEATURES)
                   .limit(background_rows).collect()]
-    test = materialize(data.where(F.col("conjunto") == "test").select("venta_id", *FEATURES)
-                       .withColumn("_rid", F.monotonically_increasing_id()))
+    test = data.where(F.col("conjunto") == "test").select("venta_id", *FEATURES)
 
     def score(df: DataFrame) -> DataFrame:
         return model.transform(assemble(df, FEATURES, "features", invalid="error")) \
             .withColumn("_f", _positive_probability())
 
-    values = shapley_values(test, "_rid", FEATURES, background, score)
-    out = values.join(test.select("_rid", "venta_id"), on="_rid").select(
-        "venta_id", "caracteristica", "valor", "base")
-    return out
+    return shapley_values(test, "venta_id", FEATURES, background, score)
 
 
 def shapley_summary(explanations: DataFrame) -> DataFrame:
@@ -423,7 +420,7 @@ def segment(df: DataFrame, cols: list[str], k: int = 3, seed: int = 42) -> DataF
 
 def buyer_segments(spark: SparkSession, root: str) -> DataFrame:
     """Every sale (missing measures read as 0) with its PCA projection and cluster."""
-    pts = sales_points(spark, root, nulls="zero").select("venta_id", "cantidad", "precio_unitario", "ingreso")
+    pts = sales_points(spark, root, nulls="zero", keep=["cliente_id"])
     return segment(pts, ["cantidad", "precio_unitario", "ingreso"])
 
 
@@ -439,7 +436,10 @@ def persona_table(spark: SparkSession, profile: list, names: list[str], rule, sc
 def buyer_personas(spark: SparkSession, root: str) -> DataFrame:
     """Per cluster: mean quantity, price and revenue, high/low flags against the
     mean of cluster means, and the persona."""
-    seg = buyer_segments(spark, root)
+    return _personas(spark, buyer_segments(spark, root))
+
+
+def _personas(spark: SparkSession, seg: DataFrame) -> DataFrame:
     profile = seg.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("filas"), F.avg("cantidad").alias("media_cantidad"),
         F.avg("precio_unitario").alias("media_precio"), F.avg("ingreso").alias("media_ingreso")).collect()
@@ -460,6 +460,46 @@ def buyer_personas(spark: SparkSession, root: str) -> DataFrame:
                         "ingreso_alto", "precio_alto", "cantidad_alta", "persona")
 
 
+#: Marketing actions for each persona.
+RECOMMENDATIONS = {
+    "Premium": "Productos premium; Programas VIP",
+    "Cazador de Ofertas": "Descuentos; Promociones",
+    "Estándar": "Estrategias mixtas",
+}
+
+
+def persona_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Every sale with its buyer persona and the actions recommended for it."""
+    seg = buyer_segments(spark, root)
+    actions = F.create_map(*[F.lit(x) for pair in RECOMMENDATIONS.items() for x in pair])
+    return seg.join(_personas(spark, seg).select("cluster", "persona"), "cluster").select(
+        "venta_id", "cliente_id", "cluster", "persona", actions[F.col("persona")].alias("recomendaciones"))
+
+
+def sales_cluster_centres(spark: SparkSession, root: str, k: int = 3, seed: int = 42,
+                          store: str | None = None) -> DataFrame:
+    """Store the centres of the sales clusters, with the rows nearest to each and their squared distances."""
+    names = ["centro_cantidad", "centro_precio", "centro_ingreso"]
+    points = for_iteration(assemble(sales_points(spark, root), POINT_COLS, "features", invalid="error")).persist()
+    path = store or work_folder(spark, "centros_ventas")
+    try:
+        if points.limit(k).count() < k:
+            centres = spark.createDataFrame([], "cluster int, " + ", ".join(f"{n} double" for n in names)
+                                            + ", filas bigint, costo double")
+        else:
+            model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-6).fit(points)
+            placed = model.transform(points).withColumnRenamed("prediction", "cluster").join(
+                centroids(spark, model, names), "cluster")
+            squared = sum((F.col(p) - F.col(c)) ** 2 for p, c in zip(POINT_COLS, names))
+            centres = placed.groupBy(*names).agg(F.count("*").alias("filas"), F.sum(squared).alias("costo")).select(
+                (F.row_number().over(Window.orderBy("centro_ingreso", *names[:2])) - 1).alias("cluster"),
+                *names, "filas", "costo")
+        centres.write.mode("overwrite").parquet(path)
+    finally:
+        points.unpersist()
+    return spark.read.parquet(path)
+
+
 def centroid_quadrants(spark: SparkSession, root: str) -> DataFrame:
     """Quadrant of each buyer cluster in the plane of the first two components."""
     seg = buyer_segments(spark, root)

@@ -4,6 +4,7 @@ de-duplicated appends and table reloads."""
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from ledgerline import tables
 from ledgerline.functions import revenue
 from ledgerline.operators.aggregates import duplicated_keys
-from ledgerline.operators.quality import one_of, required, validate
+from ledgerline.operators.quality import iso_date, max_length, one_of, required, validate, whole_number
+from ledgerline.plans.gym import MEAL_SLOTS, WEEK_DAYS
 from ledgerline.session import work_folder
 from ledgerline.sources.loading import load_tables, unique_append
 
@@ -32,7 +34,7 @@ def validate_members(spark: SparkSession, root: str) -> DataFrame:
         one_of("estado_enum", "estado", MEMBER_STATES),
         one_of("membresia_enum", "tipo_membresia", MEMBER_PLANS),
     ]
-    return validate(tables.load(spark, root, "miembros"), "id_miembro", rules)
+    return validate(tables.load(spark, root, "miembros"), "id_miembro", rules).drop("columna")
 
 
 VALIDATE_MEMBERS_SQL = """
@@ -137,3 +139,43 @@ SELECT id_miembro, concepto, CAST(fecha_pago AS DATE) AS dia, count(*) AS cargos
 FROM pagos WHERE id_miembro IS NOT NULL AND fecha_pago IS NOT NULL
 GROUP BY 1, 2, 3 HAVING count(*) > 1
 """
+
+
+def schema_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Values of the stored tables that break a type, length, required or allowed-values rule."""
+    rules = {
+        "clientes": [iso_date("tipo", "registro")],
+        "productos": [whole_number("tipo", "inventario")],
+        "miembros": [max_length("longitud", "email", 100)],
+        "recetas": [max_length("longitud", "dieta", 50), required("requerido", "dieta"),
+                    required("requerido", "nombre"), required("requerido", "tipo_comida"),
+                    one_of("enum", "tipo_comida", MEAL_SLOTS)],
+        "plantillas": [required("requerido", "ejercicio"), one_of("enum", "dia_semana", WEEK_DAYS)],
+        "pagos": [one_of("enum", "metodo_pago", ("Efectivo", "Tarjeta", "Transferencia", "Simulado"))],
+    }
+    found = []
+    for name, checks in rules.items():
+        table = tables.load(spark, root, name)
+        found.append(validate(table, table.columns[0], checks).select(
+            F.lit(name).alias("tabla"), F.col(table.columns[0]).alias("clave"), "columna", "regla", "valor"))
+    return reduce(DataFrame.unionAll, found)
+
+
+SCHEMA_VIOLATIONS_SQL = """
+SELECT 'clientes' AS tabla, cliente_id AS clave, 'registro' AS columna, 'tipo' AS regla, registro AS valor FROM clientes
+  WHERE NOT regexp_full_match(registro, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR TRY_CAST(registro AS DATE) IS NULL
+UNION ALL SELECT 'productos', producto_id, 'inventario', 'tipo', CAST(inventario AS VARCHAR) FROM productos
+  WHERE inventario <> floor(inventario)
+UNION ALL SELECT 'miembros', id_miembro, 'email', 'longitud', email FROM miembros WHERE length(email) > 100
+UNION ALL SELECT 'recetas', receta_id, 'dieta', 'longitud', dieta FROM recetas WHERE length(dieta) > 50
+UNION ALL SELECT 'recetas', receta_id, 'dieta', 'requerido', NULL FROM recetas WHERE dieta IS NULL
+UNION ALL SELECT 'recetas', receta_id, 'nombre', 'requerido', NULL FROM recetas WHERE nombre IS NULL
+UNION ALL SELECT 'recetas', receta_id, 'tipo_comida', 'requerido', NULL FROM recetas WHERE tipo_comida IS NULL
+UNION ALL SELECT 'recetas', receta_id, 'tipo_comida', 'enum', tipo_comida FROM recetas
+  WHERE tipo_comida NOT IN ('Desayuno', 'Media Mañana', 'Almuerzo', 'Merienda', 'Cena', 'Post-Entreno')
+UNION ALL SELECT 'plantillas', ejercicio_id, 'ejercicio', 'requerido', NULL FROM plantillas WHERE ejercicio IS NULL
+UNION ALL SELECT 'plantillas', ejercicio_id, 'dia_semana', 'enum', dia_semana FROM plantillas
+  WHERE dia_semana NOT IN ('Lunes', 'Martes', 'Miércoles', 'Jueves', 'Viernes', 'Sábado', 'Domingo')
+UNION ALL SELECT 'pagos', pago_id, 'metodo_pago', 'enum', metodo_pago FROM pagos
+  WHERE metodo_pago NOT IN ('Efectivo', 'Tarjeta', 'Transferencia', 'Simulado')
+"""

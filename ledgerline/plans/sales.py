@@ -61,14 +61,14 @@ ORDER BY ingreso DESC, producto ASC NULLS LAST
 """
 
 
-def product_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Star ('Estrella'), fast mover ('Alta Rotación') or 'Secundario' per product.
+def label_products(summary: DataFrame) -> DataFrame:
+    """Add ``etiqueta``: star ('Estrella'), fast mover ('Alta Rotación') or 'Secundario'.
 
     Stars hold the largest revenue; otherwise products with the most units
     are fast movers. Ties share a label. The summary is materialised once and
     its maxima are read as two scalars, so the raw table is scanned once.
     """
-    summary = materialize(product_summary(spark, root).select("producto", "ingreso", "unidades"))
+    summary = materialize(summary)
     top = scalars(summary, max_ingreso=F.max("ingreso"), max_unidades=F.max("unidades"))
     etiqueta = (F.when(F.col("ingreso") == F.lit(top["max_ingreso"]), F.lit("Estrella"))
                 .when(F.col("unidades") == F.lit(top["max_unidades"]), F.lit("Alta Rotación"))
@@ -76,6 +76,11 @@ def product_labels(spark: SparkSession, root: str) -> DataFrame:
     return summary.withColumn("etiqueta", etiqueta)
 
 
+def product_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, units and label per product as named in the sales."""
+    return label_products(product_summary(spark, root).select("producto", "ingreso", "unidades"))
+
+
 PRODUCT_LABELS_SQL = """
 WITH s AS (
   SELECT producto, sum(cantidad * precio_unitario) AS ingreso, sum(cantidad) AS unidades
@@ -256,6 +261,12 @@ def revenue_histogram(spark: SparkSession, root: str, bins: int = 20) -> DataFra
     return equal_width_histogram(ing, "ingreso", bins).orderBy("bin")
 
 
+def product_revenue_histogram(spark: SparkSession, root: str, bins: int = 20) -> DataFrame:
+    """Sale revenue per product over bins that all products share."""
+    ing = _ventas(spark, root).select("producto", revenue().alias("ingreso"))
+    return equal_width_histogram(ing, "ingreso", bins, by="producto")
+
+
 REVENUE_HISTOGRAM_SQL = """
 WITH x AS (SELECT cantidad * precio_unitario AS x FROM ventas
            WHERE cantidad IS NOT NULL AND precio_unitario IS NOT NULL),

@@ -1,9 +1,10 @@
 """Sensor streaming jobs run over a stored feed until it is consumed.
 
 Each job streams ``lecturas`` from the data folder (a file stream: new files
-dropped into a feed folder are picked up the same way), writes to a fresh
-folder under the shared checkpoint folder, and returns its final result.
-Running the same job again on the same checkpoint processes nothing twice.
+dropped into a feed folder are picked up the same way), keeps its output and
+checkpoint in ``store``, and returns its final result. A later call with the same
+``store`` goes on where the last one stopped and processes nothing twice; without
+one, a new folder under the shared checkpoint folder is used.
 """
 
 from __future__ import annotations
@@ -19,9 +20,9 @@ def _feed(root: str) -> str:
     return tables.table_path(root, "lecturas")
 
 
-def sensor_stream_history(spark: SparkSession, root: str) -> DataFrame:
+def sensor_stream_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Append every reading to a Parquet history through a checkpointed stream."""
-    base = work_folder(spark, "historial_lecturas")
+    base = store or work_folder(spark, "historial_lecturas")
     sensors.run_to_end(sensors.start_history(spark, _feed(root), f"{base}/out", f"{base}/chk"))
     return spark.read.parquet(f"{base}/out")
 
@@ -31,9 +32,9 @@ SELECT lectura_id, sensor, ts, llegada, temperatura, humedad, consumo_kwh FROM l
 """
 
 
-def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
+def stream_alerts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Alerts for readings above 40 degrees, appended by a checkpointed stream."""
-    base = work_folder(spark, "alertas")
+    base = store or work_folder(spark, "alertas")
     sensors.run_to_end(sensors.start_alerts(spark, _feed(root), f"{base}/out", f"{base}/chk"))
     return spark.read.parquet(f"{base}/out")
 
@@ -41,9 +42,9 @@ def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
 STREAM_ALERTS_SQL = "SELECT lectura_id, sensor, ts, temperatura FROM lecturas WHERE temperatura > 40"
 
 
-def stream_running_stats(spark: SparkSession, root: str) -> DataFrame:
+def stream_running_stats(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Running temperature count, mean, max and min per sensor."""
-    base = work_folder(spark, "estadisticas_continuas")
+    base = store or work_folder(spark, "estadisticas_continuas")
     sensors.run_to_end(sensors.start_running_stats(spark, _feed(root), f"{base}/out", f"{base}/chk"))
     return sensors.read_running_stats(spark, f"{base}/out")
 
@@ -55,9 +56,9 @@ FROM lecturas GROUP BY sensor
 """
 
 
-def stream_latest(spark: SparkSession, root: str) -> DataFrame:
+def stream_latest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Current reading (latest by ts, then lectura_id) of each sensor."""
-    base = work_folder(spark, "ultima_lectura")
+    base = store or work_folder(spark, "ultima_lectura")
     sensors.run_to_end(sensors.start_latest(spark, _feed(root), f"{base}/out", f"{base}/chk"))
     return sensors.read_latest_readings(spark, f"{base}/out")
 
@@ -69,9 +70,9 @@ SELECT sensor, ts, lectura_id, temperatura, humedad FROM (
 """
 
 
-def stream_last_n(spark: SparkSession, root: str) -> DataFrame:
+def stream_last_n(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The ten most recent readings of each sensor."""
-    base = work_folder(spark, "ultimas_lecturas")
+    base = store or work_folder(spark, "ultimas_lecturas")
     sensors.run_to_end(sensors.start_last_n(spark, _feed(root), f"{base}/out", f"{base}/chk"))
     return sensors.read_last_n(spark, f"{base}/out")
 
@@ -83,12 +84,11 @@ SELECT sensor, CAST(rn AS INTEGER) AS posicion, lectura_id, ts, temperatura, hum
 """
 
 
-def stream_forecast(spark: SparkSession, root: str) -> DataFrame:
+def stream_forecast(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Next-temperature forecast per sensor from a straight line over reading position."""
-    base = work_folder(spark, "pronostico")
-    sensors.run_to_end(sensors.start_forecast_buckets(spark, _feed(root), f"{base}/out", f"{base}/chk"))
-    buckets = sensors.read_latest(spark, f"{base}/out", ["sensor", "cubeta"])
-    return sensors.forecast_from_buckets(buckets)
+    base = store or work_folder(spark, "pronostico")
+    sensors.run_to_end(sensors.start_forecast_history(spark, _feed(root), f"{base}/out", f"{base}/chk"))
+    return sensors.forecast(spark.read.parquet(f"{base}/out"))
 
 
 STREAM_FORECAST_SQL = """

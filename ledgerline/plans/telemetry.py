@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import tables
 from ledgerline.functions import is_failure
+from ledgerline.operators.windows import ordered_running
 
 #: Alert limit for temperature in degrees (strictly above alerts).
 TEMPERATURE_LIMIT = 40
@@ -174,7 +175,7 @@ def sensor_anomalies(spark: SparkSession, root: str, z: float = ANOMALY_Z) -> Da
     own sensor's mean (each sensor has its own typical temperature).
 
     Per-sensor mean and deviation are one aggregate (one row per sensor),
-    joined back to the readings as a size-checked broadcast. Sensors with
+    joined back to the readings. Sensors with
     fewer than two readings or no spread have no anomalies.
     """
     readings = tables.load(spark, root, "lecturas")
@@ -209,3 +210,33 @@ LOGIN_FAILURE_HOURS_SQL = """
 SELECT ip, CAST(hour(ts) AS INTEGER) AS hora, count(*) AS fallos FROM accesos
 WHERE ip IS NOT NULL AND upper(trim(estatus)) = 'FAIL' GROUP BY 1, 2
 """
+
+
+def success_after_failures(spark: SparkSession, root: str, most: int = BRUTE_FORCE_LIMIT) -> DataFrame:
+    """Successful logins right after more than ``most`` failures of the same user.
+
+    The number of earlier successes numbers a user's runs, each of failures and the
+    success that ends them. Runs are aggregates, so a user with very many attempts
+    is not gathered in one task.
+    """
+    status = F.upper(F.trim("estatus"))
+    tries = tables.load(spark, root, "accesos").where(F.col("usuario").isNotNull() & status.isin("OK", "FAIL")).select(
+        "acceso_id", "ts", "usuario", "ip", (status == "OK").cast("int").alias("exito"))
+    placed = ordered_running(tries, ["usuario"], ["ts", "acceso_id"], sum_cols=["exito"])
+    success = F.col("exito") == 1
+    runs = placed.groupBy("usuario", (F.col("exito_acum") - F.col("exito")).alias("serie")).agg(
+        F.max(F.when(success, F.struct("acceso_id", "ts", "ip"))).alias("fin"),
+        F.count_if(~success).alias("fallos"), F.min(F.when(~success, F.col("ts"))).alias("desde"))
+    return runs.where(F.col("fin").isNotNull() & (F.col("fallos") > most)).select(
+        "fin.acceso_id", "fin.ts", "usuario", "fin.ip", "fallos", "desde")
+
+
+SUCCESS_AFTER_FAILURES_SQL = """
+WITH a AS (SELECT *, upper(trim(estatus)) = 'OK' AS ok FROM accesos
+           WHERE usuario IS NOT NULL AND upper(trim(estatus)) IN ('OK', 'FAIL')),
+r AS (SELECT *, count(*) FILTER (WHERE ok) OVER (PARTITION BY usuario ORDER BY ts, acceso_id
+                                                ROWS UNBOUNDED PRECEDING) - CAST(ok AS INTEGER) AS serie FROM a)
+SELECT max(acceso_id) FILTER (WHERE ok), max(ts) FILTER (WHERE ok), usuario, max(ip) FILTER (WHERE ok),
+       count(*) FILTER (WHERE NOT ok) AS fallos, min(ts) FILTER (WHERE NOT ok)
+FROM r GROUP BY usuario, serie HAVING count(*) FILTER (WHERE ok) = 1 AND count(*) FILTER (WHERE NOT ok) > 3
+"""

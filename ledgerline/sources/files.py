@@ -21,17 +21,10 @@ _CSV_KEEP = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "multiLine": "true",
     "escape": '"',
 }
 
 
-def read_parquet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """Parquet scan; filters and projections applied later reach the scan."""
-    paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.parquet(*paths)
-
-
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: Sequence[str] | None = None) -> None:
     """Store a table as Parquet (``overwrite`` replaces earlier output at ``path``)."""
@@ -41,9 +34,13 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Header CSV files; with a schema, types are declared, never inferred."""
-    reader = spark.read.options(**_CSV_KEEP)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
+             multi_line: bool = False) -> DataFrame:
+    """Header CSV files; with a schema, types are declared, never inferred.
+
+    Large files are split among tasks, unless values hold line breaks (``multi_line``).
+    """
+    reader = spark.read.options(**_CSV_KEEP).option("multiLine", multi_line)
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
@@ -85,8 +82,3 @@ def read_documents(spark: SparkSession, path: str, schema: T.StructType,
     df = (spark.read.schema(full)
           .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(path))
     return df.drop("_id") if drop_id else df
-
-
-def from_rows(spark: SparkSession, rows, schema: T.StructType | str) -> DataFrame:
-    """A table from Python tuples or a pandas frame (small, driver-side inputs)."""
-    return spark.createDataFrame(rows, schema)

@@ -6,10 +6,9 @@ off: no row is lost or counted twice.
 
 Sinks:
 
-* history and alerts are appended to Parquet folders by the file sink, whose
+* history, alerts and the forecast's readings are appended to Parquet folders by the file sink, whose
   commit log makes each micro-batch land exactly once;
-* stateful results (running statistics, latest reading, last readings, trend
-  buckets) run in update mode and are written by ``foreachBatch`` into an
+* stateful results (running statistics, latest reading, last readings) run in update mode and are written by ``foreachBatch`` into an
   epoch log: each micro-batch's changed keys go to ``<path>/epoch=<id>``,
   overwritten if the batch is replayed, and readers take each key's rows from
   its latest epoch. Only changed keys are written per batch.
@@ -29,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerline import tables
+from ledgerline.operators.aggregates import line_fit
 from ledgerline.operators.windows import ordered_running
 
 #: Alert limit in degrees: readings strictly above it alert.
@@ -252,55 +252,25 @@ def read_last_n(spark: SparkSession, out: str) -> DataFrame:
                        "temperatura", "humedad")
 
 
-def start_forecast_buckets(spark: SparkSession, source: str, out: str, checkpoint: str,
-                           bucket: str = "1 minute", lateness: str | None = None,
+def start_forecast_history(spark: SparkSession, source: str, out: str, checkpoint: str,
                            trigger: str | None = None, max_files_per_trigger: int | None = None
                            ) -> StreamingQuery:
-    """Per sensor and time bucket, the readings needed to place late rows in order.
-
-    A reading's position in its sensor's sequence is the number of readings in
-    earlier buckets plus its rank inside its own bucket, so state holds one
-    small list per (sensor, bucket) and late rows join their bucket. With
-    ``lateness`` set, a watermark lets Spark drop finished buckets from state
-    (rows later than that are then ignored); without it the result is exact
-    for any delay.
-    """
+    """Append what a forecast needs of each reading to a history; the stream holds no state."""
     feed = readings_stream(spark, source, max_files_per_trigger).where(F.col("temperatura").isNotNull())
-    event = "ts"
-    if lateness:
-        # Watermarks need an instant with a zone; the bucket only orders a
-        # sensor's readings, so its type does not matter downstream.
-        feed = feed.withColumn("_evento", F.col("ts").cast("timestamp")).withWatermark("_evento", lateness)
-        event = "_evento"
-    grouped = feed.groupBy("sensor", F.window(event, bucket).start.alias("cubeta")).agg(
-        F.collect_list(F.struct(_micros(F.col("ts")).alias("t"), F.col("lectura_id").alias("i"),
-                                F.col("temperatura").cast("double").alias("y"))).alias("filas"))
-    return _start_epoch_log(grouped, out, checkpoint, trigger)
-
-
-def forecast_from_buckets(buckets: DataFrame, min_rows: int = MIN_FORECAST_ROWS) -> DataFrame:
-    """Least-squares line of temperature on position per sensor, from bucket lists.
-
-    Per bucket: count, sum of y and sum of (rank inside bucket) x y. Bucket
-    offsets come from a running count over (sensor, bucket) range slices, so
-    a sensor with most of the readings is still spread over tasks.
+    writer = (feed.select("sensor", "ts", "lectura_id", "temperatura").writeStream.format("parquet")
+              .outputMode("append").option("path", out).option("checkpointLocation", checkpoint))
+    return _trigger(writer, trigger).start()
+
+
+def forecast(history: DataFrame, min_rows: int = MIN_FORECAST_ROWS) -> DataFrame:
+    """Least-squares line of temperature on position per sensor, and its next value.
+
+    Readings are placed by their instant, so late ones count where they belong. A
+    sensor with most of the readings is spread over tasks.
     """
-    ordered = F.array_sort("filas")
-    per_bucket = buckets.select(
-        "sensor", "cubeta", F.size("filas").cast("double").alias("nb"),
-        F.aggregate(ordered, F.lit(0.0), lambda acc, r: acc + r["y"]).alias("syb"),
-        F.aggregate(F.sequence(F.lit(0), F.size("filas") - 1), F.lit(0.0),
-                    lambda acc, i: acc + i * F.element_at(ordered, i + 1)["y"]).alias("lb"))
-    placed = ordered_running(per_bucket, ["sensor"], [F.col("cubeta")], sum_cols=["nb"], position="_p")
-    contrib = placed.withColumn("_off", F.col("nb_acum") - F.col("nb"))
-    sums = contrib.groupBy("sensor").agg(
-        F.sum("nb").alias("n"), F.sum("syb").alias("sy"),
-        F.sum(F.col("_off") * F.col("syb") + F.col("lb")).alias("sxy"))
-    n = F.col("n")
-    sx = n * (n - 1) / 2
-    sxx = (n - 1) * n * (2 * n - 1) / 6
-    slope = (n * F.col("sxy") - sx * F.col("sy")) / (n * sxx - sx * sx)
-    intercept = (F.col("sy") - slope * sx) / n
-    return (sums.where(n >= min_rows)
-            .select("sensor", n.cast("long").alias("n"), slope.alias("pendiente"),
-                    intercept.alias("intercepto"), (intercept + slope * n).alias("prediccion")))
+    placed = ordered_running(history, ["sensor"], ["ts", "lectura_id"], position="x")
+    line = line_fit(F.col("temperatura"), F.col("x"))
+    fits = placed.groupBy("sensor").agg(F.count("*").alias("n"), line["pendiente"].alias("pendiente"),
+                                        line["intercepto"].alias("intercepto"))
+    return fits.where(F.col("n") >= min_rows).withColumn(
+        "prediccion", F.col("intercepto") + F.col("pendiente") * F.col("n"))

@@ -20,8 +20,7 @@ JOBS = {
                       streams.STREAM_RUNNING_STATS_SQL),
     "latest": (sensors.start_latest, sensors.read_latest_readings, streams.STREAM_LATEST_SQL),
     "last_n": (sensors.start_last_n, sensors.read_last_n, streams.STREAM_LAST_N_SQL),
-    "forecast": (sensors.start_forecast_buckets,
-                 lambda s, out: sensors.forecast_from_buckets(sensors.read_latest(s, out, ["sensor", "cubeta"])),
+    "forecast": (sensors.start_forecast_history, lambda s, out: sensors.forecast(s.read.parquet(out)),
                  streams.STREAM_FORECAST_SQL),
 }
 
@@ -97,14 +96,20 @@ def test_compacted_log_reads_the_same(spark, feed, tmp_path):
     assert before == after
 
 
-def test_forecast_with_lateness_bound(spark, feed, tmp_path):
-    src, files = feed
-    live = tmp_path / "live"
-    live.mkdir()
-    for f in files:
-        os.link(f, live / f.name)
-    out, chk = str(tmp_path / "out"), str(tmp_path / "chk")
-    sensors.run_to_end(sensors.start_forecast_buckets(spark, str(live), out, chk, lateness="40 days",
-                                                      max_files_per_trigger=2))
-    got = sensors.forecast_from_buckets(sensors.read_latest(spark, out, ["sensor", "cubeta"]))
-    assert_matches_sql(got, src, streams.STREAM_FORECAST_SQL, rel=1e-7)
+@pytest.mark.parametrize("job,sql", [
+    (streams.sensor_stream_history, streams.SENSOR_STREAM_HISTORY_SQL),
+    (streams.stream_alerts, streams.STREAM_ALERTS_SQL),
+    (streams.stream_running_stats, streams.STREAM_RUNNING_STATS_SQL),
+    (streams.stream_forecast, streams.STREAM_FORECAST_SQL),
+], ids=["history", "alerts", "running_stats", "forecast"])
+def test_jobs_read_a_folder_and_resume(spark, data_dir, tmp_path, job, sql):
+    src, store = os.path.join(data_dir, "sf0.001"), str(tmp_path / "store")
+    spark.read.parquet(f"{src}/lecturas.parquet").repartition(3).write.parquet(str(tmp_path / "lecturas.parquet"))
+    for _ in range(2):
+        assert_matches_sql(job(spark, str(tmp_path), store), src, sql, rel=1e-7)
+
+
+def test_forecast_stream_holds_no_state(spark, feed, tmp_path):
+    sensors.run_to_end(sensors.start_forecast_history(spark, str(feed[1][0].parent), str(tmp_path / "out"),
+                                                      str(tmp_path / "chk")))
+    assert (tmp_path / "chk" / "offsets").exists() and not (tmp_path / "chk" / "state").exists()
