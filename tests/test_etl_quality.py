@@ -87,7 +87,8 @@ def test_validate_rules_small(spark):
     df = spark.createDataFrame([(1, None, "m"), (2, 70.0, "M"), (3, 80.0, None)],
                                "id long, peso double, sexo string")
     out = validate(df, "id", [required("peso_requerido", "peso"), one_of("sexo_enum", "sexo", ["M", "F"])])
-    assert sorted(map(tuple, out.collect()), key=str) == [(1, "peso_requerido", None), (1, "sexo_enum", "m")]
+    assert sorted(map(tuple, out.collect()), key=str) == [
+        (1, "peso", "peso_requerido", None), (1, "sexo", "sexo_enum", "m")]
 
 
 def test_customer_exports_round_trip(spark, tables_dir, tmp_path):
