@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.grades import fit_quality, grade_documents
-from ledgerline.llm.groups import stored
 from ledgerline.llm.leaks import with_leaks
 from ledgerline.llm.lines import drop_recurring_lines
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.near_copies import near_copies
 from ledgerline.llm.text import same_columns
+from ledgerline.session import stored
 from ledgerline.tables import load
 
 

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.groups import stored
 from ledgerline.llm.text import same_columns
+from ledgerline.session import stored
 from ledgerline.tables import load
 
 LEADING = 3

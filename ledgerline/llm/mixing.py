@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.groups import map_groups, stored
+from ledgerline.llm.groups import map_groups
 from ledgerline.llm.text import word_count
+from ledgerline.session import stored
 from ledgerline.tables import load
 
 BLOCK = 4096

@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.groups import Forest, block_pairs, connected_components, map_groups, stored
+from ledgerline.llm.groups import Forest, block_pairs, connected_components, map_groups
 from ledgerline.llm.text import utf8
+from ledgerline.session import stored
 from ledgerline.tables import load
 
 WORDS = 5

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.groups import block_pairs, connected_components, map_groups, stored
+from ledgerline.llm.groups import block_pairs, connected_components, map_groups
+from ledgerline.session import stored
 from ledgerline.tables import load
 
 log = logging.getLogger(__name__)
