@@ -16,23 +16,16 @@ from ledgerline.functions import over_threshold_label, revenue
 HIGH_REVENUE = 50000.0
 
 
-def for_iteration(df: DataFrame, rows_per_partition: int = 50_000) -> DataFrame:
-    """Spread a model input over enough partitions for the iterative fits.
-
-    Iterative fits (trees, k-means, L-BFGS) pass over their input many times;
-    an input read from few large files would otherwise be processed by a
-    handful of tasks in every pass, while a small input split too finely pays
-    task overhead on every pass. The target is one partition per
-    ``rows_per_partition`` rows, capped at the session's default parallelism;
-    inputs that already have at least that many partitions are left as they
-    are (no shuffle).
+def for_iteration(df: DataFrame) -> DataFrame:
+    """Spread a model input over the session's shuffle partitions, by its values and in their order.
+
+    Iterative fits pass over their input many times, and some draw samples by
+    partition and row. Dealt out this way, the same rows give the same model
+    whatever their files' layout and the number of cores.
     """
-    current = df.rdd.getNumPartitions()
-    cap = df.sparkSession.sparkContext.defaultParallelism
-    if current >= cap:
-        return df
-    target = min(cap, max(1, -(-df.count() // rows_per_partition)))
-    return df.repartition(target) if target > current else df
+    values = [name for name, kind in df.dtypes if kind != "vector"]
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, *values).sortWithinPartitions(*values)
 
 
 def assemble(df: DataFrame, cols: Sequence[str], out: str = "features", invalid: str = "skip") -> DataFrame:

@@ -26,7 +26,7 @@ from ledgerline.operators.cleaning import (
 from ledgerline.operators.quantiles import exact_medians
 from ledgerline.operators.sampling import hash_split
 from ledgerline.session import stored, work_folder
-from ledgerline.sources.files import export_json, export_text, write_parquet
+from ledgerline.sources.files import export_json, export_text, store_report, write_parquet
 
 log = logging.getLogger("ledgerline.etl")
 
@@ -65,8 +65,7 @@ def clean_sales_job(spark: SparkSession, root: str, out: str | None = None,
     cleaned, report = cleaned_sales(spark, root, exact=exact)
     path = out or work_folder(spark, "ventas_limpias")
     write_parquet(cleaned, path)
-    log.info("sales cleaned: %d repeated rows dropped; medians %s; stored at %s",
-             report["repetidas_eliminadas"], report["medianas"], path)
+    store_report(spark, path, **report)
     return spark.read.parquet(path)
 
 
@@ -160,8 +159,7 @@ def product_catalog_etl(spark: SparkSession, root: str, out: str | None = None)
     cleaned, report = cleaned_catalog(spark, root)
     path = out or work_folder(spark, "productos_limpios")
     write_parquet(cleaned, path)
-    log.info("catalog cleaned: filled %s with medians %s; stored at %s",
-             report["rellenados"], report["medianas"], path)
+    store_report(spark, path, **report)
     return spark.read.parquet(path)
 
 

@@ -24,6 +24,7 @@ from ledgerline.operators.windows import ordered_running
 from ledgerline.plans.etl import cleaned_catalog
 from ledgerline.plans.ml_sales import persona_table, segment
 from ledgerline.session import materialize, work_folder
+from ledgerline.sources.files import store_report
 
 log = logging.getLogger("ledgerline.ml")
 
@@ -54,7 +55,7 @@ class MembershipNetwork:
         self.indexer = category_index(members, "tipo_membresia", "label", invalid="keep")
         self.labels = list(self.indexer.labels)
         indexed = self.indexer.transform(members)
-        split = materialize(for_iteration(stratified_split(indexed, "id_miembro", "tipo_membresia", 0.2, seed)))
+        split = materialize(stratified_split(indexed, "id_miembro", "tipo_membresia", 0.2, seed))
         self.train = split.where(F.col("conjunto") == "train")
         self.test = split.where(F.col("conjunto") == "test")
         self.eligible = split
@@ -70,12 +71,17 @@ class MembershipNetwork:
         return decode_labels(col, dict(enumerate(self.labels)))
 
 
-def membership_network(spark: SparkSession, root: str) -> DataFrame:
-    """Held-out members with their real and predicted membership type."""
+def membership_network(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Held-out members with their real and predicted membership type.
+
+    The network is stored, with a report of its accuracy on these members.
+    """
     net = MembershipNetwork(spark, root)
     scored = net.model.transform(net.test)
     acc = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy").evaluate(scored)
-    log.info("membership network: held-out accuracy %.4f", acc)
+    path = store or work_folder(spark, "red_membresia")
+    net.model.write().overwrite().save(path)
+    store_report(spark, path, exactitud=acc)
     return scored.select("id_miembro", F.col("tipo_membresia").alias("clase_real"),
                          net.class_name("prediction").alias("clase_predicha"))
 

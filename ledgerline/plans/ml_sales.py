@@ -29,6 +29,7 @@ from ledgerline.models.features import (
 )
 from ledgerline.operators.sampling import hash_split, uniform_hash
 from ledgerline.session import materialize, work_folder
+from ledgerline.sources.files import store_report
 
 log = logging.getLogger("ledgerline.ml")
 
@@ -95,8 +96,8 @@ def elastic_net_tuning(spark: SparkSession, root: str, store: str | None = None)
     best = max(range(len(points)), key=lambda i: (points[i][2], -i))
     path = store or work_folder(spark, "modelo_red_elastica")
     cv_model.bestModel.write().overwrite().save(path)
-    log.info("elastic net: best regParam=%s elasticNetParam=%s, coefficients %s; model stored at %s",
-             points[best][0], points[best][1], cv_model.bestModel.coefficients, path)
+    store_report(spark, path, penalizacion=points[best][0], proporcion_l1=points[best][1],
+                 coeficientes=cv_model.bestModel.coefficients)
     return spark.createDataFrame([(float(r), float(a), m, i == best) for i, (r, a, m) in enumerate(points)],
                                  "penalizacion double, proporcion_l1 double, r2_medio double, mejor boolean")
 
@@ -145,15 +146,21 @@ def _positive_probability(col: str = "probability") -> Column:
     return F.coalesce(F.get(vector_to_array(col), F.lit(1)), F.lit(0.0))
 
 
-def high_revenue_tree(spark: SparkSession, root: str, depth: int = 5, seed: int = 42) -> DataFrame:
-    """Gini decision tree (depth <= 5) for revenue above 50,000, scored on the 20% test rows."""
+def high_revenue_tree(spark: SparkSession, root: str, depth: int = 5, seed: int = 42,
+                      store: str | None = None) -> DataFrame:
+    """Gini decision tree (depth <= 5) for revenue above 50,000, scored on the 20% test rows.
+
+    The tree is stored, with a report of its size and test accuracy.
+    """
     data = _labelled_split(spark, root, 0.2, seed)
     train, test = data.where(F.col("conjunto") == "train"), data.where(F.col("conjunto") == "test")
     tree = DecisionTreeClassifier(labelCol="etiqueta", featuresCol="features", maxDepth=depth,
                                   impurity="gini", seed=seed).fit(train)
     scored = tree.transform(test).select("venta_id", "etiqueta", F.col("prediction").cast("int").alias("prediccion"))
     accuracy = scored.agg(F.avg((F.col("etiqueta") == F.col("prediccion")).cast("double"))).first()[0]
-    log.info("tree: depth %d, %d nodes, test accuracy %s", tree.depth, tree.numNodes, accuracy)
+    path = store or work_folder(spark, "modelo_arbol")
+    tree.write().overwrite().save(path)
+    store_report(spark, path, profundidad=tree.depth, nodos=tree.numNodes, exactitud=accuracy)
     return scored
 
 
@@ -178,7 +185,7 @@ def high_revenue_forest(spark: SparkSession, root: str, store: str | None = None
     forest.write().overwrite().save(path)
     auc = BinaryClassificationEvaluator(labelCol="etiqueta", rawPredictionCol="probabilidad",
                                         metricName="areaUnderROC").evaluate(scored)
-    log.info("forest: test ROC area %.4f; model stored at %s", auc, path)
+    store_report(spark, path, area_roc=auc)
     return scored
 
 

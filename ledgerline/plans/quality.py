@@ -3,7 +3,6 @@ de-duplicated appends and table reloads."""
 
 from __future__ import annotations
 
-import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +14,9 @@ from ledgerline.operators.aggregates import duplicated_keys
 from ledgerline.operators.quality import iso_date, max_length, one_of, required, validate, whole_number
 from ledgerline.plans.gym import MEAL_SLOTS, WEEK_DAYS
 from ledgerline.session import work_folder
+from ledgerline.sources.files import store_report
 from ledgerline.sources.loading import load_tables, unique_append
 
-log = logging.getLogger("ledgerline.quality")
-
 # Allowed values of the member enumerations, exactly as the schema states them.
 MEMBER_SEXES = ("M", "F", "Otro")
 MEMBER_STATES = ("Activo", "Inactivo")
@@ -95,7 +93,7 @@ def payments_unique_load(spark: SparkSession, root: str, store: str | None = Non
     path = store or work_folder(spark, "pagos_unicos")
     order = [F.col("fecha_pago").isNull(), F.col("fecha_pago"), F.col("pago_id")]
     admitted, rejected = unique_append(spark, pagos, path, ["id_miembro", "concepto"], order)
-    log.info("payments loaded into %s: %d admitted, %d rejected", path, admitted, rejected)
+    store_report(spark, path, admitidos=admitted, rechazados=rejected)
     return spark.read.parquet(path)
 
 

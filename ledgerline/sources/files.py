@@ -8,12 +8,15 @@ retries.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+log = logging.getLogger("ledgerline.files")
+
 # CSV options that keep every value as written: blanks around text are
 # significant, an empty unquoted field is null, and an empty string is quoted.
 _CSV_KEEP = {
@@ -34,6 +37,18 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
+def store_report(spark: SparkSession, path: str, **figures: object) -> None:
+    """Log what a job reports about its output at ``path`` and append it to ``<path>_informe``.
+
+    The report holds one JSON line for each figure, with the time of the run.
+    """
+    log.info("%s: %s", path, figures)
+    rows = spark.createDataFrame([(name, str(value)) for name, value in figures.items()],
+                                 "medida string, valor string")
+    rows.withColumn("momento", F.current_timestamp()).coalesce(1).write.mode("append").json(
+        f"{path.rstrip('/')}_informe")
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
              multi_line: bool = False) -> DataFrame:
     """Header CSV files; with a schema, types are declared, never inferred.

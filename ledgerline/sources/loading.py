@@ -20,12 +20,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table stored at ``path``, or None when nothing is stored there."""
+    """The Parquet table stored at ``path``, or None when there is no folder or an empty one.
+
+    A damaged table is an error, so that a load never takes it for an empty one.
+    """
     if not path_exists(spark, path):
         return None
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
         return None
 
 
