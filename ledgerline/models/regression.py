@@ -22,13 +22,13 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.models.features import for_iteration
+from ledgerline.operators.sampling import uniform_hash
 
 
-def assembled(df: DataFrame, features: Sequence[str], spread: bool = False) -> DataFrame:
-    """Feature vector column; ``spread`` prepares the input for many passes."""
+def assembled(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Feature vector column."""
     return VectorAssembler(inputCols=list(features), outputCol="features",
-                           handleInvalid="skip").transform(for_iteration(df) if spread else df)
+                           handleInvalid="skip").transform(df)
 
 
 def least_squares(df: DataFrame, features: Sequence[str], label: str) -> LinearRegressionModel:
@@ -48,7 +48,7 @@ def ridge_fit(df: DataFrame, features: Sequence[str], label: str, penalty: float
     lr = LinearRegression(featuresCol="features", labelCol=label, regParam=penalty * sd,
                           elasticNetParam=0.0, standardization=False, maxIter=max_iter,
                           solver="normal")
-    return lr.fit(assembled(df, features, spread=True))
+    return lr.fit(assembled(df, features))
 
 
 def lasso_fit(df: DataFrame, features: Sequence[str], label: str, penalty: float,
@@ -56,7 +56,7 @@ def lasso_fit(df: DataFrame, features: Sequence[str], label: str, penalty: float
     """L1-penalised least squares with strength ``penalty`` on unscaled coefficients."""
     lr = LinearRegression(featuresCol="features", labelCol=label, regParam=penalty,
                           elasticNetParam=1.0, standardization=False, maxIter=max_iter, tol=1e-10)
-    return lr.fit(assembled(df, features, spread=True))
+    return lr.fit(assembled(df, features))
 
 
 def polynomial_pipeline(features: Sequence[str], label: str, degree: int = 2) -> Pipeline:
@@ -83,14 +83,16 @@ def tune_elastic_net(df: DataFrame, features: Sequence[str], label: str, folds:
                      seed: int = 42, parallelism: int = 4):
     """Cross-validated R² over a penalty x L1-share grid; refits the best on all rows.
 
+    Folds follow from a hash of the values, so they do not depend on the files' layout.
     Returns (cv_model, [(regParam, elasticNetParam, mean r2), ...]) in grid order.
     """
     lr = LinearRegression(featuresCol="features", labelCol=label, maxIter=100)
     grid = ParamGridBuilder().addGrid(lr.regParam, list(reg)).addGrid(lr.elasticNetParam, list(l1)).build()
     cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, numFolds=folds, seed=seed,
                         evaluator=RegressionEvaluator(labelCol=label, metricName="r2"),
-                        parallelism=parallelism)
-    data = assembled(df, features, spread=True).persist()
+                        parallelism=parallelism, foldCol="_fold")
+    fold = F.floor(uniform_hash(*features, label, seed=seed) * folds).cast("int")
+    data = assembled(df, features).withColumn("_fold", fold).persist()
     try:
         model = cv.fit(data)
     finally:

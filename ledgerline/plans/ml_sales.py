@@ -104,7 +104,7 @@ def elastic_net_tuning(spark: SparkSession, root: str, store: str | None = None)
 
 def regressor_comparison(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Test R² of six revenue models on one reproducible 80/20 split; names the best."""
-    p = materialize(for_iteration(hash_split(sales_points(spark, root), "venta_id", 0.2, seed)))
+    p = materialize(hash_split(sales_points(spark, root), "venta_id", 0.2, seed))
     train, test = p.where(F.col("conjunto") == "train"), p.where(F.col("conjunto") == "test")
     names = ["lineal_simple", "lineal_multiple", "ridge", "lasso", "polinomial", "validacion_cruzada"]
     schema = "modelo string, r2 double, mejor boolean"
