@@ -1,22 +1,30 @@
-"""Lines that recur across documents, found by a log-template tree.
+"""Lines that recur across documents, found by log templates.
 
 A line is sorted into a leaf by its number of tokens and its leading tokens,
-with digits generalised. In each leaf the line of most documents is the template.
-A line belongs to it if at least ``similarity`` of its tokens are the same in
-the same place; the others are variable fields. Lines of templates that occur in
-several documents are dropped. Everything runs in Spark's own functions.
+with digits generalised. Lines of a leaf belong to one template if at least
+``similarity`` of their tokens are the same in the same place; the others are
+variable fields. A leaf can hold any number of templates.
+
+Texts that are copies of each other, also edited ones, count as one document:
+what only they share is no boilerplate. Lines of templates that occur in several
+documents are dropped, except from edited copies, which document-level
+deduplication has to judge by their whole text. Everything runs in Spark's own functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.text import same_columns
+from ledgerline.llm.groups import connected_components
+from ledgerline.llm.text import lower_ascii, same_columns
 from ledgerline.session import stored
 from ledgerline.tables import load
 
 LEADING = 3
+OF_LINE, SKETCH, KEYS = 8, 256, 32
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -30,53 +38,112 @@ def _lines(documents: DataFrame) -> DataFrame:
     tokens = F.split(line, " ")
     lead = F.regexp_replace(F.substring_index(line, " ", LEADING), "0+", "0")
     return documents.select("_row", F.posexplode(F.split("text", "\n", -1)).alias("number", "line")).select(
-        "_row", "number", F.length("line").alias("chars"), F.xxhash64(line).alias("exact"),
+        "_row", "number", F.xxhash64(line).alias("exact"),
         F.xxhash64(F.size(tokens), lead).alias("leaf"),
         F.transform(tokens, lambda t: F.xxhash64(t).bitwiseAND(F.lit(127)).cast("tinyint")).alias("codes")
     ).where(F.size("codes") >= LEADING)
 
 
-def _documents_of(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.select(*keys, "_row").distinct().groupBy(*keys).agg(F.count("*").alias("n"))
+def _documents_of(rows: DataFrame, key: str, document: str) -> DataFrame:
+    return rows.select(key, document).distinct().groupBy(key).agg(F.count("*").alias("n"))
+
+
+def _models(rows: DataFrame) -> DataFrame:
+    """``rows`` (id and key) of the keys that several ids share, each with one of these ids as ``model``."""
+    models = rows.groupBy("key").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", "key")).alias("model")).where("n > 1")
+    return rows.join(models.drop("n"), "key")
+
+
+def copy_sets(texts: DataFrame, similarity: float = 0.5) -> DataFrame:
+    """The set (``copy_set``) of each ``_row`` whose text is an edited copy of another.
+
+    Each line gives the lowest ``OF_LINE`` hashes of its five-word shingles, so an
+    edited line still counts for the most part, and one long passage in common does
+    not make two texts copies. Under each of its lowest ``KEYS`` hashes a text is compared
+    with one that shares the hash, drawn anew for each hash; copies share most of them.
+    """
+    lines = F.transform(F.split(lower_ascii(F.col("text")), "\n"), lambda line: F.split(F.trim(line), r"[\x20\x09-\x0D]+"))
+    hashes = F.transform(F.filter("lines", lambda words: words[0] != ""), lambda words: F.slice(F.sort_array(F.slice(
+        F.transform(words, lambda w, i: F.hash(w, *(F.get(words, i + k) for k in range(1, 5)))),
+        1, F.greatest(F.size(words) - 4, F.lit(1)))), 1, OF_LINE))
+    sketches = stored(texts.select("_row", lines.alias("lines")).select(F.col("_row").alias("id"), F.slice(
+        F.sort_array(F.array_distinct(F.flatten(hashes))), 1, SKETCH).alias("sketch")), "line-sketches")
+    lowest = F.slice(F.sort_array(F.array_union("sketch", "other")), 1, SKETCH)
+    shared = F.size(F.array_intersect(F.array_intersect("sketch", "other"), lowest))
+    others = sketches.select(F.col("id").alias("model"), F.col("sketch").alias("other"))
+    met = _models(sketches.select("id", F.explode(F.slice("sketch", 1, KEYS)).alias("key")))
+    pairs = met.where("id != model").select("id", "model").distinct()
+    links = pairs.join(sketches, "id").join(others, "model").where(shared >= similarity * F.size(lowest))
+    return connected_components(links, "id", "model").select(
+        F.col("id").alias("_row"), F.col("component").alias("copy_set"))
+
+
+def _templates(lines: DataFrame, similarity: float) -> DataFrame:
+    """The template of each line (``exact``) that is like another one of its leaf.
+
+    Two lines of one template differ in so few tokens that, cut into one piece more
+    than that, they have a piece in common. Lines meet where they share a piece.
+    """
+    kinds = stored(lines.groupBy("exact").agg(F.min("leaf").alias("leaf"), F.min("codes").alias("codes")), "line-kinds")
+    size = F.size("codes")
+    pieces = F.floor((1 - similarity) * size + 1e-9).cast("int") + 1
+
+    def begin(i: Column) -> Column:
+        return F.floor(i * (size - LEADING) / pieces).cast("int") + LEADING + 1
+
+    keys = F.transform(F.sequence(F.lit(0), pieces - 1), lambda i: F.xxhash64(
+        "leaf", i, F.slice("codes", begin(i), begin(i + 1) - begin(i))))
+    same = F.size(F.filter(F.zip_with("codes", "other", lambda a, b: a == b), lambda x: x))
+    others = kinds.select(F.col("exact").alias("model"), F.col("codes").alias("other"))
+    waiting, links = kinds.select(F.col("exact").alias("id"), F.explode(keys).alias("key")), []
+    while not waiting.isEmpty():
+        met = stored(_models(waiting).where("id != model"), "met-lines")
+        links.append(stored(met.select("id", "model").distinct().join(kinds.withColumnRenamed("exact", "id"), "id").join(
+            others, "model").where(same >= similarity * size - 1e-9).select("id", "model"), "like-lines"))
+        waiting = met.join(links[-1], ["id", "model"], "left_anti").select("id", "key")
+    if not links:
+        return kinds.select("exact", F.col("exact").alias("template")).limit(0)
+    return connected_components(reduce(DataFrame.unionAll, links), "id", "model").select(
+        F.col("id").alias("exact"), F.col("component").alias("template"))
 
 
 def recurring_lines(documents: DataFrame, min_documents: int, similarity: float) -> DataFrame:
-    """_row, number and chars of the lines whose template occurs in ``min_documents`` or more."""
+    """_row and number of the lines whose template occurs in ``min_documents`` or more.
+
+    Edited copies count once a set, and none of their lines is given.
+    """
     lines = stored(_lines(documents), "lines")
-    by_line = _documents_of(lines, "leaf", "exact")
-    leaves = by_line.groupBy("leaf").agg(
-        F.sum("n").alias("n"), F.max(F.struct("n", "exact")).exact.alias("model")).where(
-        F.col("n") >= min_documents).select("leaf", "model")
-    met = stored(lines.join(leaves, "leaf"), "recurring-leaves")
-    models = met.where("exact = model").groupBy("leaf").agg(F.min("codes").alias("model_codes"))
-    same = F.size(F.filter(F.zip_with("codes", "model_codes", lambda a, b: a == b), lambda x: x))
-    placed = met.join(models, "leaf").select(
-        "_row", "number", "chars", "leaf",
-        F.when(same >= similarity * F.size("codes"), F.col("model")).otherwise(F.col("exact")).alias("template"))
-    recurring = _documents_of(placed, "leaf", "template").where(F.col("n") >= min_documents)
-    return placed.join(recurring, ["leaf", "template"]).select("_row", "number", "chars")
-
-
-def drop_recurring_lines(documents: DataFrame, min_documents: int = 3, similarity: float = 0.8,
-                         own_share: float = 0.2) -> DataFrame:
+    crowded = _documents_of(lines, "leaf", "_row").where(F.col("n") >= min_documents)
+    met = stored(lines.join(crowded.select("leaf"), "leaf"), "crowded-leaves")
+    sets = copy_sets(documents.join(met.select("_row").distinct(), "_row", "left_semi").dropDuplicates(["_row"]))
+    met = met.join(sets, "_row", "left").select(
+        *lines.columns, F.col("copy_set").isNotNull().alias("edited"), F.coalesce("copy_set", "_row").alias("copy_set"))
+    crowded = _documents_of(met, "leaf", "copy_set").where(F.col("n") >= min_documents)
+    met = stored(met.join(crowded.select("leaf"), "leaf"), "recurring-leaves")
+    placed = met.join(_templates(met, similarity), "exact", "left").select(
+        "_row", "number", "edited", "copy_set", F.coalesce("template", "exact").alias("template"))
+    recurring = _documents_of(placed, "template", "copy_set").where(F.col("n") >= min_documents)
+    return placed.where("not edited").join(recurring, "template").select("_row", "number")
+
+
+def drop_recurring_lines(documents: DataFrame, min_documents: int = 3, similarity: float = 0.8) -> DataFrame:
     """``documents`` without the lines that recur across documents; all rows and columns stay.
 
-    A document of which less than ``own_share`` is its own is a copy rather than a
-    text with boilerplate. It stays as it is, for document-level deduplication to
-    judge. Lines of fewer than three tokens are never dropped. Repeated rows count
-    as one document. A null text stays null, an empty one empty. If there is a
+    Copies of a text count as one document. Where they are edited, each stays whole for
+    document-level deduplication to judge. Lines of fewer than three tokens are
+    never dropped. A null text stays null, an empty one empty. If there is a
     column n_chars, it follows the new text. ``dropped_lines`` is added.
     """
-    keyed = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
+    keyed = documents.withColumn("_row", F.xxhash64("text"))
     found = recurring_lines(keyed.select("_row", "text"), min_documents, similarity).distinct()
     by_document = found.groupBy("_row").agg(
-        F.sort_array(F.collect_list("number")).alias("_numbers"), F.sum("chars").alias("_chars"))
+        F.sort_array(F.collect_list("number")).alias("_numbers"))
     # What lies between two dropped lines is copied as a whole, so the cost is linear in the lines.
     split = F.split("text", "\n", -1)
     after = F.concat(F.array(F.lit(-1)), "_numbers")
     kept = F.array_join(F.flatten(F.transform(after, lambda last, i: F.slice(
         split, last + 2, F.coalesce(F.get("_numbers", i), F.size(split)) - last - 1))), "\n")
-    dropping = F.coalesce(F.col("_chars") <= (1 - own_share) * F.length("text"), F.lit(False))
+    dropping = F.col("_numbers").isNotNull()
     result = keyed.join(by_document, "_row", "left").withColumns({
         "text": F.when(dropping, kept).otherwise(F.col("text")),
         "dropped_lines": F.when(dropping, F.size("_numbers")).otherwise(F.lit(0))})

@@ -23,6 +23,10 @@ def words(rnd, n):
     return [f"w{rnd.randrange(4000)}" for _ in range(n)]
 
 
+def letters(rnd, n):
+    return ["".join(rnd.choices("abcdefghij", k=5)) for _ in range(n)]
+
+
 def shingles(text):
     found = (text or "").lower().split()
     return {tuple(found[i:i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
@@ -111,6 +115,43 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert lines.drop_recurring_lines(rows.limit(0)).count() == 0
 
 
+def test_edited_copies_reach_deduplication_whole(spark):
+    rnd = random.Random(12)
+    notice = " ".join(letters(rnd, 12))
+    texts = []
+    for _ in range(3):  # copies with one more word in some long lines of each
+        text = [letters(rnd, 60) for _ in range(8)]
+        for i in range(4):
+            copy = [list(line) for line in text]
+            for line in (i, i + 4):
+                copy[line].insert(30, "added")
+            texts.append("\n".join(map(" ".join, copy)))
+    own = [" ".join(letters(rnd, 30)) for _ in range(4)]
+    rows = documents(spark, texts + [f"{o}\n{notice}" for o in own], extra=False).withColumn("doc_id", F.xxhash64("text"))
+    cut = lines.drop_recurring_lines(rows)
+    assert {r.text for r in cut.collect()} == {*texts, *own}
+    assert near_copies.near_copies(cut).select("component_id").distinct().count() == 3 + len(own)
+
+
+def test_short_texts_lose_a_long_shared_passage(spark):
+    rnd = random.Random(13)
+    passage, own = " ".join(letters(rnd, 60)), [" ".join(letters(rnd, 10)) for _ in range(4)]
+    got = lines.drop_recurring_lines(documents(spark, [f"{o}\n{passage}" for o in own]))
+    assert {(r.text, r.dropped_lines) for r in got.collect()} == {(o, 1) for o in own}
+
+
+def test_a_leaf_holds_several_templates(spark):
+    rnd = random.Random(14)
+    forms = [["See", "also", "the", *letters(rnd, 17)] for _ in range(4)]
+    own, texts = [" ".join(letters(rnd, 40)) for _ in range(16)], []
+    for i, text in enumerate(own):  # every line has two words of its own
+        line = list(forms[i % 4])
+        line[5 + i // 4], line[12] = f"a{i}", f"b{i}"
+        texts.append(f"{text}\n{' '.join(line)}")
+    texts.append(alone := own[0][::-1] + "\nSee also the " + " ".join(letters(rnd, 17)))
+    assert {r.text for r in lines.drop_recurring_lines(documents(spark, texts)).collect()} == {*own, alone}
+
+
 def test_mix_meets_its_targets_on_every_run(spark):
     rnd = random.Random(6)
     texts = ["word " * rnd.randrange(60) for _ in range(900)] + [None, ""]
