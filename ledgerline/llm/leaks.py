@@ -44,7 +44,7 @@ class Passages:
     def add(self, item: int, text: bytes) -> None:
         words = text.lower().split()
         for begin in range(0, len(words), PASSAGE):
-            begin = max(0, min(begin, len(words) - SHORTEST))
+            begin = max(0, min(begin, len(words) - PASSAGE))
             if len(part := words[begin:begin + PASSAGE]) >= SHORTEST:
                 self.items.append(item)
                 self.words.append(part)
@@ -114,7 +114,7 @@ def find_leaks(words: list[bytes], passages: Passages, least: float) -> list[dic
             low, high = max(0, low - slack), min(len(words), high + len(passage) + slack)
             score, begin, end = align(passage, words[low:high])
             leak = (score, low + begin, low + end)
-            if score >= least and leak > found.get(item := passages.items[number], (0,)):
+            if score >= least and score * len(passage) >= SHORTEST and leak > found.get(item := passages.items[number], (0,)):
                 found[item] = leak
     return [dict(item_id=i, score=s, first_word=a, end_word=b) for i, (s, a, b) in sorted(found.items())]
 
@@ -165,7 +165,7 @@ def with_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0.6) -
     """Add ``leaks``: the test items found in each document, with score and place in words.
 
     An item counts if some passage of it aligns to ``least`` or more of a perfect
-    copy; its best place is given. Null and empty texts have no leaks. Items without
+    copy, and to no less than five words in a row are worth; its best place is given. Null and empty texts have no leaks. Items without
     an id, or with fewer than five words, are never found. A column named leaks is
     replaced, and all rows and other columns stay.
     """

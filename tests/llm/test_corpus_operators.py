@@ -102,6 +102,18 @@ def test_leaks_are_found_where_edited(spark):
     assert leaks.with_leaks(documents(spark, texts), benchmark.limit(0)).where("size(leaks) > 0").count() == 0
 
 
+def test_a_few_words_are_no_leak():
+    rnd = random.Random(11)
+    item, short = ([w.encode() for w in letters(rnd, n)] for n in (205, 5))
+    passages = leaks.Passages()
+    passages.add(1, b" ".join(item))
+    passages.add(2, b" ".join(short))
+    passages.choose_seeds({}, 10 ** 6)
+    other = [w.encode() for w in letters(rnd, 50)]
+    assert leaks.find_leaks(other + item[-3:] + other + short[:3] + other, passages, 0.6) == []
+    assert [x["item_id"] for x in leaks.find_leaks(other + item[60:] + other + short, passages, 0.6)] == [1, 2]
+
+
 def test_recurring_lines_go_and_copies_stay(spark):
     rnd = random.Random(4)
     own = [" ".join(words(rnd, 40)) for _ in range(12)]
