@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from math import exp
 
 import pandas as pd
@@ -35,9 +36,8 @@ class ToxicWords:
     def of_word(self, word: str) -> float:
         """Score of the most telling part of a word, or the cost of an ordinary word."""
         marked = f"^{word}$"
-        found = [self.parts[p] for p in {marked, *(
-            marked[i:i + n] for n in (4, 5) for i in range(len(marked) - n + 1))} if p in self.parts]
-        return max(found, default=-self.word_cost)
+        runs = (marked[i:i + n] for n in (4, 5) for i in range(len(marked) - n + 1))
+        return max((self.parts[p] for p in chain([marked], runs) if p in self.parts), default=-self.word_cost)
 
 
 def _word_parts(word: Column) -> Column:
@@ -148,7 +148,7 @@ class _WordScores(dict):
         self.model, self.max_words = model, max_words
 
     def __missing__(self, word: str) -> float:
-        score = self.model.of_word(word[:1000])
+        score = self.model.of_word(word)
         if len(self) >= self.max_words:
             self.clear()
         if len(word) <= 60:

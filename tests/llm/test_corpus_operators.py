@@ -225,6 +225,11 @@ def test_toxic_passages_are_scored(spark):
     assert toxicity.score_toxicity(rows, nothing).agg(F.max("toxicity")).first()[0] == 0
 
 
+def test_long_runs_of_letters_are_scored_whole():
+    model = toxicity.ToxicWords({"vile": 3.0}, word_cost=0.5)  # a made-up insult
+    assert toxicity._WordScores(model)["a" * 2000 + "vile"] == 3
+
+
 def test_segments_equal_their_definition():
     rnd = random.Random(3)
     for _ in range(200):
