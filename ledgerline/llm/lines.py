@@ -1,156 +1,133 @@
 """Lines that recur across documents, found by log templates.
 
-A line is sorted into a leaf by its number of tokens and its leading tokens,
-with digits generalised. Lines of a leaf belong to one template if at least
-``similarity`` of their tokens are the same in the same place; the others are
-variable fields. A leaf can hold any number of templates.
+A line is sorted into a leaf of a tree by its number of tokens and its leading
+tokens, with numbers generalised. Within a leaf, ``SPAN`` adjacent tokens that enough
+documents hold in the same place are a fixed part of a template; tokens outside of
+fixed parts are variable fields. A line recurs if fixed parts make up enough of it.
+This takes the same few aggregates for any number of lines and templates.
 
 Texts that are copies of each other, also edited ones, count as one document:
-what only they share is no boilerplate. Lines of templates that occur in several
-documents are dropped, except from edited copies, which document-level
-deduplication has to judge by their whole text. Everything runs in Spark's own functions.
+what only they share is no boilerplate. Everything runs in Spark's own functions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.groups import connected_components
-from ledgerline.llm.text import lower_ascii, same_columns
+from ledgerline.llm.text import lower_ascii
 from ledgerline.session import stored
 from ledgerline.tables import load
 
-LEADING = 3
+LEADING = SPAN = 3
 OF_LINE, SKETCH, KEYS = 8, 256, 32
 
 
 def _lines(documents: DataFrame) -> DataFrame:
     """Lines with enough tokens to be told apart, without their text.
 
-    ``codes`` has seven bits of each token's hash, which is enough to see how many
-    tokens of two lines agree.
+    ``codes`` has 16 bits of each token's hash, which is enough to compare lines of a leaf.
     """
-    line = F.trim(F.when(F.rlike("line", F.lit("[0-9]")), F.translate("line", "0123456789", "0" * 10)).otherwise(
-        F.col("line")))
+    line = F.trim(F.when(F.rlike("line", F.lit("[0-9]")), F.regexp_replace("line", r"\b[0-9]+\b", "0")).otherwise(F.col("line")))
     tokens = F.split(line, " ")
-    lead = F.regexp_replace(F.substring_index(line, " ", LEADING), "0+", "0")
-    return documents.select("_row", F.posexplode(F.split("text", "\n", -1)).alias("number", "line")).select(
-        "_row", "number", F.xxhash64(line).alias("exact"),
-        F.xxhash64(F.size(tokens), lead).alias("leaf"),
-        F.transform(tokens, lambda t: F.xxhash64(t).bitwiseAND(F.lit(127)).cast("tinyint")).alias("codes")
-    ).where(F.size("codes") >= LEADING)
-
-
-def _documents_of(rows: DataFrame, key: str, document: str) -> DataFrame:
-    return rows.select(key, document).distinct().groupBy(key).agg(F.count("*").alias("n"))
+    return documents.select("row", F.posexplode(F.split("text", "\n", -1)).alias("number", "line")).select(
+        "row", "number", F.xxhash64(line).alias("exact"),
+        F.xxhash64(F.size(tokens), F.substring_index(line, " ", LEADING)).alias("leaf"),
+        F.transform(tokens, lambda t: F.shiftright(F.hash(t), 16).cast("smallint")).alias("codes")).where(F.size("codes") >= LEADING)
 
 
-def _models(rows: DataFrame) -> DataFrame:
-    """``rows`` (id and key) of the keys that several ids share, each with one of these ids as ``model``."""
-    models = rows.groupBy("key").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", "key")).alias("model")).where("n > 1")
-    return rows.join(models.drop("n"), "key")
+def _holders(rows: DataFrame, key: str, document: str) -> DataFrame:
+    """How many different ``document`` values each key has."""
+    return rows.select(key, document).distinct().groupBy(key).agg(F.count("*").alias("holders"))
 
 
 def copy_sets(texts: DataFrame, similarity: float = 0.5) -> DataFrame:
-    """The set (``copy_set``) of each ``_row`` whose text is an edited copy of another.
+    """The set (``copy_set``) of each ``row`` whose text is an edited copy of another.
 
     Each line gives the lowest ``OF_LINE`` hashes of its five-word shingles, so an
     edited line still counts for the most part, and one long passage in common does
-    not make two texts copies. Under each of its lowest ``KEYS`` hashes a text is compared
-    with one that shares the hash, drawn anew for each hash; copies share most of them.
+    not make two texts copies. Of the texts that share one of a text's lowest ``KEYS`` hashes,
+    it is compared with the first; a group's first text shares hashes with nearly all others.
     """
     lines = F.transform(F.split(lower_ascii(F.col("text")), "\n"), lambda line: F.split(F.trim(line), r"[\x20\x09-\x0D]+"))
     hashes = F.transform(F.filter("lines", lambda words: words[0] != ""), lambda words: F.slice(F.sort_array(F.slice(
         F.transform(words, lambda w, i: F.hash(w, *(F.get(words, i + k) for k in range(1, 5)))),
         1, F.greatest(F.size(words) - 4, F.lit(1)))), 1, OF_LINE))
-    sketches = stored(texts.select("_row", lines.alias("lines")).select(F.col("_row").alias("id"), F.slice(
+    sketches = stored(texts.select("row", lines.alias("lines")).select("row", F.slice(
         F.sort_array(F.array_distinct(F.flatten(hashes))), 1, SKETCH).alias("sketch")), "line-sketches")
+    keyed = sketches.select("row", F.explode(F.slice("sketch", 1, KEYS)).alias("key"))
+    first = keyed.groupBy("key").agg(F.min("row").alias("model"), F.max("row").alias("last")).where("model < last")
+    pairs = keyed.join(first, "key").where("row != model").select("row", "model").distinct()
+    others = sketches.select(F.col("row").alias("model"), F.col("sketch").alias("other"))
     lowest = F.slice(F.sort_array(F.array_union("sketch", "other")), 1, SKETCH)
     shared = F.size(F.array_intersect(F.array_intersect("sketch", "other"), lowest))
-    others = sketches.select(F.col("id").alias("model"), F.col("sketch").alias("other"))
-    met = _models(sketches.select("id", F.explode(F.slice("sketch", 1, KEYS)).alias("key")))
-    pairs = met.where("id != model").select("id", "model").distinct()
-    links = pairs.join(sketches, "id").join(others, "model").where(shared >= similarity * F.size(lowest))
-    return connected_components(links, "id", "model").select(
-        F.col("id").alias("_row"), F.col("component").alias("copy_set"))
+    return pairs.join(sketches, "row").join(others, "model").where(shared >= similarity * F.size(lowest)).groupBy(
+        "row").agg(F.min("model").alias("copy_set"))
 
 
-def _templates(lines: DataFrame, similarity: float) -> DataFrame:
-    """The template of each line (``exact``) that is like another one of its leaf.
+def _fixed_share(starts: Column, size: Column) -> Column:
+    """Share of ``size`` tokens that lie within ``SPAN`` tokens from one of the sorted ``starts``."""
+    reach = F.transform(starts, lambda at, i: F.least(F.lit(SPAN), F.coalesce(F.get(starts, i + 1) - at, F.lit(SPAN))))
+    return F.aggregate(reach, F.lit(0), lambda total, n: total + n) / size
 
-    Two lines of one template differ in so few tokens that, cut into one piece more
-    than that, they have a piece in common. Lines meet where they share a piece.
-    """
-    kinds = stored(lines.groupBy("exact").agg(F.min("leaf").alias("leaf"), F.min("codes").alias("codes")), "line-kinds")
-    size = F.size("codes")
-    pieces = F.floor((1 - similarity) * size + 1e-9).cast("int") + 1
-
-    def begin(i: Column) -> Column:
-        return F.floor(i * (size - LEADING) / pieces).cast("int") + LEADING + 1
-
-    keys = F.transform(F.sequence(F.lit(0), pieces - 1), lambda i: F.xxhash64(
-        "leaf", i, F.slice("codes", begin(i), begin(i + 1) - begin(i))))
-    same = F.size(F.filter(F.zip_with("codes", "other", lambda a, b: a == b), lambda x: x))
-    others = kinds.select(F.col("exact").alias("model"), F.col("codes").alias("other"))
-    waiting, links = kinds.select(F.col("exact").alias("id"), F.explode(keys).alias("key")), []
-    while not waiting.isEmpty():
-        met = stored(_models(waiting).where("id != model"), "met-lines")
-        links.append(stored(met.select("id", "model").distinct().join(kinds.withColumnRenamed("exact", "id"), "id").join(
-            others, "model").where(same >= similarity * size - 1e-9).select("id", "model"), "like-lines"))
-        waiting = met.join(links[-1], ["id", "model"], "left_anti").select("id", "key")
-    if not links:
-        return kinds.select("exact", F.col("exact").alias("template")).limit(0)
-    return connected_components(reduce(DataFrame.unionAll, links), "id", "model").select(
-        F.col("id").alias("exact"), F.col("component").alias("template"))
 
+def _recurring(lines: DataFrame, min_documents: int, similarity: float) -> DataFrame:
+    """The lines (``exact``) that follow a template of ``min_documents`` or more copy sets."""
+    held = stored(lines.groupBy("exact", "copy_set").agg(F.min("leaf").alias("leaf"), F.min("codes").alias("codes")), "held-lines")
+    holders = _holders(held, "exact", "copy_set")
+    common = holders.where(F.col("holders") >= min_documents).select("exact")
 
-def recurring_lines(documents: DataFrame, min_documents: int, similarity: float) -> DataFrame:
-    """_row and number of the lines whose template occurs in ``min_documents`` or more.
+    def parts(rows: DataFrame, *keep: str) -> DataFrame:
+        spans = F.transform(F.sequence(F.lit(0), F.size("codes") - SPAN), lambda i: F.struct(
+            i.alias("at"), F.xxhash64("leaf", i, F.slice("codes", i + 1, SPAN)).alias("part")))
+        return rows.select(*keep, F.explode(spans).alias("span")).select(*keep, "span.*")
 
-    Edited copies count once a set, and none of their lines is given.
-    """
+    # A line that recurs as it stands makes all of its parts fixed; any other has few holders.
+    rare = held.join(holders.where(F.col("holders") < min_documents), "exact")
+    of_common = held.join(common, "exact").groupBy("exact").agg(F.min("leaf").alias("leaf"), F.min("codes").alias("codes"))
+    fixed = _holders(parts(rare, "copy_set"), "part", "copy_set").where(F.col("holders") >= min_documents).select(
+        "part").unionAll(parts(of_common).select("part")).distinct()
+    kinds = rare.groupBy("exact").agg(F.min("leaf").alias("leaf"), F.min("codes").alias("codes"))
+    like = parts(kinds.withColumn("size", F.size("codes")), "exact", "size").join(fixed, "part").groupBy("exact", "size").agg(
+        F.sort_array(F.collect_list("at")).alias("starts"))
+    return common.unionAll(like.where(_fixed_share(F.col("starts"), F.col("size")) >= similarity - 1e-9).select("exact"))
+
+
+def recurring_lines(documents: DataFrame, min_documents: int, similarity: float) -> DataFrame:
+    """row and number of the lines whose template occurs in ``min_documents`` or more; copies count once."""
     lines = stored(_lines(documents), "lines")
-    crowded = _documents_of(lines, "leaf", "_row").where(F.col("n") >= min_documents)
+    crowded = _holders(lines, "leaf", "row").where(F.col("holders") >= min_documents)
     met = stored(lines.join(crowded.select("leaf"), "leaf"), "crowded-leaves")
-    sets = copy_sets(documents.join(met.select("_row").distinct(), "_row", "left_semi").dropDuplicates(["_row"]))
-    met = met.join(sets, "_row", "left").select(
-        *lines.columns, F.col("copy_set").isNotNull().alias("edited"), F.coalesce("copy_set", "_row").alias("copy_set"))
-    crowded = _documents_of(met, "leaf", "copy_set").where(F.col("n") >= min_documents)
-    met = stored(met.join(crowded.select("leaf"), "leaf"), "recurring-leaves")
-    placed = met.join(_templates(met, similarity), "exact", "left").select(
-        "_row", "number", "edited", "copy_set", F.coalesce("template", "exact").alias("template"))
-    recurring = _documents_of(placed, "template", "copy_set").where(F.col("n") >= min_documents)
-    return placed.where("not edited").join(recurring, "template").select("_row", "number")
+    sets = copy_sets(documents.join(met.select("row").distinct(), "row", "left_semi").dropDuplicates(["row"]))
+    met = stored(met.join(sets, "row", "left").withColumn("copy_set", F.coalesce("copy_set", "row")), "lines-of-sets")
+    return met.join(_recurring(met, min_documents, similarity), "exact").select("row", "number")
 
 
 def drop_recurring_lines(documents: DataFrame, min_documents: int = 3, similarity: float = 0.8) -> DataFrame:
     """``documents`` without the lines that recur across documents; all rows and columns stay.
 
-    Copies of a text count as one document. Where they are edited, each stays whole for
-    document-level deduplication to judge. Lines of fewer than three tokens are
-    never dropped. A null text stays null, an empty one empty. If there is a
-    column n_chars, it follows the new text. ``dropped_lines`` is added.
+    Copies of a text, also edited ones, count as one document and lose the same lines
+    as others. Lines of fewer than three tokens are never dropped. A null text stays
+    null, an empty one empty. If there is a column n_chars, it follows the new text.
+    ``dropped_lines`` is added, in place of a column of that name; other names cannot clash.
     """
-    keyed = documents.withColumn("_row", F.xxhash64("text"))
-    found = recurring_lines(keyed.select("_row", "text"), min_documents, similarity).distinct()
-    by_document = found.groupBy("_row").agg(
-        F.sort_array(F.collect_list("number")).alias("_numbers"))
+    keyed = documents.select(F.struct("*").alias("document"), F.xxhash64("text").alias("row"))
+    found = recurring_lines(documents.select(F.xxhash64("text").alias("row"), "text"), min_documents, similarity).distinct()
+    by_document = found.groupBy("row").agg(F.sort_array(F.collect_list("number")).alias("numbers"))
     # What lies between two dropped lines is copied as a whole, so the cost is linear in the lines.
-    split = F.split("text", "\n", -1)
-    after = F.concat(F.array(F.lit(-1)), "_numbers")
+    text = F.col("document.text")
+    split = F.split(text, "\n", -1)
+    after = F.concat(F.array(F.lit(-1)), "numbers")
     kept = F.array_join(F.flatten(F.transform(after, lambda last, i: F.slice(
-        split, last + 2, F.coalesce(F.get("_numbers", i), F.size(split)) - last - 1))), "\n")
-    dropping = F.col("_numbers").isNotNull()
-    result = keyed.join(by_document, "_row", "left").withColumns({
-        "text": F.when(dropping, kept).otherwise(F.col("text")),
-        "dropped_lines": F.when(dropping, F.size("_numbers")).otherwise(F.lit(0))})
+        split, last + 2, F.coalesce(F.get("numbers", i), F.size(split)) - last - 1))), "\n")
+    cut = keyed.join(by_document, "row", "left").withColumn(
+        "text", F.when(F.col("numbers").isNotNull(), kept).otherwise(text))
+    dropped = F.coalesce(F.size("numbers"), F.lit(0))
+    new = {"text": F.col("text"), "dropped_lines": dropped}
     if "n_chars" in documents.columns:
-        result = result.withColumn("n_chars", F.when(
-            F.col("dropped_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return same_columns(result, documents.withColumn("dropped_lines", F.lit(0)))
+        new["n_chars"] = F.when(dropped > 0, F.length("text").cast("long")).otherwise(F.col("document.n_chars"))
+    names = [*documents.columns, *({"dropped_lines"} - {*documents.columns})]
+    return cut.select(*[(new[c] if c in new else F.col("document").getField(c)).alias(c) for c in names])
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:
