@@ -2,13 +2,14 @@
 
 1. Random hyperplanes deal the vectors of a label into cells; each vector's list of
    neighbours starts with the nearest ones in its cells.
-2. Neighbours of neighbours are compared, and better ones enter the lists, round by
-   round.
+2. Neighbours of neighbours are compared, and better ones enter the lists.
 3. Neighbours above the threshold form families. A list full of such neighbours is
-   too short, so lists are enlarged to the whole family, in blocks of which only
-   counts leave.
-4. A sample of vectors is compared with all others. While too few of their links
-   have been found, another round follows.
+   saturated: there may be more. Its vector searches again, among the saturated ones and
+   outside of its family, so that its family and a new list together are its enlarged
+   list. This goes on until no list is saturated.
+4. Vectors of many families are compared with all others. While too few of their links
+   lie within the families, the search is repeated with new hyperplanes.
+5. Within a family all links are counted, in blocks of which only counts leave.
 """
 
 from __future__ import annotations
@@ -32,25 +33,33 @@ EDGE = "a long, b long, similarity double"
 
 
 def unit_rows(column: pa.ChunkedArray) -> np.ndarray:
-    """The vectors in double precision, each of length 1."""
+    """The vectors, all of one length, in double precision and scaled to length 1."""
     lists = column.combine_chunks()
     rows = lists.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(lists), -1)
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)  # squares neither overflow nor vanish
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _by_size(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places and unit vectors of the rows of each vector length."""
+    sizes = np.diff(rows["embedding"].combine_chunks().offsets.to_numpy())
+    for size in np.unique(sizes):
+        at = np.flatnonzero(sizes == size)
+        yield at, unit_rows(rows["embedding"].take(pa.array(at)))
+
+
 def _edges(a: np.ndarray, b: np.ndarray, similarity: np.ndarray) -> pa.Table:
     return pa.table({"a": a, "b": b, "similarity": similarity})
 
 
 def _nearest(rows: pa.Table, most: int) -> pa.Table | None:
-    """Each row's nearest ``most`` others of one group, where they beat its list so far."""
-    ids = rows["id"].to_numpy()
+    """Each row's nearest ``most`` others of one group outside its family, where they beat its list so far."""
+    ids, families = rows["id"].to_numpy(), rows["family"].to_numpy()
     if len(ids) < 2:
         return None
     units = unit_rows(rows["embedding"])
     similar = units @ units.T
-    similar[ids[:, None] == ids[None, :]] = -2
+    similar[families[:, None] == families[None, :]] = -2
     most = min(most, len(ids) - 1)
     best = np.argpartition(-similar, most - 1, axis=1)[:, :most]
     a, values = np.repeat(np.arange(len(ids)), most), np.take_along_axis(similar, best, 1).ravel()
@@ -59,28 +68,28 @@ def _nearest(rows: pa.Table, most: int) -> pa.Table | None:
     return _edges(ids[a][better], ids[best.ravel()][better], values[better])
 
 
-def _cells(vectors: DataFrame, size: int, seed: int) -> DataFrame:
-    """Each vector once per tree, with a cell of about ``CELL`` vectors of its label."""
-    counts = vectors.groupBy("label").agg(F.count("*").alias("n"))
+def _cells(vectors: DataFrame, seed: int) -> DataFrame:
+    """Each vector once per tree, with a cell of about ``CELL`` vectors of its kind."""
+    counts = vectors.groupBy("kind").agg(F.count("*").alias("n"))
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = np.random.default_rng(seed).normal(size=(TREES, 40, size))
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            units = unit_rows(pa.chunked_array([batch.column(2)]))
-            bits = np.ceil(np.log2(np.maximum(batch.column(3).to_numpy() / CELL, 1))).astype(int)
+            rows = pa.Table.from_batches([batch])
+            cells = np.zeros((TREES, len(rows)), np.int64)
+            bits = np.ceil(np.log2(np.maximum(rows["n"].to_numpy() / CELL, 1))).astype(int)
+            for at, units in _by_size(rows):
+                planes = np.random.default_rng(seed).normal(size=(TREES, 40, units.shape[1]))
+                for tree in range(TREES):
+                    signs = (units @ planes[tree].T > 0) & (np.arange(40) < bits[at, None])
+                    cells[tree, at] = signs @ (1 << np.arange(40)) * TREES + tree
             for tree in range(TREES):
-                signs = (units @ planes[tree].T > 0) & (np.arange(40) < bits[:, None])
-                codes = signs @ (1 << np.arange(40)) * TREES + tree
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:3], pa.array(codes, pa.int64())], ["id", "label", "embedding", "cell"])
+                yield from rows.drop_columns("n").append_column("cell", pa.array(cells[tree])).to_batches()
 
-    cells = vectors.join(counts, "label").select("id", "label", "embedding", "n").mapInArrow(
-        dealt, "id long, label long, embedding array<float>, cell long")
-    # A crowded cell is dealt into parts; the descent and the families bring them together.
-    crowded = cells.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    return cells.join(crowded, ["label", "cell"]).withColumn("part", F.pmod(F.xxhash64("id", "cell"), "parts"))
+    cells = vectors.join(counts, "kind").select("id", "kind", "family", "embedding", "n").mapInArrow(
+        dealt, "id long, kind long, family long, embedding array<float>, cell long")
+    # A crowded cell is dealt into parts; the descent brings them together.
+    crowded = cells.groupBy("kind", "cell").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    return cells.join(crowded, ["kind", "cell"]).withColumn("part", F.pmod(F.xxhash64("id", "cell"), "parts"))
 
 
 def _best_lists(edges: DataFrame) -> DataFrame:
@@ -94,7 +103,7 @@ def _descend(vectors: DataFrame, lists: DataFrame) -> DataFrame:
     """Compare the neighbours of each vector with each other, and keep what is nearer."""
     worst = lists.groupBy("a").agg(F.when(F.count("*") >= NEIGHBOURS, F.min("similarity")).otherwise(-1.0).alias("worst"))
     known = vectors.join(worst.withColumnRenamed("a", "id"), "id", "left").select(
-        "id", "embedding", F.coalesce("worst", F.lit(-1.0)).alias("worst"))
+        "id", "family", "embedding", F.coalesce("worst", F.lit(-1.0)).alias("worst"))
     # A vector that many others list meets them in parts.
     listed = lists.select(F.col("a").alias("centre"), F.col("b").alias("id")).unionAll(
         lists.select(F.col("b").alias("centre"), F.col("a").alias("id"))).distinct()
@@ -105,6 +114,37 @@ def _descend(vectors: DataFrame, lists: DataFrame) -> DataFrame:
     return stored(_best_lists(lists.unionAll(found)), "neighbours")
 
 
+def _search(vectors: DataFrame, seed: int) -> DataFrame:
+    """Lists of the nearest neighbours that each vector has outside its family."""
+    cells = _cells(vectors, seed).withColumn("worst", F.lit(-1.0))
+    lists = stored(_best_lists(map_groups(cells, ["kind", "cell", "part"], lambda group: _nearest(group, NEIGHBOURS), EDGE)),
+                   "neighbours")
+    return _descend(vectors, lists)
+
+
+def _joined(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """``placed`` with the families that ``links`` connect made one."""
+    family = placed.select("id", "family")
+    met = links.join(family.toDF("a", "first"), "a").join(family.toDF("b", "second"), "b")
+    groups = connected_components(met, "first", "second").withColumnRenamed("id", "family")
+    return stored(placed.join(groups, "family", "left").withColumn(
+        "family", F.coalesce("component", "family")).drop("component"), "families")
+
+
+def _find_families(placed: DataFrame, threshold: float, seed: int) -> DataFrame:
+    """Search from all vectors, then from those with a saturated list until there is none."""
+    searching = placed
+    while True:
+        links = _search(searching, seed).where(F.col("similarity") >= threshold)
+        saturated = links.groupBy(F.col("a").alias("id")).agg(F.count("*").alias("n")).where(
+            F.col("n") >= NEIGHBOURS).select("id")
+        placed = _joined(placed, links)
+        searching = stored(placed.join(saturated, "id", "left_semi"), "saturated")
+        if searching.select("family").distinct().limit(2).count() < 2:
+            return placed
+        seed += 1000
+
+
 def _count_links(threshold: float):
     def count(rows: pa.Table) -> pa.Table:
         ids, copies, second = (rows[c].to_numpy() for c in ("id", "copies", "second"))
@@ -119,62 +159,67 @@ def _count_links(threshold: float):
     return count
 
 
-def _recall(vectors: DataFrame, threshold: float, queries: int) -> float:
-    """Share of the links of a few vectors, found by comparing them with all, that lie in their family."""
-    asked = vectors.orderBy(F.xxhash64("id", F.lit("audit"))).limit(queries).toArrow()
+def _recall(placed: DataFrame, threshold: float, queries: int) -> float:
+    """Mean share of a vector's links that lie within its family.
+
+    One vector of a family is asked, so large families weigh no more than small ones,
+    and half of the ``queries`` go to vectors without a known link.
+    """
+    drawn = placed.groupBy("family").agg(F.count("*").alias("n"), F.min_by(
+        F.struct("id", "kind", "embedding"), F.xxhash64("id", F.lit("audit"))).alias("v"))
+    order = F.xxhash64("family")
+    asked = drawn.where("n > 1").orderBy(order).limit(queries // 2).unionAll(
+        drawn.where("n = 1").orderBy(order).limit(queries // 2)).select("family", "v.*").toArrow()
     if not asked.num_rows:
         return 1.0
-    ids, labels, families, units = *(asked[c].to_numpy() for c in ("id", "label", "family")), unit_rows(asked["embedding"])
+    ids, kinds, families = (asked[c].to_numpy() for c in ("id", "kind", "family"))
+    of_size = {units.shape[1]: (at, units) for at, units in _by_size(asked)}
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links, found = np.zeros((2, len(ids)), np.int64)
         for batch in batches:
-            if batch.num_rows:
-                rows = pa.Table.from_batches([batch])
-                linked = units @ unit_rows(rows["embedding"]).T >= threshold
-                linked &= (labels[:, None] == rows["label"].to_numpy()) & (ids[:, None] != rows["id"].to_numpy())
-                found = linked & (families[:, None] == rows["family"].to_numpy())
-                yield pa.RecordBatch.from_pydict({"links": [int(linked.sum())], "found": [int(found.sum())]})
-
-    links, found = vectors.mapInArrow(compared, "links long, found long").agg(F.sum("links"), F.sum("found")).first()
-    return found / links if links else 1.0
+            rows = pa.Table.from_batches([batch])
+            for at, units in _by_size(rows):
+                if units.shape[1] in of_size:
+                    asking, theirs = of_size[units.shape[1]]
+                    linked = theirs @ units.T >= threshold
+                    linked &= (kinds[asking, None] == rows["kind"].to_numpy()[at]) & (ids[asking, None] != rows["id"].to_numpy()[at])
+                    links[asking] += linked.sum(axis=1)
+                    found[asking] += (linked & (families[asking, None] == rows["family"].to_numpy()[at])).sum(axis=1)
+        some = np.flatnonzero(links)
+        yield pa.RecordBatch.from_pydict({"asked": some, "links": links[some], "found": found[some]})
+
+    shares = placed.select("id", "kind", "family", "embedding").mapInArrow(compared, "asked long, links long, found long").groupBy(
+        "asked").agg((F.sum("found") / F.sum("links")).alias("share"))
+    return shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
 
 
 def near_vectors(embeddings: DataFrame, threshold: float = 0.93, least_recall: float = 0.99,
                  queries: int = 500, most_rounds: int = 8) -> DataFrame:
     """vec_id, n_links and component_id of every vector.
 
-    Two vectors are linked when their labels are equal and not null and their cosine
-    is ``threshold`` or more. Vectors that are null, empty, zero, or hold a null or
-    non-finite component link with nothing, nor do rows without an id or vectors of
-    another length than most. Equal vectors are compared once and counted as often as
-    they occur. ``component_id`` is the smallest vec_id that links reach.
+    Two vectors are linked when their labels are equal and not null, they have the same
+    length and their cosine is ``threshold`` or more. Vectors that are null, empty, zero, or
+    hold a null or non-finite component link with nothing, nor do rows without an id.
+    Equal vectors are compared once and counted as often as they occur. ``component_id``
+    is the smallest vec_id that links reach. If the audit still misses ``least_recall`` after
+    ``most_rounds`` searches, an error is raised rather than an incomplete result returned.
     """
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("long").alias("label"),
                              F.col("embedding").cast("array<float>").alias("embedding"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
     valid = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite
                        & F.exists("embedding", lambda x: x != 0))
-    size = valid.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if size is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    valid = valid.where(F.size("embedding") == size["size"])
-    vectors = stored(valid.groupBy("label", "embedding").agg(
-        F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
-
-    cells = _cells(vectors, size["size"], seed=11).withColumn("worst", F.lit(-1.0))
-    lists = stored(_best_lists(map_groups(cells, ["label", "cell", "part"],
-                                          lambda group: _nearest(group, NEIGHBOURS), EDGE)), "neighbours")
+    placed = stored(valid.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).select(
+        "*", F.xxhash64("label", F.size("embedding")).alias("kind"), F.col("id").alias("family")), "vectors")
     for done in range(1, most_rounds + 1):
-        lists = _descend(vectors, lists)
-        families = connected_components(lists.where(F.col("similarity") >= threshold))
-        placed = stored(vectors.join(families, "id", "left").withColumn(
-            "family", F.coalesce("component", "id")).drop("component"), "families")
+        placed = _find_families(placed, threshold, seed=10 + done)
         recall = _recall(placed, threshold, queries)
-        log.info("round %d: recall %.4f", done, recall)
+        log.info("search %d: recall %.4f", done, recall)
         if recall >= least_recall:
             break
     else:
-        log.warning("after %d rounds the neighbour lists reach a recall of %.4f only", most_rounds, recall)
+        raise RuntimeError(f"after {most_rounds} searches the neighbour lists reach a recall of {recall:.4f} only")
 
     blocks = placed.groupBy("family").agg(F.count("*").alias("n")).where("n > 1")
     members = placed.join(blocks, "family").select("family", "id", "embedding", "copies", "n")

@@ -84,6 +84,21 @@ def test_linked_vectors_equal_brute_force(spark):
     assert got == want | {i: (0, i) for i in range(302, 309)}
 
 
+def test_groups_larger_than_a_list_are_linked_across(spark):
+    rnd = np.random.default_rng(7)
+    one, two = np.linalg.qr(rnd.normal(size=(24, 2)))[0].T
+    centres = [one, 0.945 * one + np.sqrt(1 - 0.945 ** 2) * two]
+    rows = [(i, (centres[i % 2] + 0.002 * rnd.normal(size=24)).tolist(), 1) for i in range(30)]
+    rows += [(100 + i, rnd.normal(size=24).tolist(), 1) for i in range(300)]
+    rows += [(500, [1.0, 2.0], 1), (501, [2.0, 4.0], 1), (502, [1.0, 2.0], 2)]  # another length
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").selectExpr("*", "1 as family", "2 as id")).collect()}
+    assert [got[i] for i in range(30)] == [(29, 0)] * 30
+    assert [got[i] for i in (500, 501, 502)] == [(1, 500), (1, 500), (0, 502)]
+    assert all(got[i] == (0, i) for i in range(100, 400))
+    assert vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
 def test_leaks_are_found_where_edited(spark):
     rnd = random.Random(2)
     item = words(rnd, 60)
