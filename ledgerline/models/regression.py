@@ -18,12 +18,9 @@ from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import PolynomialExpansion, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.sampling import uniform_hash
-
 
 def assembled(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Feature vector column."""
@@ -78,29 +75,6 @@ def coefficient_table(spark: SparkSession, model: LinearRegressionModel, names:
     return spark.createDataFrame(rows, "termino string, coeficiente double")
 
 
-def tune_elastic_net(df: DataFrame, features: Sequence[str], label: str, folds: int = 3,
-                     reg: Sequence[float] = (0.01, 0.1, 1.0), l1: Sequence[float] = (0.0, 0.5, 1.0),
-                     seed: int = 42, parallelism: int = 4):
-    """Cross-validated R² over a penalty x L1-share grid; refits the best on all rows.
-
-    Folds follow from a hash of the values, so they do not depend on the files' layout.
-    Returns (cv_model, [(regParam, elasticNetParam, mean r2), ...]) in grid order.
-    """
-    lr = LinearRegression(featuresCol="features", labelCol=label, maxIter=100)
-    grid = ParamGridBuilder().addGrid(lr.regParam, list(reg)).addGrid(lr.elasticNetParam, list(l1)).build()
-    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, numFolds=folds, seed=seed,
-                        evaluator=RegressionEvaluator(labelCol=label, metricName="r2"),
-                        parallelism=parallelism, foldCol="_fold")
-    fold = F.floor(uniform_hash(*features, label, seed=seed) * folds).cast("int")
-    data = assembled(df, features).withColumn("_fold", fold).persist()
-    try:
-        model = cv.fit(data)
-    finally:
-        data.unpersist()
-    points = [(pm[lr.regParam], pm[lr.elasticNetParam], float(m)) for pm, m in zip(grid, model.avgMetrics)]
-    return model, points
-
-
 def r2_score(predictions: DataFrame, label: str, prediction: str = "prediction") -> float:
     return RegressionEvaluator(labelCol=label, predictionCol=prediction, metricName="r2").evaluate(predictions)
 
@@ -109,7 +83,6 @@ def mae_score(predictions: DataFrame, label: str, prediction: str = "prediction"
     return RegressionEvaluator(labelCol=label, predictionCol=prediction, metricName="mae").evaluate(predictions)
 
 
-
 def residuals(predictions: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
     """Actual, predicted (rounded to 2) and absolute error (rounded to 2) per row."""
     p = F.round(prediction, 2)

@@ -19,6 +19,7 @@ from ledgerline import tables
 from ledgerline.functions import decode_labels, stock_value
 from ledgerline.models import regression as rg
 from ledgerline.models.features import assemble, category_index, for_iteration
+from ledgerline.models.store import fitted
 from ledgerline.operators.sampling import hash_split, stratified_split
 from ledgerline.operators.windows import ordered_running
 from ledgerline.plans.etl import cleaned_catalog
@@ -48,7 +49,10 @@ def stratified_member_split(spark: SparkSession, root: str, seed: int = 42) -> D
 
 
 class MembershipNetwork:
-    """The fitted membership classifier: label index, pipeline and held-out rows."""
+    """The fitted membership classifier: label index, pipeline, training losses and held-out rows.
+
+    Jobs on the same members share one fit, which the model store keeps.
+    """
 
     def __init__(self, spark: SparkSession, root: str, iterations: int = 120, seed: int = 42):
         members = eligible_members(spark, root)
@@ -59,13 +63,21 @@ class MembershipNetwork:
         self.train = split.where(F.col("conjunto") == "train")
         self.test = split.where(F.col("conjunto") == "test")
         self.eligible = split
-        layers = [len(NETWORK_FEATURES), *HIDDEN_LAYERS, len(self.labels) + 1]
-        self.pipeline = Pipeline(stages=[
-            VectorAssembler(inputCols=NETWORK_FEATURES, outputCol="_raw", handleInvalid="error"),
-            StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-            MultilayerPerceptronClassifier(layers=layers, maxIter=iterations, seed=seed,
-                                           labelCol="label", featuresCol="features")])
-        self.model: PipelineModel = self.pipeline.fit(self.train)
+        self.layers = [len(NETWORK_FEATURES), *HIDDEN_LAYERS, len(self.labels) + 1]
+
+        def fit(rows: DataFrame) -> tuple[PipelineModel, dict]:
+            model = Pipeline(stages=[
+                VectorAssembler(inputCols=NETWORK_FEATURES, outputCol="_raw", handleInvalid="error"),
+                StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
+                MultilayerPerceptronClassifier(layers=self.layers, maxIter=iterations, seed=seed,
+                                               labelCol="label", featuresCol="features")]).fit(rows)
+            summary = model.stages[-1].summary
+            history = (summary() if callable(summary) else summary).objectiveHistory
+            return model, {"history": [float(v) for v in history]}
+
+        self.model, figures = fitted(self.train.select("id_miembro", *NETWORK_FEATURES, "label"), "red_membresia",
+                                     PipelineModel, fit, layers=self.layers, iterations=iterations, seed=seed)
+        self.history: list[float] = figures["history"]
 
     def class_name(self, col: str):
         return decode_labels(col, dict(enumerate(self.labels)))
@@ -107,8 +119,7 @@ def network_loss_curve(spark: SparkSession, root: str) -> DataFrame:
     of which only the final loss counts.
     """
     net = MembershipNetwork(spark, root)
-    summary = net.model.stages[-1].summary
-    history = (summary() if callable(summary) else summary).objectiveHistory
+    history = net.history
     iterations = net.model.stages[-1].getMaxIter()
     losses = history[1:] if len(history) <= iterations + 1 else [*history[1:iterations], history[-1]]
     return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(losses)],

@@ -6,11 +6,19 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    DecisionTreeClassifier,
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvaluator
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,9 +35,11 @@ from ledgerline.models.features import (
     sales_points,
     standardizer,
 )
+from ledgerline.models.moments import Moments, best_point, elastic_net, fit_line, moments_by, tune_elastic_net
+from ledgerline.models.store import fitted
 from ledgerline.operators.sampling import hash_split, uniform_hash
 from ledgerline.session import materialize, work_folder
-from ledgerline.sources.files import store_report
+from ledgerline.sources.files import store_report, write_parquet
 
 log = logging.getLogger("ledgerline.ml")
 
@@ -90,55 +100,75 @@ def revenue_polynomial_fit(spark: SparkSession, root: str) -> DataFrame:
     return rg.coefficient_table(spark, model, POLY_TERMS, r2=float(model.summary.r2))
 
 
+def _fold(folds: int = 3, seed: int = 42) -> Column:
+    """A fold from a hash of the values, so that it does not depend on the files' layout."""
+    return F.floor(uniform_hash(*FEATURES, "ingreso", seed=seed) * folds).cast("int")
+
+
 def elastic_net_tuning(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Three-fold cross-validated R² of the elastic-net grid; the model refitted at the best point is stored."""
-    cv_model, points = rg.tune_elastic_net(sales_points(spark, root), FEATURES, "ingreso")
-    best = max(range(len(points)), key=lambda i: (points[i][2], -i))
+    """Three-fold cross-validated R² of the elastic-net grid; the model refitted at the best point is stored.
+
+    One aggregate over the sales serves all fits of the grid.
+    """
+    rows = sales_points(spark, root)
+    folds = moments_by(rows.withColumn("parte", _fold()), [*FEATURES, "ingreso"], ["parte"])
+    points = tune_elastic_net([folds[k] for k in sorted(folds)])
+    best = best_point(points)
+    model = LinearRegression(labelCol="ingreso", maxIter=100, regParam=points[best][0], elasticNetParam=points[best][1]).fit(
+        rg.assembled(rows, FEATURES))
     path = store or work_folder(spark, "modelo_red_elastica")
-    cv_model.bestModel.write().overwrite().save(path)
-    store_report(spark, path, penalizacion=points[best][0], proporcion_l1=points[best][1],
-                 coeficientes=cv_model.bestModel.coefficients)
-    return spark.createDataFrame([(float(r), float(a), m, i == best) for i, (r, a, m) in enumerate(points)],
+    model.write().overwrite().save(path)
+    store_report(spark, path, penalizacion=points[best][0], proporcion_l1=points[best][1], coeficientes=model.coefficients)
+    return spark.createDataFrame([(r, a, m, i == best) for i, (r, a, m) in enumerate(points)],
                                  "penalizacion double, proporcion_l1 double, r2_medio double, mejor boolean")
 
 
 def regressor_comparison(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Test R² of six revenue models on one reproducible 80/20 split; names the best."""
-    p = materialize(hash_split(sales_points(spark, root), "venta_id", 0.2, seed))
-    train, test = p.where(F.col("conjunto") == "train"), p.where(F.col("conjunto") == "test")
-    names = ["lineal_simple", "lineal_multiple", "ridge", "lasso", "polinomial", "validacion_cruzada"]
+    """Test R² of six revenue models on one reproducible 80/20 split; names the best.
+
+    All fits and scores follow from one aggregate over the sales. Without two rows on
+    each side no model is compared.
+    """
+    terms = {"x2": F.col("cantidad") ** 2, "xy": F.col("cantidad") * F.col("precio_unitario"), "y2": F.col("precio_unitario") ** 2}
+    split = hash_split(sales_points(spark, root), "venta_id", 0.2, seed).withColumns({**terms, "parte": _fold()})
+    parts = moments_by(split, [*FEATURES, *terms, "ingreso"], ["conjunto", "parte"])
+    folds = [parts[k] for k in sorted(parts) if k[0] == "train"]
+    train, test = Moments.merged(folds), Moments.merged(parts[k] for k in sorted(parts) if k[0] == "test")
     schema = "modelo string, r2 double, mejor boolean"
-    if train.limit(2).count() < 2 or test.limit(2).count() < 2:
-        # Too few rows on a side to fit or to score: no model is compared.
+    names = ["lineal_simple", "lineal_multiple", "ridge", "lasso", "polinomial", "validacion_cruzada"]
+    if train.n < 2 or test.n < 2:
         return spark.createDataFrame([(n, None, False) for n in names], schema)
-    simple = rg.least_squares(train, ["cantidad"], "ingreso")
-    multiple = rg.least_squares(train, FEATURES, "ingreso")
-    ridge = rg.ridge_fit(train, FEATURES, "ingreso", 0.5)
-    lasso = rg.lasso_fit(train, FEATURES, "ingreso", 0.5)
-    poly = rg.polynomial_pipeline(FEATURES, "ingreso").fit(train)
-    cv_model, _ = rg.tune_elastic_net(train, FEATURES, "ingreso")
-    scored = [
-        ("lineal_simple", simple.transform(rg.assembled(test, ["cantidad"]))),
-        ("lineal_multiple", multiple.transform(rg.assembled(test, FEATURES))),
-        ("ridge", ridge.transform(rg.assembled(test, FEATURES))),
-        ("lasso", lasso.transform(rg.assembled(test, FEATURES))),
-        ("polinomial", poly.transform(test)),
-        ("validacion_cruzada", cv_model.bestModel.transform(rg.assembled(test, FEATURES))),
-    ]
-    r2 = [(name, float(rg.r2_score(pred, "ingreso"))) for name, pred in scored]
-    best = max(range(len(r2)), key=lambda i: (r2[i][1], -i))
-    return spark.createDataFrame([(n, v, i == best) for i, (n, v) in enumerate(r2)], schema)
+    simple, both, every = (0, 5), (0, 1, 5), (0, 1, 2, 3, 4, 5)
+    points = tune_elastic_net([f.of(both) for f in folds])
+    penalty, share, _ = points[best_point(points)]
+    fits = [(simple, fit_line(train.of(simple))), (both, fit_line(train.of(both))), (both, fit_line(train.of(both), l2=0.5)),
+            (both, fit_line(train.of(both), l1=0.5)), (every, fit_line(train.of(every))),
+            (both, elastic_net(train.of(both), penalty, share))]
+    r2 = [line.r2(test.of(columns)) for columns, line in fits]
+    best = max(range(len(r2)), key=lambda i: (r2[i] is not None, r2[i] or 0.0, -i))
+    return spark.createDataFrame([(n, v, i == best) for i, (n, v) in enumerate(zip(names, r2))], schema)
 
 
 # --------------------------------------------------------------------------
 # High-revenue classifiers
 # --------------------------------------------------------------------------
 
-def _labelled_split(spark: SparkSession, root: str, test_fraction: float, seed: int) -> DataFrame:
-    """Labelled sales split by a hash of the sale id, materialised once."""
-    rows = high_revenue_rows(spark, root)
-    split = hash_split(rows, "venta_id", test_fraction, seed)
-    return materialize(for_iteration(assemble(split, FEATURES, "features", invalid="error")))
+def _labelled_split(spark: SparkSession, root: str, test_fraction: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows of the labelled sales, split by a hash of the sale id."""
+    split = hash_split(high_revenue_rows(spark, root), "venta_id", test_fraction, seed)
+    return tuple(split.where(F.col("conjunto") == side).drop("conjunto") for side in ("train", "test"))
+
+
+def _points(df: DataFrame) -> DataFrame:
+    return assemble(df, FEATURES, "features", invalid="error")
+
+
+def _fit_once(train: DataFrame, estimator, kind: type):
+    """The estimator's model of these rows; jobs on the same rows share one fit."""
+    settings = {p.name: v for p, v in estimator.extractParamMap().items()}
+    model, _ = fitted(train.select(*FEATURES, "etiqueta"), type(estimator).__name__, kind,
+                      lambda rows: (estimator.fit(_points(for_iteration(rows))), {}), **settings)
+    return model
 
 
 def _positive_probability(col: str = "probability") -> Column:
@@ -152,11 +182,10 @@ def high_revenue_tree(spark: SparkSession, root: str, depth: int = 5, seed: int
 
     The tree is stored, with a report of its size and test accuracy.
     """
-    data = _labelled_split(spark, root, 0.2, seed)
-    train, test = data.where(F.col("conjunto") == "train"), data.where(F.col("conjunto") == "test")
-    tree = DecisionTreeClassifier(labelCol="etiqueta", featuresCol="features", maxDepth=depth,
-                                  impurity="gini", seed=seed).fit(train)
-    scored = tree.transform(test).select("venta_id", "etiqueta", F.col("prediction").cast("int").alias("prediccion"))
+    train, test = _labelled_split(spark, root, 0.2, seed)
+    tree = _fit_once(train, DecisionTreeClassifier(labelCol="etiqueta", featuresCol="features", maxDepth=depth,
+                                                   impurity="gini", seed=seed), DecisionTreeClassificationModel)
+    scored = tree.transform(_points(test)).select("venta_id", "etiqueta", F.col("prediction").cast("int").alias("prediccion"))
     accuracy = scored.agg(F.avg((F.col("etiqueta") == F.col("prediccion")).cast("double"))).first()[0]
     path = store or work_folder(spark, "modelo_arbol")
     tree.write().overwrite().save(path)
@@ -167,12 +196,11 @@ def high_revenue_tree(spark: SparkSession, root: str, depth: int = 5, seed: int
 def fit_high_revenue_forest(spark: SparkSession, root: str, trees: int = 50, depth: int = 5,
                             seed: int = 42):
     """Random forest on the 70% training rows; returns (model, scored test rows)."""
-    data = _labelled_split(spark, root, 0.3, seed)
-    train, test = data.where(F.col("conjunto") == "train"), data.where(F.col("conjunto") == "test")
-    forest = RandomForestClassifier(labelCol="etiqueta", featuresCol="features", numTrees=trees,
-                                    maxDepth=depth, seed=seed).fit(train)
+    train, test = _labelled_split(spark, root, 0.3, seed)
+    forest = _fit_once(train, RandomForestClassifier(labelCol="etiqueta", featuresCol="features", numTrees=trees,
+                                                     maxDepth=depth, seed=seed), RandomForestClassificationModel)
     prob = _positive_probability()
-    scored = forest.transform(test).select(
+    scored = forest.transform(_points(test)).select(
         "venta_id", "etiqueta", prob.alias("probabilidad"),
         (prob > F.lit(0.5)).cast("int").alias("prediccion"))
     return forest, scored
@@ -206,8 +234,7 @@ def forest_feature_importance(spark: SparkSession, root: str) -> DataFrame:
 
 def forest_tuning(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Three-fold cross-validated ROC area over trees {20, 50} x depth {5, 10}."""
-    data = _labelled_split(spark, root, 0.3, seed)
-    train = data.where(F.col("conjunto") == "train").persist()
+    train = _points(for_iteration(_labelled_split(spark, root, 0.3, seed)[0])).persist()
     rf = RandomForestClassifier(labelCol="etiqueta", featuresCol="features", seed=seed)
     grid = ParamGridBuilder().addGrid(rf.numTrees, [20, 50]).addGrid(rf.maxDepth, [5, 10]).build()
     cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, numFolds=3, seed=seed, parallelism=4,
@@ -226,39 +253,40 @@ def forest_tuning(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
 
 
 def fit_high_revenue_boosted(spark: SparkSession, root: str, seed: int = 42):
-    """Boosted trees on the 80% training rows of every sale; returns (model, data)."""
-    data = _labelled_split(spark, root, 0.2, seed)
-    train = data.where(F.col("conjunto") == "train")
-    model = GBTClassifier(labelCol="etiqueta", featuresCol="features", seed=seed).fit(train)
-    return model, data
+    """Boosted trees on the 80% training rows of every sale; returns (model, training rows, test rows)."""
+    train, test = _labelled_split(spark, root, 0.2, seed)
+    estimator = GBTClassifier(labelCol="etiqueta", featuresCol="features", seed=seed)
+    return _fit_once(train, estimator, GBTClassificationModel), train, test
 
 
 def high_revenue_boosted(spark: SparkSession, root: str) -> DataFrame:
     """Boosted-tree probability of high revenue on the 20% test rows."""
-    model, data = fit_high_revenue_boosted(spark, root)
+    model, _, test = fit_high_revenue_boosted(spark, root)
     prob = _positive_probability()
-    return model.transform(data.where(F.col("conjunto") == "test")).select(
+    return model.transform(_points(test)).select(
         "venta_id", "etiqueta", prob.alias("puntuacion"), (prob > F.lit(0.5)).cast("int").alias("prediccion"))
 
 
 def shapley_explanations(spark: SparkSession, root: str, background_rows: int = 100,
-                         seed: int = 42) -> DataFrame:
+                         seed: int = 42, store: str | None = None) -> DataFrame:
     """Exact Shapley values of quantity and price for every test sale under the boosted model.
 
     The background is a reproducible sample of up to 100 training rows (a
-    hash-ordered top-k, so bounded).
+    hash-ordered top-k, so bounded). The values are stored, with a report of the mean
+    absolute value of each feature.
     """
-    model, data = fit_high_revenue_boosted(spark, root, seed)
-    background = [tuple(r) for r in data.where(F.col("conjunto") == "train")
-                  .orderBy(uniform_hash("venta_id", *FEATURES, seed=seed)).select(*FEATURES)
+    model, train, test = fit_high_revenue_boosted(spark, root, seed)
+    background = [tuple(r) for r in train.orderBy(uniform_hash("venta_id", *FEATURES, seed=seed)).select(*FEATURES)
                   .limit(background_rows).collect()]
-    test = data.where(F.col("conjunto") == "test").select("venta_id", *FEATURES)
 
     def score(df: DataFrame) -> DataFrame:
-        return model.transform(assemble(df, FEATURES, "features", invalid="error")) \
-            .withColumn("_f", _positive_probability())
+        return model.transform(_points(df)).withColumn("_f", _positive_probability())
 
-    return shapley_values(test, "venta_id", FEATURES, background, score)
+    path = store or work_folder(spark, "explicaciones")
+    write_parquet(shapley_values(test.select("venta_id", *FEATURES), "venta_id", FEATURES, background, score), path)
+    explained = spark.read.parquet(path)
+    store_report(spark, path, **{r.caracteristica: r.media_abs for r in shapley_summary(explained).collect()})
+    return explained
 
 
 def shapley_summary(explanations: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from ledgerline.operators.quantiles import exact_quantiles
 from ledgerline.operators.sampling import bernoulli_sample
 from ledgerline.operators.windows import ordered_running, scalars
 from ledgerline.session import materialize, work_folder
-from ledgerline.sources.files import export_csv, read_csv
+from ledgerline.sources.files import export_csv, read_csv, write_parquet
 
 log = logging.getLogger("ledgerline.sales")
 
@@ -424,13 +424,13 @@ SELECT count(*) AS filas, sum(ingreso) AS ingreso_total, avg(ingreso) AS ingreso
 """
 
 
-def filtered_product_summary(spark: SparkSession, root: str,
-                             filters: SalesFilters | None = None) -> DataFrame:
+def filtered_product_summary(spark: SparkSession, root: str, filters: SalesFilters | None = None,
+                             store: str | None = None) -> DataFrame:
     """Per-product rows, units, revenue and mean price of the filtered sales.
 
-    The dashboard also shows daily revenue of the same rows; see
-    ``filtered_daily_revenue``.
+    The daily revenue of the same rows is stored as a table in ``store``, for the chart beside it.
     """
+    write_parquet(filtered_daily_revenue(spark, root, filters), store or work_folder(spark, "ingreso_diario"))
     return (filtered_sales(spark, root, filters).groupBy("producto").agg(
         F.count(F.lit(1)).alias("filas"), F.sum("cantidad").alias("unidades"),
         F.sum("ingreso").alias("ingreso"), F.avg("precio_unitario").alias("precio_medio"))

@@ -9,14 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from ledgerline.operators.joins import append_unique
 from ledgerline.session import materialize
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+from ledgerline.sources.versions import newest_version, path_exists, read_table, replace_table
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
@@ -51,20 +44,25 @@ def unique_append(spark: SparkSession, incoming: DataFrame, path: str, keys: Seq
 
 def load_tables(spark: SparkSession, sources: Mapping[str, DataFrame], store: str,
                 mode: str = "reset", catalogs: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """Store each source table under ``store/<name>``.
+    """Store each source table under ``store/<name>``, to be read by ``versions.read_table``.
 
-    ``mode="reset"`` replaces what a data table held, ``"append"`` adds the
-    source rows to it. Catalog tables are stored only when absent and are
-    never rewritten. Returns (tabla, filas) with the rows now stored.
+    ``mode="reset"`` replaces what a data table held by a new version, which counts once
+    it is complete: a load that fails leaves the old rows readable. ``"append"`` adds the
+    source rows to the newest version. Catalog tables are stored only when absent and
+    are never rewritten. Returns (tabla, filas) with the rows now stored.
     """
     if mode not in ("reset", "append"):
         raise ValueError(f"unknown mode {mode!r}")
     for name, df in (catalogs or {}).items():
-        if read_stored(spark, f"{store}/{name}") is None:
-            df.write.mode("errorifexists").parquet(f"{store}/{name}")
+        if read_table(spark, f"{store}/{name}") is None:
+            replace_table(df, f"{store}/{name}")
     counts = []
     for name, df in sources.items():
-        target = f"{store}/{name}"
-        df.write.mode("overwrite" if mode == "reset" else "append").parquet(target)
-        counts.append((name, spark.read.parquet(target).count()))
+        path = f"{store}/{name}"
+        held = newest_version(spark, path) if mode == "append" else None
+        if held is None:
+            replace_table(df, path)
+        else:
+            df.write.mode("append").parquet(f"{path}/version={held}")
+        counts.append((name, read_table(spark, path).count()))
     return spark.createDataFrame(counts, "tabla string, filas bigint")

@@ -9,9 +9,9 @@ Sinks:
 * history, alerts and the forecast's readings are appended to Parquet folders by the file sink, whose
   commit log makes each micro-batch land exactly once;
 * stateful results (running statistics, latest reading, last readings) run in update mode and are written by ``foreachBatch`` into an
-  epoch log: each micro-batch's changed keys go to ``<path>/epoch=<id>``,
+  epoch log: each micro-batch's changed keys go to a folder ``epoch=<id>``,
   overwritten if the batch is replayed, and readers take each key's rows from
-  its latest epoch. Only changed keys are written per batch.
+  its latest epoch. Only changed keys are written per batch, and the log compacts itself.
 
 ``run_to_end`` drives a job with ``availableNow`` (process what has arrived,
 then stop); a live deployment passes ``processingTime`` instead.
@@ -30,6 +30,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ledgerline import tables
 from ledgerline.operators.aggregates import line_fit
 from ledgerline.operators.windows import ordered_running
+from ledgerline.sources.versions import folder_names, newest_version
 
 #: Alert limit in degrees: readings strictly above it alert.
 ALERT_LIMIT = 40
@@ -85,39 +86,56 @@ def _trigger(writer, trigger: str | None):
 # Epoch log sink for update-mode results
 # --------------------------------------------------------------------------
 
-def epoch_log_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch to ``path/epoch=<id>``.
+def epoch_log_writer(path: str, keys: Sequence[str], compact_every: int = 50) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each micro-batch to an epoch log that compacts itself.
 
-    Re-running a batch after a failure overwrites the same folder, so the log
-    holds every batch exactly once.
+    After every ``compact_every`` batches each key's latest rows are written to
+    ``path/since=<id>``, and later batches go there too, so a reader opens a bounded
+    number of folders. Until that folder is complete readers use the one before it. A batch
+    that is run again after a failure overwrites its own folder and nothing else. Folders
+    that are no longer read stay until the owner of ``path`` removes them.
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
+        spark = batch.sparkSession
+        since, folder = _log_folder(spark, path, below=epoch_id)
+        batch.write.mode("overwrite").parquet(f"{folder}/epoch={epoch_id}")
+        if epoch_id - since >= compact_every and _log_folder(spark, path)[0] < epoch_id:
+            _latest(_read_log(spark, folder), keys).drop("epoch").write.mode("overwrite").parquet(
+                f"{path}/since={epoch_id}/epoch={epoch_id}")
     return write
 
 
+def _log_folder(spark: SparkSession, path: str, below: int | None = None) -> tuple[int, str]:
+    """The newest compaction (-1: none yet) and the folder that holds it and the batches after it."""
+    since = newest_version(spark, path, "since=", mark="epoch={}/_SUCCESS", below=below)
+    return (-1, path) if since is None else (since, f"{path}/since={since}")
+
+
+def _read_log(spark: SparkSession, folder: str) -> DataFrame:
+    epochs = [f"{folder}/{name}" for name in folder_names(spark, folder) if name.startswith("epoch=")]
+    return spark.read.option("basePath", folder).parquet(*epochs)
+
+
+def _latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    newest = log.groupBy(*keys).agg(F.max("epoch").alias("epoch"))
+    return log.join(newest, on=[*keys, "epoch"], how="inner")
+
+
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """Each key's rows from the latest epoch that wrote it."""
-    log = spark.read.parquet(path)
-    latest = log.groupBy(*keys).agg(F.max("epoch").alias("epoch"))
-    return log.join(latest, on=[*keys, "epoch"], how="inner").drop("epoch")
+    return _latest(_read_log(spark, _log_folder(spark, path)[1]), keys).drop("epoch")
 
 
 def compact_epoch_log(spark: SparkSession, path: str, keys: Sequence[str], out: str) -> None:
-    """Write each key's latest rows of an epoch log to ``out`` as one epoch.
-
-    The log grows by one folder per micro-batch; a periodic compaction into a
-    new folder (keeping the highest epoch number seen) bounds what readers
-    scan. ``out`` must be a new folder; the log itself is left untouched.
-    """
-    log = spark.read.parquet(path)
+    """Copy each key's latest rows of an epoch log to the new folder ``out``, as one epoch."""
+    log = _read_log(spark, _log_folder(spark, path)[1])
     top = log.agg(F.max("epoch")).first()[0]
-    latest = read_latest(spark, path, keys)
-    latest.write.mode("errorifexists").parquet(f"{out}/epoch={top}")
+    _latest(log, keys).drop("epoch").write.mode("errorifexists").parquet(f"{out}/epoch={top}")
 
 
-def _start_epoch_log(df: DataFrame, out: str, checkpoint: str, trigger: str | None) -> StreamingQuery:
-    writer = (df.writeStream.outputMode("update").foreachBatch(epoch_log_writer(out))
+def _start_epoch_log(df: DataFrame, out: str, checkpoint: str, trigger: str | None,
+                     keys: Sequence[str] = ("sensor",)) -> StreamingQuery:
+    writer = (df.writeStream.outputMode("update").foreachBatch(epoch_log_writer(out, keys))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
 
