@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline import tables
@@ -111,3 +111,56 @@ SELECT c.cliente_id, nombre, ciudad, coalesce(compras, 0) AS compras, coalesce(i
        f.categoria AS categoria_favorita
 FROM clientes c LEFT JOIN s ON c.cliente_id = s.cliente_id LEFT JOIN f ON c.cliente_id = f.cliente_id
 """
+
+
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Of the customers who first bought in a month, how many bought again in each later month.
+
+    Sales are first reduced to the months of each customer, which also drops repeated rows.
+    """
+    months = tables.load(spark, root, "ventas").where("cliente_id IS NOT NULL AND fecha IS NOT NULL").select(
+        "cliente_id", F.trunc(calendar_day("fecha"), "month").alias("mes")).distinct()
+    first = F.min("mes").over(Window.partitionBy("cliente_id"))
+    bought = months.withColumn("cohorte", first).groupBy(
+        "cohorte", F.months_between("mes", "cohorte").cast("int").alias("mes_n")).agg(F.count("*").alias("clientes"))
+    total = F.max("clientes").over(Window.partitionBy("cohorte"))  # all of them bought in month 0
+    return bought.withColumn("total", total).withColumn("retencion", F.col("clientes") / F.col("total"))
+
+
+CUSTOMER_COHORTS_SQL = """
+WITH m AS (SELECT DISTINCT cliente_id, date_trunc('month', fecha)::DATE AS mes FROM ventas
+           WHERE cliente_id IS NOT NULL AND fecha IS NOT NULL),
+c AS (SELECT cliente_id, min(mes) AS cohorte FROM m GROUP BY cliente_id),
+t AS (SELECT cohorte, count(*) AS total FROM c GROUP BY cohorte)
+SELECT cohorte, CAST(date_diff('month', cohorte, mes) AS INTEGER) AS mes_n, count(*) AS clientes,
+       any_value(total) AS total, count(*) / any_value(total) AS retencion
+FROM m JOIN c USING (cliente_id) JOIN t USING (cohorte) GROUP BY cohorte, mes
+"""
+
+
+def restock_plan(spark: SparkSession, root: str, window_days: int = 90, ahead_days: int = 30) -> DataFrame:
+    """Days that each product's stock lasts at its recent pace of sale, and what the next month lacks."""
+    facts = sales_facts(spark, root, deduplicate(tables.load(spark, root, "ventas")))
+    sold = facts.where("producto_id IS NOT NULL AND dia IS NOT NULL").groupBy("producto_id", "dia").agg(
+        F.sum("cantidad").alias("unidades"))
+    # The latest day counts over all sales, also those without a catalog product.
+    latest = tables.load(spark, root, "ventas").where(_COMPLETE).agg(F.max(calendar_day("fecha"))).first()[0]
+    since = F.date_sub(F.lit(latest).cast("date"), window_days - 1)
+    recent = sold.where(F.col("dia") >= since).groupBy("producto_id").agg(F.sum("unidades").alias("unidades"))
+    units = F.coalesce("unidades", F.lit(0.0))
+    return tables.load(spark, root, "productos").join(recent, "producto_id", "left").select(
+        "producto_id", "nombre", "proveedor", "inventario", units.alias("unidades"),
+        F.when(units > 0, F.col("inventario") / (units / window_days)).alias("dias_cobertura"),
+        F.when(F.col("inventario").isNotNull(), F.greatest(
+            units * ahead_days / window_days - F.col("inventario"), F.lit(0.0))).alias("faltante"))
+
+
+RESTOCK_PLAN_SQL = f"""
+WITH f AS ({SALES_FACT_TABLE_SQL}),
+u AS (SELECT producto_id, sum(cantidad) AS unidades FROM f
+      WHERE dia BETWEEN (SELECT max(dia) - 89 FROM f) AND (SELECT max(dia) FROM f) GROUP BY producto_id)
+SELECT p.producto_id, nombre, proveedor, inventario, coalesce(unidades, 0.0) AS unidades,
+       CASE WHEN unidades > 0 THEN inventario / (unidades / 90) END AS dias_cobertura,
+       CASE WHEN inventario IS NOT NULL THEN greatest(coalesce(unidades, 0.0) / 3 - inventario, 0.0) END AS faltante
+FROM productos p LEFT JOIN u ON p.producto_id = u.producto_id
+"""

@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 from ledgerline import tables
 from ledgerline.functions import decode_labels, stock_value
 from ledgerline.models import regression as rg
-from ledgerline.models.features import assemble, category_index, for_iteration
+from ledgerline.models.features import assemble, category_index, for_iteration, index_alphabetical
 from ledgerline.models.store import fitted
 from ledgerline.operators.sampling import hash_split, stratified_split
 from ledgerline.operators.windows import ordered_running
-from ledgerline.plans.etl import cleaned_catalog
+from ledgerline.plans.etl import PRODUCT_CATALOG_ETL_SQL, cleaned_catalog
 from ledgerline.plans.ml_sales import persona_table, segment
 from ledgerline.session import materialize, work_folder
 from ledgerline.sources.files import store_report
+from ledgerline.sources.versions import replace_table
 
 log = logging.getLogger("ledgerline.ml")
 
@@ -240,8 +241,8 @@ FROM f JOIN fit ON f.fold = fit.fold GROUP BY f.fold ORDER BY f.fold
 # Member segments
 # --------------------------------------------------------------------------
 
-def member_personas(spark: SparkSession, root: str) -> DataFrame:
-    """Member clusters by weight, fee and tenure, described as premium, new or standard."""
+def _member_segments(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Every member with a cluster, and the description of the clusters."""
     m = tables.load(spark, root, "miembros").fillna({"peso": 0.0, "precio_mensual": 0.0}) \
         .select("id_miembro", "peso", "precio_mensual", F.col("meses_inscrito").cast("double"))
     seg = segment(m, ["peso", "precio_mensual", "meses_inscrito"])
@@ -257,16 +258,58 @@ def member_personas(spark: SparkSession, root: str) -> DataFrame:
             return "Cliente Nuevo"
         return "Cliente Estándar"
 
-    return persona_table(spark, [r.asDict() for r in profile], names, perfil,
-                          "cluster int, filas bigint, media_peso double, media_cuota double, "
-                          "media_meses double, peso_alto boolean, cuota_alta boolean, antiguo boolean, "
-                          "perfil string")
+    return seg, persona_table(spark, [r.asDict() for r in profile], names, perfil,
+                              "cluster int, filas bigint, media_peso double, media_cuota double, "
+                              "media_meses double, peso_alto boolean, cuota_alta boolean, antiguo boolean, "
+                              "perfil string")
+
+
+def member_personas(spark: SparkSession, root: str) -> DataFrame:
+    """Member clusters by weight, fee and tenure, described as premium, new or standard."""
+    return _member_segments(spark, root)[1]
+
+
+#: What to offer to each member profile.
+MEMBER_ACTIONS = {
+    "Cliente Premium": "Programas VIP; Entrenador personal",
+    "Cliente Nuevo": "Promociones; Seguimiento inicial",
+    "Cliente Estándar": "Planes mixtos",
+}
+
+
+def member_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Every member with the profile of their segment and the actions recommended for it."""
+    seg, profiles = _member_segments(spark, root)
+    actions = F.create_map(*[F.lit(x) for pair in MEMBER_ACTIONS.items() for x in pair])
+    return seg.join(profiles.select("cluster", "perfil"), "cluster").select(
+        "id_miembro", "cluster", "perfil", actions[F.col("perfil")].alias("recomendaciones"))
 
 
 # --------------------------------------------------------------------------
 # Stock value of catalog products
 # --------------------------------------------------------------------------
 
+def stock_value_features(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Model inputs of the cleaned catalog, with categories as codes in alphabetical order.
+
+    The code book, one row per category with its code, is stored in ``store``.
+    """
+    rows = cleaned_catalog(spark, root)[0].where("precio IS NOT NULL AND inventario IS NOT NULL AND categoria IS NOT NULL")
+    codes = spark.createDataFrame([(name, code) for code, name in enumerate(index_alphabetical(rows, "categoria").labels)],
+                                  "categoria string, codigo int")
+    book = replace_table(codes, store or work_folder(spark, "codigos_categoria"))
+    return rows.join(book, "categoria").select(
+        "producto_id", "precio", "inventario", F.col("codigo").alias("categoria_codigo"), stock_value().alias("valor_inventario"))
+
+
+STOCK_VALUE_FEATURES_SQL = f"""
+WITH c AS (SELECT * FROM ({PRODUCT_CATALOG_ETL_SQL}) WHERE precio IS NOT NULL AND inventario IS NOT NULL)
+SELECT producto_id, precio, inventario, CAST(dense_rank() OVER (ORDER BY categoria) - 1 AS INTEGER) AS categoria_codigo,
+       precio * inventario AS valor_inventario
+FROM c
+"""
+
+
 def stock_value_predictions(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Held-out stock-value predictions of a penalised linear model and boosted trees."""
     catalog, _ = cleaned_catalog(spark, root)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline import tables
 from ledgerline.functions import is_failure
-from ledgerline.operators.windows import ordered_running
+from ledgerline.operators.windows import ordered_running, scalars
 
 #: Alert limit for temperature in degrees (strictly above alerts).
 TEMPERATURE_LIMIT = 40
@@ -240,3 +240,28 @@ SELECT max(acceso_id) FILTER (WHERE ok), max(ts) FILTER (WHERE ok), usuario, max
        count(*) FILTER (WHERE NOT ok) AS fallos, min(ts) FILTER (WHERE NOT ok)
 FROM r GROUP BY usuario, serie HAVING count(*) FILTER (WHERE ok) = 1 AND count(*) FILTER (WHERE NOT ok) > 3
 """
+
+
+def sensor_silences(spark: SparkSession, root: str, days: float = 7) -> DataFrame:
+    """Periods of more than ``days`` days in which a sensor measured nothing, open ones included.
+
+    A silence lies between the last reading of one day and the first of a later one, so the
+    readings are first reduced to one row per sensor and day.
+    """
+    readings = tables.load(spark, root, "lecturas")
+    by_day = readings.groupBy("sensor", F.to_date("ts").alias("dia")).agg(
+        F.min("ts").alias("primera"), F.max("ts").alias("desde"))
+    last = scalars(readings, ts=F.max("ts"))["ts"]
+    following = F.lead("primera").over(Window.partitionBy("sensor").orderBy("dia"))
+    gaps = by_day.withColumn("hasta", following)
+    end = F.coalesce("hasta", F.lit(last).cast("timestamp_ntz"))
+    length = F.timestamp_diff("MICROSECOND", F.col("desde"), end) / F.lit(86400e6)
+    return gaps.select("sensor", "desde", "hasta", length.alias("dias")).where(F.col("dias") > days)
+
+
+SENSOR_SILENCES_SQL = """
+WITH r AS (SELECT DISTINCT sensor, ts FROM lecturas),
+g AS (SELECT sensor, ts AS desde, lead(ts) OVER (PARTITION BY sensor ORDER BY ts) AS hasta FROM r),
+d AS (SELECT *, date_diff('microsecond', desde, coalesce(hasta, (SELECT max(ts) FROM lecturas))) / 86400e6 AS dias FROM g)
+SELECT * FROM d WHERE dias > 7
+"""

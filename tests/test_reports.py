@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.plans import facts, gym, ml_sales, quality, sales, telemetry
+from ledgerline.plans import facts, gym, gym_reports, ml_members, ml_sales, quality, sales, telemetry
+from ledgerline.sources.versions import read_table
 from tests.oracle import assert_matches_sql, duckdb_rows
 
 
@@ -20,6 +21,12 @@ from tests.oracle import assert_matches_sql, duckdb_rows
     (gym.shop_product_pairs, gym.SHOP_PRODUCT_PAIRS_SQL),
     (quality.schema_violations, quality.SCHEMA_VIOLATIONS_SQL),
     (telemetry.success_after_failures, telemetry.SUCCESS_AFTER_FAILURES_SQL),
+    (telemetry.sensor_silences, telemetry.SENSOR_SILENCES_SQL),
+    (gym_reports.gym_monthly_report, gym_reports.GYM_MONTHLY_REPORT_SQL),
+    (gym_reports.trainer_timetable, gym_reports.TRAINER_TIMETABLE_SQL),
+    (facts.customer_cohorts, facts.CUSTOMER_COHORTS_SQL),
+    (facts.restock_plan, facts.RESTOCK_PLAN_SQL),
+    (ml_members.stock_value_features, ml_members.STOCK_VALUE_FEATURES_SQL),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_matches_reference_sql(spark, tables_dir, job, sql):
     assert_matches_sql(job(spark, tables_dir), tables_dir, sql)
@@ -59,3 +66,37 @@ def test_every_sale_gets_its_persona(spark, data_dir):
     assert found == sorted((a, b or -1) for a, b in duckdb_rows(folder, "SELECT venta_id, cliente_id FROM ventas"))
     for persona, actions in {tuple(r) for r in rows.select("persona", "recomendaciones").distinct().collect()}:
         assert ml_sales.RECOMMENDATIONS[persona] == actions
+
+
+def test_members_get_the_actions_of_their_profile(spark, tables_dir):
+    rows = ml_members.member_recommendations(spark, tables_dir).toPandas()
+    members = spark.read.parquet(os.path.join(tables_dir, "miembros.parquet")).toPandas()
+    assert sorted(rows.id_miembro) == sorted(members.id_miembro)
+    both = rows.merge(members.fillna({"precio_mensual": 0.0}), on="id_miembro")
+    means = both.groupby("cluster")[["precio_mensual", "meses_inscrito"]].mean()
+    above, below = (means > means.mean()).all(axis=1), (means < means.mean()).all(axis=1)
+    for cluster, row in rows.groupby("cluster").first().iterrows():
+        want = "Cliente Premium" if above[cluster] else "Cliente Nuevo" if below[cluster] else "Cliente Estándar"
+        assert row.perfil == want and row.recomendaciones == ml_members.MEMBER_ACTIONS[want]
+
+
+def test_code_book_and_daily_revenue_are_stored(spark, tables_dir, tmp_path):
+    features = ml_members.stock_value_features(spark, tables_dir, str(tmp_path / "codes"))
+    book = {r.categoria: r.codigo for r in read_table(spark, str(tmp_path / "codes")).collect()}
+    assert sorted(book, key=book.get) == sorted(book) and {r.categoria_codigo for r in features.collect()} == set(book.values())
+    table = sales.filtered_product_summary(spark, tables_dir, store=str(tmp_path / "daily"))
+    daily = spark.read.parquet(str(tmp_path / "daily"))
+    assert daily.agg(F.sum("ingreso")).first()[0] == pytest.approx(table.agg(F.sum("ingreso")).first()[0])
+
+
+def test_shapley_report_holds_the_mean_of_each_feature(spark, data_dir, tmp_path):
+    path = str(tmp_path / "shapley")
+    rows = ml_sales.shapley_explanations(spark, os.path.join(data_dir, "sf0.001"), store=path)
+    want = {r.caracteristica: r.media_abs for r in ml_sales.shapley_summary(rows).collect()}
+    told = {r.medida: float(r.valor) for r in spark.read.json(f"{path}_informe").collect()}
+    assert told == pytest.approx(want)
+
+
+def test_body_progress_matches_reference_sql(spark, tables_dir):
+    assert_matches_sql(gym_reports.body_progress_history(spark, tables_dir), tables_dir,
+                       gym_reports.BODY_PROGRESS_HISTORY_SQL, abs_=0.0101)
