@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.labelled import labelled_sample
-from ledgerline.llm.text import utf8
+from ledgerline.llm.text import utf8, with_fields
 from ledgerline.tables import load
 
 BINS = 1 << 16
@@ -32,7 +32,7 @@ _RUNS = ((re.compile(rb"[a-z\x80-\xff]+"), b"a"), (re.compile(rb"[A-Z]+"), b"A")
 
 def word_bins(word: bytes) -> tuple[int, int, int]:
     """Hash bins of a word, of its last three bytes and of its shape."""
-    shape = word[:60]
+    shape = word
     for run, mark in _RUNS:
         shape = run.sub(mark, shape)
     return tuple(2 + crc32(kind + part) % (BINS - 2)
@@ -170,9 +170,7 @@ def grade_documents(documents: DataFrame, model: GradeModel, wanted: float | Non
             scores = np.array([score(t) for t in batch])
             yield pd.DataFrame({"expected": model.expected(scores), "chance": model.at_least(scores, wanted)})
 
-    scored = documents.withColumn("_graded", graded(utf8(F.col(f"`{text}`"))))
-    return scored.withColumns({"expected_grade": F.col("_graded.expected"),
-                               "wanted_chance": F.col("_graded.chance")}).drop("_graded")
+    return with_fields(documents, graded(utf8(F.col(f"`{text}`"))), expected_grade="expected", wanted_chance="chance")
 
 
 def document_grades(spark: SparkSession, root: str, least_chance: float = 0.5) -> DataFrame:

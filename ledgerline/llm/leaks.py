@@ -7,7 +7,8 @@ words. The score is the alignment's share of a perfect one, so a few changed,
 added or missing words lower it a little.
 
 The items are taken in blocks of bounded size, each of which goes once over all
-documents; no document is moved.
+documents. What a block finds is stored before the next one starts, so a task holds
+one block at a time.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 from math import log
 
 import numpy as np
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.text import utf8, word_count
+from ledgerline.session import stored
 from ledgerline.tables import load
 
 SEED, SHORTEST, PASSAGE = 3, 5, 200
@@ -169,12 +172,24 @@ def with_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0.6) -
     an id, or with fewer than five words, are never found. A column named leaks is
     replaced, and all rows and other columns stay.
     """
-    found = [F.array().cast(LEAK)]
+    texts, found = documents.select("text"), []
     for passages in item_blocks(benchmark):
         passages.choose_seeds(*_word_counts(documents, {w for words in passages.words for w in words}))
         shared = documents.sparkSession.sparkContext.broadcast(passages)
-        found.append(_leaks_of(shared, least)(utf8(F.col("text"))))
-    return documents.withColumn("leaks", F.concat(*found))
+        hits = texts.select("text", _leaks_of(shared, least)(utf8(F.col("text"))).alias("leaks")).where(F.size("leaks") > 0)
+        found.append(stored(hits.select(F.xxhash64("text").alias("key"), "leaks"), "leaks"))
+        shared.unpersist()
+    kept = [c for c in documents.columns if c != "leaks"]
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("text").alias("key"))
+    none = F.array().cast(LEAK)
+    if not found:
+        joined = rows.withColumn("leaks", none)
+    else:
+        # Equal texts have equal leaks; items are in one block each.
+        of_text = reduce(DataFrame.unionAll, [block.dropDuplicates(["key"]) for block in found]).groupBy("key").agg(
+            F.sort_array(F.flatten(F.collect_list("leaks"))).alias("leaks"))
+        joined = rows.join(of_text, "key", "left").withColumn("leaks", F.coalesce("leaks", none))
+    return joined.select(*[F.col("row").getField(c).alias(c) for c in kept], "leaks")
 
 
 def document_leaks(spark: SparkSession, root: str) -> DataFrame:

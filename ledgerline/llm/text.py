@@ -33,3 +33,14 @@ def utf8(text: Column) -> Column:
 def same_columns(result: DataFrame, like: DataFrame) -> DataFrame:
     """``result`` with the columns of ``like``, in that order."""
     return result.select(*[F.col(f"`{c}`") for c in like.columns])
+
+
+def with_fields(rows: DataFrame, computed: Column, **names: str) -> DataFrame:
+    """``rows`` with fields of the struct ``computed`` as columns, named as in ``names`` (new name: field).
+
+    Columns with the new names are replaced; all others stay, whatever their names.
+    """
+    kept = [c for c in rows.columns if c not in names]
+    return rows.select(F.struct("*").alias("row"), computed.alias("computed")).select(
+        *[F.col("row").getField(c).alias(c) for c in kept],
+        *[F.col("computed").getField(field).alias(name) for name, field in names.items()])

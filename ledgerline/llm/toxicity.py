@@ -4,9 +4,9 @@ Each word gets the log-odds of toxic against clean documents, smoothed by a
 Dirichlet prior. A word takes its score from the most telling of its parts (the
 word, and runs of four or five letters), so unseen forms of a known stem count too;
 a part counts with its log-odds less two deviations, which favours well-attested ones. Ordinary words cost a little. One linear scan then finds all
-maximal segments of positive total. By extreme-value theory the best of n chance
-segments reaches a total S with expected number K n exp(-lambda S); a document's
-score is the chance that clean text of its length holds nothing as strong.
+maximal segments of positive total. By extreme-value theory about n exp(-lambda S)
+segments of n clean words reach a total S by chance; a document's score is the chance
+that clean text of its length holds nothing as strong as its strongest segment.
 """
 
 from __future__ import annotations
@@ -22,9 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.labelled import labelled_sample
+from ledgerline.llm.text import with_fields
 from ledgerline.tables import load
 
 LETTERS = re.compile(r"[^\W\d_]+").findall
+PIECE = 60
 
 
 @dataclass
@@ -52,12 +54,20 @@ def _word_parts(word: Column) -> Column:
     return F.array_distinct(F.concat(F.array(marked), runs(4), runs(5)))
 
 
+def _pieces(word: Column) -> Column:
+    """The word, or pieces of ``PIECE`` letters that overlap enough to hold all of its runs of five."""
+    step = PIECE - 4
+    return F.when(F.length(word) <= PIECE, F.array(word)).otherwise(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(word) - 4, F.lit(1)), F.lit(step)), lambda i: F.substring(word, i, F.lit(PIECE))))
+
+
 def fit_toxic_words(documents: DataFrame, labels: DataFrame, label: str = "toxic",
                     max_rows: int = 20_000, prior: float = 1.0, least_z: float = 4.8,
                     least_score: float = 2.0, word_cost: float = 0.5) -> ToxicWords:
     """Learn toxic word parts from up to ``max_rows`` labelled documents.
 
-    A part counts once a word and document, and of equal texts one counts. ``prior``
+    A part counts once a word and document, and of equal texts one counts. Text without
+    spaces is learned from in pieces. ``prior``
     is the Dirichlet prior's count for each part. Parts whose log-odds lie ``least_z``
     deviations above 0, and that score ``least_score`` or more, reach the driver; the
     sample bounds their number. Without toxic or clean rows none do,
@@ -67,8 +77,8 @@ def fit_toxic_words(documents: DataFrame, labels: DataFrame, label: str = "toxic
         F.max("label").alias("label"))
     words = sample.select(
         (F.col("label") > 0).alias("toxic"),
-        F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))).alias("word")
-    ).where(F.length("word") <= 60).groupBy("word").agg(
+        F.explode(F.array_distinct(F.flatten(F.transform(
+            F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1), _pieces)))).alias("word")).groupBy("word").agg(
         F.sum(F.col("toxic").cast("double")).alias("toxic"),
         F.sum((~F.col("toxic")).cast("double")).alias("clean"))
     counts = words.select(F.explode(_word_parts(F.col("word"))).alias("part"), "toxic", "clean").groupBy(
@@ -160,8 +170,8 @@ def score_toxicity(documents: DataFrame, model: ToxicWords, text: str = "text")
     """Add ``toxicity`` (0 to 1) and ``toxic_passages`` (first word, end word, score).
 
     A passage's score is the chance that clean text of the document's length holds
-    none as strong; passages of 0.5 or more are listed. The document's score joins
-    all of its passages: by the sum of their totals above one chance level each.
+    none as strong; passages of 0.5 or more are listed. The document's score is that of
+    its strongest passage.
     Null, empty and wordless texts score 0. Columns with the two names are replaced.
     """
 
@@ -186,8 +196,7 @@ def score_toxicity(documents: DataFrame, model: ToxicWords, text: str = "text")
             yield pd.DataFrame({"score": [j[0] for j in judged], "passages": [
                 [dict(first=a, end=b, score=s) for a, b, s in j[1]] for j in judged]})
 
-    return documents.withColumn("_scored", scored(F.col(f"`{text}`"))).withColumns({
-        "toxicity": F.col("_scored.score"), "toxic_passages": F.col("_scored.passages")}).drop("_scored")
+    return with_fields(documents, scored(F.col(f"`{text}`")), toxicity="score", toxic_passages="passages")
 
 
 def document_toxicity(spark: SparkSession, root: str, toxic_from: float = 0.7) -> DataFrame:
