@@ -22,13 +22,17 @@ from ledgerline.tables import load
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that more likely than not deserve the best quality grade."""
+    """Keep documents that more likely than not deserve the quality grade 1.
+
+    Null and empty texts are graded like others of their kind; equal texts get the same
+    grade. If no labelled document has grade 1, none stays.
+    """
     model = fit_quality(docs, load(spark, sf_dir, "labels"))
-    return same_columns(grade_documents(docs, model).where("wanted_chance >= 0.5"), docs)
+    return same_columns(grade_documents(docs, model, wanted=1.0).where("wanted_chance >= 0.5"), docs)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that recur across documents; no document goes."""
+    """Cut lines that recur across documents; no document goes, and null and empty texts stay as they are."""
     return same_columns(drop_recurring_lines(docs), docs)
 
 
@@ -43,15 +47,22 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark text, also an edited one."""
+    """Drop documents that hold a benchmark text, also an edited one; null and empty texts stay."""
     return same_columns(with_leaks(docs, load(spark, sf_dir, "benchmark")).where(F.size("leaks") == 0), docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take documents by source weight; ``copies`` tells how often each is to be read."""
-    copies = mix_sources(docs, [5, 2, 1], share=1.5, most=2.0).where("copies > 0").groupBy(
-        F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies"))
-    return docs.drop("copies").join(copies, docs.doc_id.eqNullSafe(copies.taken_id)).drop("taken_id")
+    """Take documents by source weight; ``copies`` tells how often each is to be read.
+
+    Rows count as different documents if their id or text differs. Null and empty texts
+    have no words to take, so they go. A column named copies is replaced.
+    """
+    key = F.xxhash64("doc_id", "text")
+    copies = mix_sources(docs.select(key.alias("doc_id"), "source", "text"), [5, 2, 1], share=1.5, most=2.0).where(
+        "copies > 0").groupBy(F.col("doc_id").alias("key")).agg(F.max("copies").alias("copies"))
+    kept = [c for c in docs.columns if c != "copies"]
+    return docs.select(F.struct("*").alias("document"), key.alias("key")).join(copies, "key").select(
+        *[F.col("document").getField(c).alias(c) for c in kept], "copies")
 
 
 STAGES = [
