@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.groups import connected_components
 from ledgerline.llm.text import lower_ascii
 from ledgerline.session import stored
 from ledgerline.tables import load
@@ -46,8 +47,8 @@ def copy_sets(texts: DataFrame, similarity: float = 0.5) -> DataFrame:
 
     Each line gives the lowest ``OF_LINE`` hashes of its five-word shingles, so an
     edited line still counts for the most part, and one long passage in common does
-    not make two texts copies. Of the texts that share one of a text's lowest ``KEYS`` hashes,
-    it is compared with the first; a group's first text shares hashes with nearly all others.
+    not make two texts copies. Under each of its lowest ``KEYS`` hashes a text is compared
+    with one that shares the hash, drawn anew for each hash; sets are what such links connect.
     """
     lines = F.transform(F.split(lower_ascii(F.col("text")), "\n"), lambda line: F.split(F.trim(line), r"[\x20\x09-\x0D]+"))
     hashes = F.transform(F.filter("lines", lambda words: words[0] != ""), lambda words: F.slice(F.sort_array(F.slice(
@@ -56,13 +57,13 @@ def copy_sets(texts: DataFrame, similarity: float = 0.5) -> DataFrame:
     sketches = stored(texts.select("row", lines.alias("lines")).select("row", F.slice(
         F.sort_array(F.array_distinct(F.flatten(hashes))), 1, SKETCH).alias("sketch")), "line-sketches")
     keyed = sketches.select("row", F.explode(F.slice("sketch", 1, KEYS)).alias("key"))
-    first = keyed.groupBy("key").agg(F.min("row").alias("model"), F.max("row").alias("last")).where("model < last")
-    pairs = keyed.join(first, "key").where("row != model").select("row", "model").distinct()
+    models = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min_by("row", F.xxhash64("row", "key")).alias("model"))
+    pairs = keyed.join(models.where("n > 1").drop("n"), "key").where("row != model").select("row", "model").distinct()
     others = sketches.select(F.col("row").alias("model"), F.col("sketch").alias("other"))
     lowest = F.slice(F.sort_array(F.array_union("sketch", "other")), 1, SKETCH)
     shared = F.size(F.array_intersect(F.array_intersect("sketch", "other"), lowest))
-    return pairs.join(sketches, "row").join(others, "model").where(shared >= similarity * F.size(lowest)).groupBy(
-        "row").agg(F.min("model").alias("copy_set"))
+    links = pairs.join(sketches, "row").join(others, "model").where(shared >= similarity * F.size(lowest))
+    return connected_components(links, "row", "model").select(F.col("id").alias("row"), F.col("component").alias("copy_set"))
 
 
 def _fixed_share(starts: Column, size: Column) -> Column:
