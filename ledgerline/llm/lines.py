@@ -31,10 +31,12 @@ def _lines(documents: DataFrame) -> DataFrame:
     """
     line = F.trim(F.when(F.rlike("line", F.lit("[0-9]")), F.regexp_replace("line", r"\b[0-9]+\b", "0")).otherwise(F.col("line")))
     tokens = F.split(line, " ")
-    return documents.select("row", F.posexplode(F.split("text", "\n", -1)).alias("number", "line")).select(
+    # Counted before the numbers are generalised, which leaves the count as it is.
+    enough = F.substring_index(F.trim("line"), " ", LEADING - 1) != F.trim("line")
+    return documents.select("row", F.posexplode(F.split("text", "\n", -1)).alias("number", "line")).where(enough).select(
         "row", "number", F.xxhash64(line).alias("exact"),
         F.xxhash64(F.size(tokens), F.substring_index(line, " ", LEADING)).alias("leaf"),
-        F.transform(tokens, lambda t: F.shiftright(F.hash(t), 16).cast("smallint")).alias("codes")).where(F.size("codes") >= LEADING)
+        F.transform(tokens, lambda t: F.shiftright(F.hash(t), 16).cast("smallint")).alias("codes"))
 
 
 def _holders(rows: DataFrame, key: str, document: str) -> DataFrame:
