@@ -87,8 +87,8 @@ SELECT sensor, CAST(rn AS INTEGER) AS posicion, lectura_id, ts, temperatura, hum
 def stream_forecast(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Next-temperature forecast per sensor from a straight line over reading position."""
     base = store or work_folder(spark, "pronostico")
-    sensors.run_to_end(sensors.start_forecast_history(spark, _feed(root), f"{base}/out", f"{base}/chk"))
-    return sensors.forecast(spark.read.parquet(f"{base}/out"))
+    sensors.run_to_end(sensors.start_forecast(spark, _feed(root), f"{base}/out", f"{base}/chk"))
+    return sensors.read_forecast(spark, f"{base}/out")
 
 
 STREAM_FORECAST_SQL = """

@@ -6,10 +6,10 @@ off: no row is lost or counted twice.
 
 Sinks:
 
-* history, alerts and the forecast's readings are appended to Parquet folders by the file sink, whose
+* history and alerts are appended to Parquet folders by the file sink, whose
   commit log makes each micro-batch land exactly once;
-* stateful results (running statistics, latest reading, last readings) run in update mode and are written by ``foreachBatch`` into an
-  epoch log: each micro-batch's changed keys go to a folder ``epoch=<id>``,
+* results that change (running statistics, latest reading, last readings, the sums
+  behind the forecast) are written by ``foreachBatch`` into an epoch log: each micro-batch's changed keys go to a folder ``epoch=<id>``,
   overwritten if the batch is replayed, and readers take each key's rows from
   its latest epoch. Only changed keys are written per batch, and the log compacts itself.
 
@@ -22,13 +22,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerline import tables
-from ledgerline.operators.aggregates import line_fit
 from ledgerline.operators.windows import ordered_running
 from ledgerline.sources.versions import folder_names, newest_version
 
@@ -270,25 +269,62 @@ def read_last_n(spark: SparkSession, out: str) -> DataFrame:
                        "temperatura", "humedad")
 
 
-def start_forecast_history(spark: SparkSession, source: str, out: str, checkpoint: str,
-                           trigger: str | None = None, max_files_per_trigger: int | None = None
-                           ) -> StreamingQuery:
-    """Append what a forecast needs of each reading to a history; the stream holds no state."""
-    feed = readings_stream(spark, source, max_files_per_trigger).where(F.col("temperatura").isNotNull())
-    writer = (feed.select("sensor", "ts", "lectura_id", "temperatura").writeStream.format("parquet")
-              .outputMode("append").option("path", out).option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+def block_sums(readings: DataFrame) -> DataFrame:
+    """What a line over reading positions needs of each sensor and month (``mes``): count, sum of y and of x * y.
+
+    Positions x start at 0 each month, so a late reading changes only its own month's sums.
+    The sums are exact. A sensor with most of the readings is spread over tasks.
+    """
+    placed = ordered_running(readings, ["sensor", "mes"], ["ts", "lectura_id"], position="x")
+    y = F.col("temperatura").cast("decimal(20,0)")
+    return placed.groupBy("sensor", "mes").agg(F.count("*").alias("n"), F.sum(y).alias("y"), F.sum(y * F.col("x")).alias("xy"))
 
 
-def forecast(history: DataFrame, min_rows: int = MIN_FORECAST_ROWS) -> DataFrame:
+def forecast(sums: DataFrame, min_rows: int = MIN_FORECAST_ROWS) -> DataFrame:
     """Least-squares line of temperature on position per sensor, and its next value.
 
-    Readings are placed by their instant, so late ones count where they belong. A
-    sensor with most of the readings is spread over tasks.
+    ``sums`` are those of ``block_sums``; each month's positions are moved up by the number
+    of earlier readings, so no reading is sorted again.
     """
-    placed = ordered_running(history, ["sensor"], ["ts", "lectura_id"], position="x")
-    line = line_fit(F.col("temperatura"), F.col("x"))
-    fits = placed.groupBy("sensor").agg(F.count("*").alias("n"), line["pendiente"].alias("pendiente"),
-                                        line["intercepto"].alias("intercepto"))
-    return fits.where(F.col("n") >= min_rows).withColumn(
-        "prediccion", F.col("intercepto") + F.col("pendiente") * F.col("n"))
+    earlier = Window.partitionBy("sensor").orderBy("mes").rowsBetween(Window.unboundedPreceding, -1)
+    moved = sums.withColumn("xy", F.col("xy") + F.col("y") * F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    total = moved.groupBy("sensor").agg(*[F.sum(c).alias(c) for c in ("n", "y", "xy")]).where(F.col("n") >= min_rows)
+    # Positions are 0 to n - 1, so their mean and variance follow from n.
+    n = F.col("n").cast("double")
+    slope = F.try_divide(6 * (2 * F.col("xy") - (F.col("n") - 1) * F.col("y")).cast("double"), n * (n * n - 1))
+    return total.withColumn("pendiente", slope).select(
+        "sensor", "n", "pendiente", (F.col("y").cast("double") / n - F.col("pendiente") * (n - 1) / 2).alias("intercepto"),
+    ).withColumn("prediccion", F.col("intercepto") + F.col("pendiente") * F.col("n"))
+
+
+def forecast_writer(out: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that keeps readings by month and the sums of each sensor's months.
+
+    A batch renews the sums of the sensors and months that it has readings of, and reads
+    only those months. A batch that is run again overwrites its own readings and sums.
+    """
+    history, log = f"{out}/lecturas", epoch_log_writer(f"{out}/sumas", ["sensor", "mes"])
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        readings = batch.withColumn("mes", F.trunc("ts", "month")).withColumn("epoch", F.lit(epoch_id).cast("long"))
+        readings.hint("rebalance", "mes").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "mes", "epoch").parquet(history)
+        months = [f"{history}/mes={row.mes}" for row in readings.select("mes").distinct().collect()]
+        held = batch.sparkSession.read.schema(readings.schema).option("basePath", history).parquet(*months or [history])
+        renewed = held.where(F.col("epoch") == epoch_id).select("sensor", "mes").distinct()
+        log(block_sums(held.join(renewed, ["sensor", "mes"], "left_semi")), epoch_id)
+    return write
+
+
+def start_forecast(spark: SparkSession, source: str, out: str, checkpoint: str,
+                   trigger: str | None = None, max_files_per_trigger: int | None = None
+                   ) -> StreamingQuery:
+    """Keep up to date what a forecast needs of the readings; the stream holds no state."""
+    feed = readings_stream(spark, source, max_files_per_trigger).where(F.col("temperatura").isNotNull())
+    writer = (feed.select("sensor", "ts", "lectura_id", "temperatura").writeStream
+              .foreachBatch(forecast_writer(out)).option("checkpointLocation", checkpoint))
+    return _trigger(writer, trigger).start()
+
+
+def read_forecast(spark: SparkSession, out: str) -> DataFrame:
+    return forecast(read_latest(spark, f"{out}/sumas", ["sensor", "mes"]))

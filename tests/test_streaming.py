@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,8 +21,7 @@ JOBS = {
                       streams.STREAM_RUNNING_STATS_SQL),
     "latest": (sensors.start_latest, sensors.read_latest_readings, streams.STREAM_LATEST_SQL),
     "last_n": (sensors.start_last_n, sensors.read_last_n, streams.STREAM_LAST_N_SQL),
-    "forecast": (sensors.start_forecast_history, lambda s, out: sensors.forecast(s.read.parquet(out)),
-                 streams.STREAM_FORECAST_SQL),
+    "forecast": (sensors.start_forecast, sensors.read_forecast, streams.STREAM_FORECAST_SQL),
 }
 
 
@@ -110,6 +110,33 @@ def test_jobs_read_a_folder_and_resume(spark, data_dir, tmp_path, job, sql):
 
 
 def test_forecast_stream_holds_no_state(spark, feed, tmp_path):
-    sensors.run_to_end(sensors.start_forecast_history(spark, str(feed[1][0].parent), str(tmp_path / "out"),
-                                                      str(tmp_path / "chk")))
+    sensors.run_to_end(sensors.start_forecast(spark, str(feed[1][0].parent), str(tmp_path / "out"), str(tmp_path / "chk")))
     assert (tmp_path / "chk" / "offsets").exists() and not (tmp_path / "chk" / "state").exists()
+
+
+def test_late_reading_renews_only_its_own_month(spark, tmp_path):
+    # made-up readings: two sensors over three months, then one late reading of the second month
+    first = [(i, sensor, f"2025-0{1 + i % 3}-{10 + i} 08:00:00", 20 + i) for i in range(12) for sensor in ("a", "b")]
+    source, out = tmp_path / "source", str(tmp_path / "out")
+
+    def arrive(rows):
+        df = spark.createDataFrame(rows, "lectura_id long, sensor string, ts string, temperatura long")
+        df.withColumn("ts", F.col("ts").cast("timestamp_ntz")).coalesce(1).write.mode("append").parquet(str(source))
+        sensors.run_to_end(sensors.start_forecast(spark, str(source), out, str(tmp_path / "chk")))
+        return spark.read.option("basePath", f"{out}/sumas").parquet(f"{out}/sumas")
+
+    assert arrive(first).count() == 6
+    log = arrive([(99, "a", "2025-02-02 07:00:00", 35)])
+    assert [(r.sensor, str(r.mes), r.n) for r in log.where("epoch = 1").collect()] == [("a", "2025-02-01", 5)]
+    stored = spark.read.parquet(str(source))
+    line = {r.sensor: r for r in sensors.read_forecast(spark, out).collect()}
+    for sensor in "ab":
+        ys = [r.temperatura for r in stored.where(F.col("sensor") == sensor).orderBy("ts", "lectura_id").collect()]
+        slope, level = np.polyfit(range(len(ys)), ys, 1)
+        assert (line[sensor].n, line[sensor].prediccion) == (len(ys), pytest.approx(level + slope * len(ys)))
+
+
+def test_forecast_of_an_empty_feed_is_empty(spark, data_dir, tmp_path):
+    readings = spark.read.parquet(os.path.join(data_dir, "sf0.001", "lecturas.parquet"))
+    readings.limit(0).write.parquet(str(tmp_path / "lecturas.parquet"))
+    assert streams.stream_forecast(spark, str(tmp_path)).collect() == []
