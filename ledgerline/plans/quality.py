@@ -15,7 +15,7 @@ from ledgerline.operators.quality import iso_date, max_length, one_of, required,
 from ledgerline.plans.gym import MEAL_SLOTS, WEEK_DAYS
 from ledgerline.session import work_folder
 from ledgerline.sources.files import store_report
-from ledgerline.sources.loading import load_tables, unique_append
+from ledgerline.sources.loading import load_tables, read_unique, unique_append
 
 # Allowed values of the member enumerations, exactly as the schema states them.
 MEMBER_SEXES = ("M", "F", "Otro")
@@ -94,7 +94,7 @@ def payments_unique_load(spark: SparkSession, root: str, store: str | None = Non
     order = [F.col("fecha_pago").isNull(), F.col("fecha_pago"), F.col("pago_id")]
     admitted, rejected = unique_append(spark, pagos, path, ["id_miembro", "concepto"], order)
     store_report(spark, path, admitidos=admitted, rechazados=rejected)
-    return spark.read.parquet(path)
+    return read_unique(spark, path, pagos)
 
 
 PAYMENTS_UNIQUE_LOAD_SQL = """
