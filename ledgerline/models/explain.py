@@ -16,10 +16,14 @@ model evaluations however many rows are explained.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+
 from ledgerline.session import materialize
 
 
@@ -82,3 +86,77 @@ def shapley_values(rows: DataFrame, row_id: str, features: Sequence[str], backgr
         phis.append(F.struct(F.lit(features[i]).alias("caracteristica"), phi.alias("valor")))
     return values.select(row_id, F.explode(F.array(*phis)).alias("_p")).select(
         row_id, "_p.caracteristica", "_p.valor", F.lit(base).alias("base"))
+
+
+def _leaves(node, ranges: dict[int, tuple[float, float]]) -> Iterator[tuple[float, dict[int, tuple[float, float]]]]:
+    """Each leaf's prediction and the range (above, up to) that it asks of each feature on its path."""
+    if node.getClass().getSimpleName() == "LeafNode":
+        yield node.prediction(), ranges
+        return
+    split = node.split()
+    if split.getClass().getSimpleName() != "ContinuousSplit":
+        raise ValueError("explaining a model needs numeric features, not nominal ones")
+    feature, threshold = split.featureIndex(), split.threshold()
+    above, up_to = ranges.get(feature, (-math.inf, math.inf))
+    yield from _leaves(node.leftChild(), ranges | {feature: (above, min(up_to, threshold))})
+    yield from _leaves(node.rightChild(), ranges | {feature: (max(above, threshold), up_to)})
+
+
+def _fits(points: np.ndarray, ranges: dict[int, tuple[float, float]]) -> np.ndarray:
+    """Which of the ranges each point lies in, as the bits of one number."""
+    found = np.zeros(len(points), dtype=int)
+    for bit, (feature, (above, up_to)) in enumerate(ranges.items()):
+        x = points[:, feature]
+        # As in the tree, a NaN is not up to any threshold.
+        inside = (np.isneginf(above) | ~(x <= above)) & (np.isposinf(up_to) | (x <= up_to))
+        found |= inside.astype(int) << bit
+    return found
+
+
+def _leaf_shares(value: float, ranges: dict[int, tuple[float, float]], background: np.ndarray, d: int) -> np.ndarray:
+    """Shapley values that a leaf gives to a row, by which of its ranges the row lies in.
+
+    A mix of the row and a background row reaches the leaf if it takes from the row all features
+    that only the row has in range, and none that only the background row has.
+    """
+    patterns, counts = np.unique(_fits(background, ranges), return_counts=True)
+    every, shares = (1 << len(ranges)) - 1, np.zeros((1 << len(ranges), d))
+    for mine in range(every + 1):
+        for other, count in zip(patterns.tolist(), counts.tolist()):
+            p, q = (mine & ~other).bit_count(), (other & ~mine).bit_count()
+            if mine | other != every or p + q == 0:
+                continue
+            weight = value * count / len(background) / math.comb(p + q, p)
+            for bit, feature in enumerate(ranges):
+                if (mine ^ other) >> bit & 1:
+                    shares[mine, feature] += weight / p if mine >> bit & 1 else -weight / q
+    return shares
+
+
+def tree_shapley_values(rows: DataFrame, row_id: str, features: Sequence[str], background: list[tuple],
+                        model: GBTRegressionModel) -> DataFrame:
+    """``shapley_values`` of a boosted regression, for any number of features.
+
+    The prediction is a sum over leaves, and a leaf depends only on the few features on its
+    path. So the work for a row grows with the leaves, not with the subsets of features.
+    Rows are read in one pass without a shuffle. Features must not be null.
+    """
+    if not background:
+        raise ValueError("Shapley values need at least one background row")
+    points, d = np.array(background, dtype=float), len(features)
+    leaves, base = [], 0.0
+    for weight, tree in zip(model.treeWeights, model.trees):
+        for value, ranges in _leaves(tree._call_java("rootNode"), {}):
+            leaves.append((ranges, _leaf_shares(weight * value, ranges, points, d)))
+            base += weight * value * float(np.mean(_fits(points, ranges) == (1 << len(ranges)) - 1))
+
+    def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x = batch[[f"f{i}" for i in range(d)]].to_numpy(dtype=float)
+            values = sum((shares[_fits(x, ranges)] for ranges, shares in leaves), np.zeros(x.shape))
+            yield pd.DataFrame({"id": batch["id"].repeat(d), "caracteristica": np.tile(np.array(features, dtype=object), len(x)),
+                                "valor": values.ravel(), "base": base})
+
+    asked = rows.select(F.col(row_id).alias("id"), *[F.col(f).cast("double").alias(f"f{i}") for i, f in enumerate(features)])
+    kind = asked.schema["id"].dataType.simpleString()
+    return asked.mapInPandas(explain, f"id {kind}, caracteristica string, valor double, base double").withColumnRenamed("id", row_id)

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from ledgerline import tables
 from ledgerline.functions import decode_labels, stock_value
 from ledgerline.models import regression as rg
+from ledgerline.models.explain import tree_shapley_values
 from ledgerline.models.features import assemble, category_index, for_iteration, index_alphabetical
 from ledgerline.models.store import fitted
-from ledgerline.operators.sampling import hash_split, stratified_split
+from ledgerline.operators.sampling import hash_split, stratified_split, uniform_hash
 from ledgerline.operators.windows import ordered_running
 from ledgerline.plans.etl import PRODUCT_CATALOG_ETL_SQL, cleaned_catalog
 from ledgerline.plans.ml_sales import persona_table, segment
@@ -330,3 +331,21 @@ def stock_value_predictions(spark: SparkSession, root: str, seed: int = 42) -> D
         parts.append(rg.residuals(pred, "valor").select(
             F.lit(name).alias("modelo"), "producto_id", "valor_real", "prediccion", "error_abs"))
     return parts[0].unionByName(parts[1])
+
+
+def stock_value_explanations(spark: SparkSession, root: str, background_rows: int = 100, seed: int = 42) -> DataFrame:
+    """How far price, stock and category move each product's predicted stock value from ``base``.
+
+    ``base`` is the mean prediction for a sample of up to ``background_rows`` products. Base and
+    values of a product add up to the prediction of boosted trees fitted on the whole cleaned
+    catalog. An empty catalog gives no rows.
+    """
+    inputs = ["precio", "inventario", "categoria_codigo"]
+    products = materialize(stock_value_features(spark, root))
+    sample = products.orderBy(uniform_hash("producto_id", seed=seed), *inputs).select(*inputs).limit(background_rows)
+    background = [tuple(row) for row in sample.collect()]
+    if not background:
+        return spark.createDataFrame([], "producto_id bigint, caracteristica string, valor double, base double")
+    model = GBTRegressor(labelCol="valor_inventario", maxIter=30, maxDepth=4, seed=seed).fit(
+        for_iteration(assemble(products, inputs)))
+    return tree_shapley_values(products, "producto_id", inputs, background, model)

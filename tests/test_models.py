@@ -6,9 +6,11 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from ledgerline.models import features
+from ledgerline.models.explain import shapley_values, tree_shapley_values
 from ledgerline.plans import ml_members, ml_sales
 from tests.oracle import assert_matches_sql, duckdb_rows
 
@@ -242,3 +244,43 @@ def test_comparison_on_too_few_rows(spark, tmp_path):
     spark.createDataFrame(row, tables.VENTAS).write.parquet(str(tmp_path / "ventas.parquet"))
     out = ml_sales.regressor_comparison(spark, str(tmp_path)).collect()
     assert len(out) == 6 and all(r["r2"] is None and not r["mejor"] for r in out)
+
+
+def _boosted(spark, d, rows):
+    """A boosted regression on made-up numbers in which features act together, and its input."""
+    rng = np.random.default_rng(5)
+    x = np.round(rng.normal(size=(rows, d)), 1)
+    y = x[:, 0] * x[:, 1] + 2 * x[:, -1] + (x.sum(axis=1) > 0)
+    names = [f"x{i}" for i in range(d)]
+    df = spark.createDataFrame([(i, *map(float, r), float(v)) for i, (r, v) in enumerate(zip(x, y))],
+                               f"id long, {', '.join(f'{n} double' for n in names)}, y double")
+    return GBTRegressor(labelCol="y", maxIter=5, maxDepth=4, seed=1).fit(features.assemble(df, names)), df, names
+
+
+def test_tree_shapley_values_equal_those_of_all_coalitions(spark):
+    model, df, names = _boosted(spark, 3, 60)
+    background = [tuple(r) for r in df.limit(9).select(*names).collect()]
+
+    def score(rows):
+        return model.transform(features.assemble(rows, names)).withColumnRenamed("prediction", "_f").drop("features")
+
+    asked = df.where("id >= 40").select("id", *names)
+    want = {(r.id, r.caracteristica): (r.valor, r.base) for r in shapley_values(asked, "id", names, background, score).collect()}
+    got = {(r.id, r.caracteristica): (r.valor, r.base) for r in tree_shapley_values(asked, "id", names, background, model).collect()}
+    assert got.keys() == want.keys() and len(got) == 60
+    for key, pair in want.items():
+        assert got[key] == pytest.approx(pair, abs=1e-9)
+
+
+def test_tree_shapley_values_of_twelve_features_add_up(spark):
+    model, df, names = _boosted(spark, 12, 200)
+    background = [tuple(r) for r in df.limit(50).select(*names).collect()]
+    total = tree_shapley_values(df, "id", names, background, model).groupBy("id").agg(
+        (F.sum("valor") + F.first("base")).alias("total"))
+    rows = model.transform(features.assemble(df, names)).join(total, "id").select("prediction", "total").collect()
+    assert len(rows) == 200 and all(r.total == pytest.approx(r.prediction, abs=1e-9) for r in rows)
+
+
+def test_stock_value_explanations_cover_the_catalog(spark, tables_dir):
+    explained = ml_members.stock_value_explanations(spark, tables_dir)
+    assert explained.count() == 3 * ml_members.stock_value_features(spark, tables_dir).count() > 0
