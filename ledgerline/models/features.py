@@ -33,6 +33,11 @@ def assemble(df: DataFrame, cols: Sequence[str], out: str = "features", invalid:
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid=invalid).transform(df)
 
 
+def positive_probability(col: str = "probability") -> Column:
+    """Chance of class 1; 0 where the training rows held class 0 only."""
+    return F.coalesce(F.get(vector_to_array(col), F.lit(1)), F.lit(0.0))
+
+
 def vector_columns(col: str | Column, names: Sequence[str]) -> list[Column]:
     """Spread a vector column into named scalar columns (built-in, no Python UDF)."""
     arr = vector_to_array(col) if isinstance(col, str) else vector_to_array(col)

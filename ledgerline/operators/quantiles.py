@@ -20,11 +20,18 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _within(df: DataFrame, brackets: Sequence[tuple[str, float, float]]) -> DataFrame:
+    """The rows with a value in any of the (column, low, high) brackets, which late passes leave few of."""
+    return df.where(reduce(or_, [F.col(c).between(lo, hi) for c, lo, hi in brackets]))
+
+
 @dataclass
 class _Target:
     column: str
@@ -42,7 +49,7 @@ def _finish_small(df: DataFrame, targets: list[_Target], limit: int) -> None:
     keyed = [F.when((F.col(c) >= F.lit(lo)) & (F.col(c) <= F.lit(hi)),
                     F.struct(F.lit(i).alias("k"), F.col(c).cast("double").alias("v")))
              for i, (c, lo, hi) in enumerate(brackets)]
-    rows = (df.select(F.explode(F.array_compact(F.array(*keyed))).alias("x"))
+    rows = (_within(df, brackets).select(F.explode(F.array_compact(F.array(*keyed))).alias("x"))
             .groupBy(F.col("x.k").alias("k"), F.col("x.v").alias("v")).count().collect())
     values: dict[int, list] = {}
     for row in rows:
@@ -85,7 +92,7 @@ def order_statistics(df: DataFrame, requests: Sequence[tuple[str, int]],
             keyed.append(F.when((v >= F.lit(lo)) & (v <= F.lit(hi)),
                                 F.struct(F.lit(i).alias("t"), bucket.cast("int").alias("b"),
                                          v.alias("v"))))
-        hist = (df.select(F.explode(F.array_compact(F.array(*keyed))).alias("k"))
+        hist = (_within(df, brackets).select(F.explode(F.array_compact(F.array(*keyed))).alias("k"))
                 .groupBy(F.col("k.t").alias("t"), F.col("k.b").alias("b"))
                 .agg(F.count("*").alias("n"), F.min("k.v").alias("lo"), F.max("k.v").alias("hi"))
                 .collect())

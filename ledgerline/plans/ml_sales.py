@@ -19,7 +19,6 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvalu
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,9 +31,11 @@ from ledgerline.models.features import (
     for_iteration,
     category_index,
     high_revenue_rows,
+    positive_probability,
     sales_points,
     standardizer,
 )
+from ledgerline.models.forests import grow, range_counts, roc_areas, with_draws
 from ledgerline.models.moments import Moments, best_point, elastic_net, fit_line, moments_by, tune_elastic_net
 from ledgerline.models.store import fitted
 from ledgerline.operators.sampling import hash_split, uniform_hash
@@ -171,11 +172,6 @@ def _fit_once(train: DataFrame, estimator, kind: type):
     return model
 
 
-def _positive_probability(col: str = "probability") -> Column:
-    """Chance of class 1; 0 where the training rows held class 0 only."""
-    return F.coalesce(F.get(vector_to_array(col), F.lit(1)), F.lit(0.0))
-
-
 def high_revenue_tree(spark: SparkSession, root: str, depth: int = 5, seed: int = 42,
                       store: str | None = None) -> DataFrame:
     """Gini decision tree (depth <= 5) for revenue above 50,000, scored on the 20% test rows.
@@ -199,7 +195,7 @@ def fit_high_revenue_forest(spark: SparkSession, root: str, trees: int = 50, dep
     train, test = _labelled_split(spark, root, 0.3, seed)
     forest = _fit_once(train, RandomForestClassifier(labelCol="etiqueta", featuresCol="features", numTrees=trees,
                                                      maxDepth=depth, seed=seed), RandomForestClassificationModel)
-    prob = _positive_probability()
+    prob = positive_probability()
     scored = forest.transform(_points(test)).select(
         "venta_id", "etiqueta", prob.alias("probabilidad"),
         (prob > F.lit(0.5)).cast("int").alias("prediccion"))
@@ -233,23 +229,35 @@ def forest_feature_importance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forest_tuning(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Three-fold cross-validated ROC area over trees {20, 50} x depth {5, 10}."""
-    train = _points(for_iteration(_labelled_split(spark, root, 0.3, seed)[0])).persist()
-    rf = RandomForestClassifier(labelCol="etiqueta", featuresCol="features", seed=seed)
-    grid = ParamGridBuilder().addGrid(rf.numTrees, [20, 50]).addGrid(rf.maxDepth, [5, 10]).build()
-    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, numFolds=3, seed=seed, parallelism=4,
-                        evaluator=BinaryClassificationEvaluator(labelCol="etiqueta",
-                                                                metricName="areaUnderROC"))
+    """Three-fold cross-validated ROC area over trees {20, 50} x depth {5, 10}; the best point is refitted.
+
+    All forests are grown on the same counts of sales, and a forest of 20 trees is the first 20 of 50.
+    """
+    sizes, shallow, deep, folds = (20, 50), 5, 10, 3
+    fold = F.floor(uniform_hash("venta_id", *FEATURES, seed=seed) * folds).cast("int")
+    train = _labelled_split(spark, root, 0.3, seed)[0].withColumn("parte", fold)
+    counts = materialize(range_counts(train, FEATURES, "etiqueta", "parte"))
+    counts = _points(with_draws(counts, max(sizes), seed)).coalesce(1).persist()
+
+    def fold_areas(part: int) -> dict[tuple[int, int], float]:
+        rest, held = counts.where(F.col("parte") != part), counts.where(F.col("parte") == part)
+        large = grow(rest, "etiqueta", max(sizes), deep)
+        forests = {shallow: grow(rest, "etiqueta", max(sizes), shallow, deeper=large), deep: large}
+        found = {depth: roc_areas(forest, sizes, held, "etiqueta") for depth, forest in forests.items()}
+        return {(n, depth): found[depth][i] for i, n in enumerate(sizes) for depth in forests}
+
     try:
-        model = cv.fit(train)
+        counts.count()  # Kept before the fits ask for it at the same time.
+        with ThreadPoolExecutor(folds) as pool:
+            areas = list(pool.map(fold_areas, range(folds)))
+        means = {point: sum(found[point] for found in areas) / folds for point in areas[0]}
+        best = max(means, key=means.get)
+        forest = grow(counts, "etiqueta", *best)
     finally:
-        train.unpersist()
-    metrics = [float(m) for m in model.avgMetrics]
-    best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
-    log.info("forest tuning: best %s refitted on all training rows", grid[best])
-    return spark.createDataFrame(
-        [(int(pm[rf.numTrees]), int(pm[rf.maxDepth]), m, i == best) for i, (pm, m) in enumerate(zip(grid, metrics))],
-        "arboles int, profundidad int, auc_medio double, mejor boolean")
+        counts.unpersist()
+    log.info("forest tuning: best %s trees of depth %s refitted on all training rows, %s nodes", *best, sum(t.numNodes for t in forest))
+    return spark.createDataFrame([(*point, mean, point == best) for point, mean in means.items()],
+                                 "arboles int, profundidad int, auc_medio double, mejor boolean")
 
 
 def fit_high_revenue_boosted(spark: SparkSession, root: str, seed: int = 42):
@@ -262,7 +270,7 @@ def fit_high_revenue_boosted(spark: SparkSession, root: str, seed: int = 42):
 def high_revenue_boosted(spark: SparkSession, root: str) -> DataFrame:
     """Boosted-tree probability of high revenue on the 20% test rows."""
     model, _, test = fit_high_revenue_boosted(spark, root)
-    prob = _positive_probability()
+    prob = positive_probability()
     return model.transform(_points(test)).select(
         "venta_id", "etiqueta", prob.alias("puntuacion"), (prob > F.lit(0.5)).cast("int").alias("prediccion"))
 
@@ -280,7 +288,7 @@ def shapley_explanations(spark: SparkSession, root: str, background_rows: int =
                   .limit(background_rows).collect()]
 
     def score(df: DataFrame) -> DataFrame:
-        return model.transform(_points(df)).withColumn("_f", _positive_probability())
+        return model.transform(_points(df)).withColumn("_f", positive_probability())
 
     path = store or work_folder(spark, "explicaciones")
     write_parquet(shapley_values(test.select("venta_id", *FEATURES), "venta_id", FEATURES, background, score), path)

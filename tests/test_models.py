@@ -284,3 +284,20 @@ def test_tree_shapley_values_of_twelve_features_add_up(spark):
 def test_stock_value_explanations_cover_the_catalog(spark, tables_dir):
     explained = ml_members.stock_value_explanations(spark, tables_dir)
     assert explained.count() == 3 * ml_members.stock_value_features(spark, tables_dir).count() > 0
+
+
+def test_forest_tuning_grows_trees_on_counts_of_all_training_rows(spark, sf, monkeypatch):
+    seen, grow = [], ml_sales.grow
+
+    def watched(counts, *args, **kwargs):
+        seen.append(counts.agg(F.count("*"), F.sum("filas")).first())
+        return grow(counts, *args, **kwargs)
+
+    monkeypatch.setattr(ml_sales, "grow", watched)
+    rows = ml_sales.forest_tuning(spark, sf).collect()
+    assert [(r.arboles, r.profundidad) for r in rows] == [(20, 5), (20, 10), (50, 5), (50, 10)]
+    assert all(0.98 < r.auc_medio <= 1 for r in rows) and [r.auc_medio for r in rows if r.mejor] == [max(r.auc_medio for r in rows)]
+    # Each fold's rest twice, then all training rows for the final forest.
+    total = ml_sales._labelled_split(spark, sf, 0.3, 42)[0].count()
+    assert len(seen) == 7 and seen[-1][1] == total and sum(s[1] for s in seen[:-1]) == 4 * total
+    assert all(s[0] <= 3 * 2 * 32 * 32 for s in seen)
