@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import PolynomialExpansion, StandardScaler, StringIndexer, VectorAssembler
@@ -15,9 +16,15 @@ from ledgerline.functions import over_threshold_label, revenue
 #: Revenue above which a sale counts as high revenue.
 HIGH_REVENUE = 50000.0
 
+#: Rows that a task sorts and keeps, on average, before a model input is dealt out to more tasks.
+ROWS_EACH = 1_000_000
+
 
 def for_iteration(df: DataFrame) -> DataFrame:
-    """Spread a model input over the session's shuffle partitions, by its values and in their order.
+    """Spread a model input over tasks, by its values and in their order.
+
+    There are as many tasks as the session has shuffle partitions, or more if each would
+    get over ``ROWS_EACH`` rows, so that a task's memory does not grow with the input.
 
     Iterative fits pass over their input many times, and some draw samples by
     partition and row. Dealt out this way, the same rows give the same model
@@ -25,6 +32,7 @@ def for_iteration(df: DataFrame) -> DataFrame:
     """
     values = [name for name, kind in df.dtypes if kind != "vector"]
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(partitions, math.ceil(df.count() / ROWS_EACH))
     return df.repartition(partitions, *values).sortWithinPartitions(*values)
 
 

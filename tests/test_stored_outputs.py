@@ -52,6 +52,12 @@ def test_model_input_is_dealt_alike_from_any_layout(spark):
     assert dealt(one) == dealt(many)
 
 
+def test_a_larger_model_input_is_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("ledgerline.models.features.ROWS_EACH", 50)
+    dealt = for_iteration(spark.range(1000))
+    assert dealt.rdd.getNumPartitions() == 20 and dealt.count() == 1000
+
+
 def test_unique_load_reads_only_the_buckets_of_its_keys(spark, tmp_path):
     path = str(tmp_path / "claves")
     rows = spark.range(200).select(F.when(F.col("id") > 0, F.col("id")).alias("clave"), F.lit("a").alias("v"))
