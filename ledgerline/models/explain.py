@@ -9,7 +9,7 @@ v(S) depends on the row only through its values on S, so it is computed once
 per distinct projection of the rows on S: the projections are de-duplicated
 (a grouped aggregate), expanded in place with the background rows (``explode``
 of a literal array), scored in bulk and averaged, then joined back to the rows
-(broadcast when small). A low-cardinality feature thus costs a few thousand
+(broadcast up to ``SENT_WHOLE`` of them, else by a shuffle, so that the driver never holds many). A low-cardinality feature thus costs a few thousand
 model evaluations however many rows are explained.
 """
 
@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import materialize
 
+#: Coalition values of up to so many projections are sent whole to every task.
+SENT_WHOLE = 10_000
+
 
 def shapley_values(rows: DataFrame, row_id: str, features: Sequence[str], background: list[tuple],
                    score: Callable[[DataFrame], DataFrame], score_col: str = "_f") -> DataFrame:
@@ -63,6 +66,7 @@ def shapley_values(rows: DataFrame, row_id: str, features: Sequence[str], backgr
         v_s = materialize(score(hybrid).groupBy(*keys).agg(F.avg(score_col).alias(f"v{s}"))
                           .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], f"v{s}"))
         cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+        v_s = v_s.hint("broadcast" if v_s.count() <= SENT_WHOLE else "merge")
         values = values.join(v_s, on=cond, how="left").drop(
             *[f"_k{i}" for i in range(len(keys))])
     values = score(values).withColumnRenamed(score_col, f"v{full}")

@@ -286,6 +286,23 @@ def test_stock_value_explanations_cover_the_catalog(spark, tables_dir):
     assert explained.count() == 3 * ml_members.stock_value_features(spark, tables_dir).count() > 0
 
 
+def test_many_coalition_values_are_not_sent_through_the_driver(spark, monkeypatch):
+    rows = spark.range(60).selectExpr("id", "double(id) as a", "double(id % 4) as b")
+
+    def explained():
+        out = shapley_values(rows, "id", ["a", "b"], [(1.0, 2.0), (3.0, 0.0)], lambda df: df.withColumn("_f", F.col("a") * F.col("b")))
+        found = {(r.id, r.caracteristica): r.valor for r in out.collect()}
+        return found, out._jdf.queryExecution().executedPlan().toString()
+
+    few, _ = explained()
+    monkeypatch.setattr("ledgerline.models.explain.SENT_WHOLE", 10)
+    many, plan = explained()
+    plan = plan.split("Initial Plan")[0]
+    assert many == pytest.approx(few) and len(many) == 120
+    # Only the four values of b are sent whole.
+    assert plan.count("SortMergeJoin") == 1 and plan.count("BroadcastHashJoin") == 1
+
+
 def test_forest_tuning_grows_trees_on_counts_of_all_training_rows(spark, sf, monkeypatch):
     seen, grow = [], ml_sales.grow
 
